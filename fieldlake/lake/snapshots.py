@@ -129,3 +129,24 @@ def daily_label_today(now: dt.datetime | None = None) -> dt.date:
     """Today's daily label: the UTC clock plus 7 hours."""
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return (now + dt.timedelta(hours=7)).date()
+
+
+def write_dated(df: DataFrame, table_root: str) -> None:
+    """Write rows partitioned by ``extract_date``, replacing only the dates
+    present in ``df`` (dynamic partition overwrite); other dates stay."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").partitionBy(PARTITION_COLUMN).parquet(table_root))
+
+
+def register_dated_table(spark: SparkSession, table_root: str, table: str, columns_ddl: str,
+                         database: str = DEFAULT_DATABASE) -> str:
+    """Create a table partitioned by ``extract_date`` over ``table_root`` if
+    missing, register every date folder found in storage and refresh."""
+    check_identifier(database)
+    check_identifier(table)
+    name = f"{database}.{table}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}, {PARTITION_COLUMN} DATE) "
+              f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{table_root}'")
+    discover_partitions(spark, name)
+    return name

@@ -222,7 +222,7 @@ def reference_integrity_audit(t: Tables, quarantine_path: str | None = None,
     """Checked and dangling row counts per reference.
 
     With ``quarantine_path`` the dangling rows are written there (Parquet,
-    replacing an earlier run).  With ``max_dangling_rows`` the run fails when
+    a new folder).  With ``max_dangling_rows`` the run fails when
     more dangling rows than that are found.
     """
     parts = []
@@ -239,7 +239,7 @@ def reference_integrity_audit(t: Tables, quarantine_path: str | None = None,
     for p in parts[1:]:
         out = out.unionByName(p)
     if quarantine_path is not None:
-        dangling_references(t).write.mode("overwrite").parquet(quarantine_path)
+        dangling_references(t).write.mode("errorifexists").parquet(quarantine_path)
     if max_dangling_rows is not None:
         total = out.agg(F.sum("dangling_rows")).first()[0] or 0
         if total > max_dangling_rows:

@@ -9,6 +9,9 @@ at run time.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -59,3 +62,8 @@ def lake_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     return checkpoint_dir(spark) + "/fieldlake-lake"
+
+
+def run_id() -> str:
+    """A unique, sortable name for one run's output folder."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
