@@ -74,7 +74,7 @@ def duration_model_errors(scored: DataFrame) -> DataFrame:
     """Mean absolute error of the model and of the training-mean baseline
     on held-out closed orders."""
     labelled = scored.where(F.col("days_open").isNotNull())
-    mean_train = labelled.where(~F.col("holdout")).select(F.avg("days_open")).scalar()
+    mean_train = labelled.where(~F.col("holdout")).agg(F.avg("days_open")).first()[0]
     test = labelled.where(F.col("holdout"))
     return test.agg(F.avg(F.abs(F.col("predicted_days") - F.col("days_open"))).alias("model_mae"),
                     F.avg(F.abs(mean_train - F.col("days_open"))).alias("baseline_mae"),
