@@ -150,3 +150,18 @@ def register_dated_table(spark: SparkSession, table_root: str, table: str, colum
               f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{table_root}'")
     discover_partitions(spark, name)
     return name
+
+
+def table_exists(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> bool:
+    """Whether ``database.table`` is registered in the catalog."""
+    return spark.catalog.tableExists(f"{check_identifier(database)}.{check_identifier(table)}")
+
+
+def partition_exists(spark: SparkSession, table: str, extract_date: dt.date,
+                     database: str = DEFAULT_DATABASE) -> bool:
+    """Whether the date's partition of ``database.table`` is registered."""
+    if not table_exists(spark, table, database):
+        return False
+    rows = spark.sql(f"SHOW PARTITIONS {database}.{table} "
+                     f"PARTITION ({PARTITION_COLUMN} = DATE'{extract_date.isoformat()}')")
+    return not rows.isEmpty()
