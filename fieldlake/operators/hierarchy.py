@@ -127,10 +127,12 @@ def ancestor_closure(nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         else:
             nxt = nxt.persist()
         if nxt.isEmpty():
+            nxt.unpersist()
             break
         found = found.unionByName(nxt)
         if can_checkpoint and step % checkpoint_every == 0:
             found = found.checkpoint()
+        frontier.unpersist()
         frontier = nxt
     return found
 

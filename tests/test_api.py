@@ -126,3 +126,21 @@ def test_fetch_with_injected_transport(spark, scratch):
     assert got[3].status_code is None and "connection refused" in got[3].error
     with pytest.raises(Exception):
         fetch_requests(reqs, out, fetch=fake)
+
+
+def test_fetch_xml_documents(spark, scratch):
+    # Made-up request and a fake transport returning a made-up XML report.
+    reqs = spark.createDataFrame([(1, "https://a.example/r", "GET", [], None),
+                                  (2, "https://a.example/bad", "GET", [], None)],
+                                 "request_id bigint, url string, method string, "
+                                 "headers array<struct<name:string,value:string>>, payload string")
+
+    def fake(url, method, headers, payload, timeout):
+        if url.endswith("bad"):
+            return 200, "application/xml", "<r><a></r>"
+        return 200, "application/xml", '<r x="1"><a>2</a></r>'
+
+    out = os.path.join(tempfile.mkdtemp(dir=scratch), "responses")
+    got = {r.request_id: r for r in api.fetch_xml_documents(spark, reqs, out, fetch=fake, partitions=1).collect()}
+    assert json.loads(got[1].json_field) == {"r": {"x": "1", "a": "2"}} and got[1].error is None
+    assert got[2].json_field is None and got[2].error == "malformed"
