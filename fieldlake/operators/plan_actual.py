@@ -67,3 +67,23 @@ def realized_by_entry_cell(wo_entry: DataFrame, cell_entry: DataFrame) -> DataFr
             .groupBy("entry_id", "cell_id")
             .agg(F.sum("total_area").cast(AREA).alias("realized_area"),
                  F.count(F.lit(1)).alias("cell_entries")))
+
+
+def attach_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """``parents LEFT JOIN children USING (key)``, planned so that a key with
+    a huge number of children does not land in one task.
+
+    A left outer join can only have its left side split by adaptive skew
+    handling, and here the heavy side is the right one (one standing work
+    order may own a large share of all plan rows).  The same rows come from
+    an inner join, whose skewed partitions adaptive execution splits on
+    either side, plus the parents with no child at all (an anti join
+    against the distinct child keys, one row per key).
+    """
+    child_cols = [c for c in children.columns if c != key]
+    matched = children.join(parents, key, "inner")
+    keys = children.select(key).distinct()
+    orphans = parents.join(keys, key, "left_anti")
+    for c in child_cols:
+        orphans = orphans.withColumn(c, F.lit(None).cast(children.schema[c].dataType))
+    return matched.unionByName(orphans)

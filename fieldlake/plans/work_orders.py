@@ -15,8 +15,8 @@ from ..functions.labels import code_label, monitoring_status_label, order_status
 from ..functions.numeric import completion_pct
 from ..operators import hierarchy
 from ..operators.aggregates import sorted_distinct_list
-from ..operators.plan_actual import (AREA, executed_cells, planned_cells, planned_operations,
-                                     realized_by_entry_cell, realized_by_order_cell)
+from ..operators.plan_actual import (AREA, attach_children, executed_cells, planned_cells,
+                                     planned_operations, realized_by_entry_cell, realized_by_order_cell)
 from ..sources.tables import read_tables
 from .sqlparts import MONITORING_STATUS_SQL, ORDER_STATUS_SQL, comp_sql
 
@@ -90,7 +90,7 @@ def order_cell_completion(t: Tables) -> DataFrame:
     orders = t["work_order"].select(F.col("id").alias("work_order_id"))
     plan = planned_cells(t["wo_view"])
     realized = realized_by_order_cell(t["wo_entry"], t["cell_entry"]).drop("cell_entries")
-    out = (orders.join(plan, "work_order_id", "left")
+    out = (attach_children(orders, plan, "work_order_id")
            .join(realized, ["work_order_id", "cell_id"], "left"))
     realized_area = F.coalesce(F.col("realized_area"), F.lit(0).cast(AREA)).cast(AREA)
     return out.select("work_order_id", "cell_id", "planned_area",
