@@ -92,6 +92,17 @@ def discover_partitions(spark: SparkSession, table_name: str) -> None:
     spark.catalog.refreshTable(table_name)
 
 
+def check_targets(names: Sequence[str]) -> None:
+    """Reject a dataset list naming a target twice (case-insensitive) or a
+    target that is not a plain identifier."""
+    seen: set[str] = set()
+    for name in names:
+        check_identifier(name)
+        if name.lower() in seen:
+            raise ValueError(f"dataset {name!r} is listed twice")
+        seen.add(name.lower())
+
+
 def land_many(spark: SparkSession, sources: Mapping[str, DataFrame], names: Sequence[str], lake_root: str,
               extract_date: dt.date, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Land several source tables under one date, each into its own
@@ -104,12 +115,7 @@ def land_many(spark: SparkSession, sources: Mapping[str, DataFrame], names: Sequ
     dataset registered half-way.  Rerunning replaces each dataset's date.
     """
     check_identifier(database)
-    seen: set[str] = set()
-    for name in names:
-        check_identifier(name)
-        if name.lower() in seen:
-            raise ValueError(f"dataset {name!r} is listed twice")
-        seen.add(name.lower())
+    check_targets(names)
     roots = {name: f"{lake_root.rstrip('/')}/{name}" for name in names}
     for name in names:
         write_partition(to_envelope(sources[name]), roots[name], extract_date)

@@ -54,3 +54,21 @@ def test_land_source_table_and_query(spark, derby, scratch):
     report = landing.snapshot_source_query(spark, derby, "SELECT ID, CODE FROM APP.WORK_ORDER WHERE STATUS = 1",
                                            "report", "open_orders", d, lake_dir=lake_dir)
     assert report.count() == 34
+
+
+def test_configured_sources(spark, derby, scratch):
+    lake_dir = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    sql_file = f"{tempfile.mkdtemp(dir=scratch)}/open_orders.sql"
+    with open(sql_file, "w") as handle:
+        handle.write("SELECT ID, CODE FROM APP.WORK_ORDER WHERE STATUS = 1\n-- trailing comment\n")
+    src = landing.SourceDatasets(
+        connection=derby, tables=(landing.TableDataset("APP", "WORK_ORDER"),),
+        queries=(landing.QueryDataset(sql_file, "report", "open_orders"),),
+        partitioning={"APP.WORK_ORDER": jdbc.Partitioning("ID", 1, 100, 3)})
+    d = dt.date(2026, 6, 1)
+    out = {r.dataset: r.rows_landed for r in landing.land_source_datasets(spark, [src], d, lake_dir).collect()}
+    assert out == {"app_work_order": 100, "report_open_orders": 34}
+    twice = landing.SourceDatasets(connection=derby, tables=(landing.TableDataset("APP", "WORK_ORDER"),
+                                                             landing.TableDataset("app", "work_order")))
+    with pytest.raises(ValueError):
+        landing.land_source_datasets(spark, [twice], d, lake_dir)
