@@ -2,7 +2,7 @@
 forecast and payroll anomaly scores.
 
 Training and scoring run on the cluster (MLlib pipelines, window and group
-statistics); nothing is collected to the driver.  Held-out rows are chosen by
+statistics); nothing is collected to the Spark driver.  Held-out rows are chosen by
 a hash of the key, so the split is stable across runs and partitionings.
 """
 
