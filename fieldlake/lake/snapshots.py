@@ -47,6 +47,14 @@ def write_partition(envelopes: DataFrame, table_root: str, extract_date: dt.date
      .parquet(partition_path(table_root, extract_date)))
 
 
+def ensure_database(spark: SparkSession, database: str, table_root: str) -> None:
+    """Create the catalog database if missing, located beside the lake's
+    tables rather than in a process-local warehouse folder."""
+    lake_dir = table_root.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {check_identifier(database)} "
+              f"LOCATION '{lake_dir}/_databases/{database}.db'")
+
+
 def register_partition(spark: SparkSession, table_root: str, table: str, extract_date: dt.date,
                        database: str = DEFAULT_DATABASE) -> str:
     """Create the external envelope table if missing, add the date's
@@ -55,7 +63,7 @@ def register_partition(spark: SparkSession, table_root: str, table: str, extract
     check_identifier(database)
     check_identifier(table)
     name = f"{database}.{table}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database, table_root)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ENVELOPE_COLUMN} STRING, {PARTITION_COLUMN} DATE) "
               f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{table_root}'")
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION "
@@ -151,7 +159,7 @@ def register_dated_table(spark: SparkSession, table_root: str, table: str, colum
     check_identifier(database)
     check_identifier(table)
     name = f"{database}.{table}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database, table_root)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}, {PARTITION_COLUMN} DATE) "
               f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{table_root}'")
     discover_partitions(spark, name)
