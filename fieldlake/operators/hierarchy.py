@@ -36,14 +36,16 @@ def path_to_ancestors(nodes: DataFrame, levels: Sequence[str], carry: Sequence[s
     how = "inner" if strict else "left"
     leaves = nodes if leaf_filter is None else nodes.where(leaf_filter)
     out = leaves.select(F.col("id").alias("node_id"), F.col("parent_id").alias("_up"))
+    # Every level joins the same projection, so Spark builds it once and
+    # reuses the exchange (or broadcast) for all levels.
+    shared = nodes.select("id", "parent_id", *carry)
     for level in levels:
-        step = nodes.select(
-            F.col("id").alias(f"{level}_id"),
-            F.col("parent_id").alias("_next"),
-            *[F.col(c).alias(f"{level}_{c}") for c in carry],
-        )
-        out = (out.join(step, F.col("_up") == F.col(f"{level}_id"), how)
-               .drop("_up").withColumnRenamed("_next", "_up"))
+        step = shared.alias(f"_{level}")
+        out = (out.join(step, out["_up"] == F.col(f"_{level}.id"), how)
+               .select(*[out[c] for c in out.columns if c != "_up"],
+                       F.col(f"_{level}.id").alias(f"{level}_id"),
+                       *[F.col(f"_{level}.{c}").alias(f"{level}_{c}") for c in carry],
+                       F.col(f"_{level}.parent_id").alias("_up")))
     return out.drop("_up")
 
 
