@@ -289,3 +289,85 @@ def run_snapshot_status_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
+# --- incremental history -----------------------------------------------------
+
+HISTORY_VERSION = "merged_through"
+
+
+def _latest_version(spark: SparkSession, history_path: str) -> str | None:
+    """The newest ``merged_through=<date>`` folder of a history table, from
+    the file listing (no job runs)."""
+    try:
+        files = spark.read.parquet(history_path).inputFiles()
+    except Exception:  # no history written yet
+        return None
+    versions = {part.split("=", 1)[1] for f in files for part in f.split("/")
+                if part.startswith(f"{HISTORY_VERSION}=")}
+    return max(versions) if versions else None
+
+
+def read_history(spark: SparkSession, history_path: str) -> DataFrame | None:
+    """The latest version of a status-history table, or None."""
+    version = _latest_version(spark, history_path)
+    if version is None:
+        return None
+    return spark.read.parquet(f"{history_path}/{HISTORY_VERSION}={version}")
+
+
+def merge_state_history(spark: SparkSession, snapshot: DataFrame, history_path: str) -> DataFrame:
+    """Merge the snapshot dates newer than the history's last merged date
+    into the status-history table and return the new history.
+
+    Open runs (those ending on the last merged date) are carried forward
+    with their start date; new dates extend them, close them, or open new
+    runs.  Each merge writes a new version folder named by the last merged
+    date, so merging the same dates again rewrites the same version with the
+    same rows, and a stopped merge resumes from the last complete version.
+    """
+    history = read_history(spark, history_path)
+    last = history.agg(F.max("valid_to")).first()[0] if history is not None else None
+    snap = snapshot if last is None else snapshot.where(F.col("extract_date") > F.lit(last))
+    newest = snap.agg(F.max("extract_date")).first()[0]
+    if newest is None:
+        return history
+    rows = (_one_row_per_id_and_date(distinct_decoded(snap).select("id", "extract_date", "status", "json_field"))
+            .select("id", "status", "extract_date", F.lit(None).cast("date").alias("run_start")))
+    if history is not None:
+        carried = (history.where(F.col("valid_to") == F.lit(last))
+                   .select("id", "status", F.col("valid_to").alias("extract_date"),
+                           F.col("valid_from").alias("run_start")))
+        rows = rows.unionByName(carried)
+        dates = _date_sequence(snap.select("extract_date").union(
+            spark.range(1).select(F.lit(last).alias("extract_date"))))
+    else:
+        dates = _date_sequence(snap)
+    rows = rows.join(dates.select("extract_date", "date_index"), "extract_date")
+    w = Window.partitionBy("id", "status").orderBy("date_index")
+    runs = (rows.withColumn("_run", F.col("date_index") - F.row_number().over(w))
+            .groupBy("id", "status", "_run")
+            .agg(F.min(F.coalesce("run_start", "extract_date")).alias("valid_from"),
+                 F.max("extract_date").alias("valid_to")))
+    merged = runs.select("id", "status", "valid_from", "valid_to")
+    if history is not None:
+        closed = history.where(F.col("valid_to") < F.lit(last)).select("id", "status", "valid_from", "valid_to")
+        ended = history.where(F.col("valid_to") == F.lit(last)).select("id", "status", "valid_from", "valid_to")
+        # Runs that ended on the last merged date and were not continued stay closed.
+        continued = runs.where(F.col("valid_from") <= F.lit(last)).select("id", "status", "valid_from")
+        ended = ended.join(continued, ["id", "status", "valid_from"], "left_anti")
+        merged = merged.where(F.col("valid_from") > F.lit(last)).unionByName(
+            runs.where(F.col("valid_from") <= F.lit(last)).select("id", "status", "valid_from", "valid_to"))
+        merged = merged.unionByName(closed).unionByName(ended)
+    out = merged.withColumn("current", F.col("valid_to") == F.lit(newest))
+    target = f"{history_path}/{HISTORY_VERSION}={newest.isoformat()}"
+    out.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def snapshot_partition_counts_of_table(spark: SparkSession, table_name: str) -> DataFrame:
+    """Partition inventory of a registered snapshot table, after registering
+    date folders that exist in storage but not yet in the catalog."""
+    from ..lake.snapshots import discover_partitions
+    discover_partitions(spark, table_name)
+    return snapshot_partition_counts({"order_snapshot": spark.table(table_name)})

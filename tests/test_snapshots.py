@@ -7,6 +7,7 @@ import json
 from collections import defaultdict
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from fieldlake.plans import snapshots as sn
@@ -95,3 +96,39 @@ def test_history_and_current_state_brute_force(spark, request, which):
     assert got_hist == want_hist
     got_state = {r.id: (r.last_seen, r.present, r.code) for r in sn.snapshot_current_state(t).collect()}
     assert got_state == want_state
+
+
+def test_incremental_history_equals_batch(spark, odd_root, scratch):
+    import tempfile
+    from pyspark.sql import functions as F
+    t = read_tables(spark, odd_root)
+    snap = t["order_snapshot"]
+    dates = sorted(r.extract_date for r in snap.select("extract_date").distinct().collect())
+    path = tempfile.mkdtemp(prefix="history-", dir=scratch)
+    for cut in (dates[2], dates[5], dates[5], dates[-1]):
+        sn.merge_state_history(spark, snap.where(F.col("extract_date") <= cut), path)
+    got = sn.read_history(spark, path)
+    want = sn.order_state_history(t)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    again = sn.merge_state_history(spark, snap, path)
+    assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
+
+
+def test_change_log_and_partition_discovery(spark, small_root, scratch):
+    import datetime as dt
+    import tempfile
+    from fieldlake.lake import snapshots as lake
+    t = read_tables(spark, small_root)
+    changes = sn.snapshot_daily_changes(t)
+    path = tempfile.mkdtemp(prefix="changes-", dir=scratch)
+    sn.write_change_log(changes, path)
+    first = changes.select("extract_date").distinct().orderBy("extract_date").first()[0]
+    sn.write_change_log(changes.where(f"extract_date = DATE'{first}'"), path)
+    stored = spark.read.parquet(path).select(*changes.columns)
+    assert stored.exceptAll(changes).isEmpty() and changes.exceptAll(stored).isEmpty()
+    lake_dir = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    src = spark.range(3).select(F.to_json(F.struct("id")).alias("json_field"))
+    name = lake.land_envelopes(spark, src, lake_dir, "discover", dt.date(2026, 1, 1))
+    lake.write_partition(src, f"{lake_dir}/discover", dt.date(2026, 1, 2))
+    counts = {r.extract_date: r.rows for r in sn.snapshot_partition_counts_of_table(spark, name).collect()}
+    assert counts == {dt.date(2026, 1, 1): 3, dt.date(2026, 1, 2): 3}
