@@ -112,3 +112,21 @@ def test_string_records(spark, lake_dir):
     with pytest.raises(Exception):
         landing.export_string_records(spark, "SELECT * FROM table_that_does_not_exist", out)
     assert not os.path.exists(out)
+
+
+def test_landed_payroll_and_monitoring_match_reports(spark, small_root, lake_dir):
+    from fieldlake.plans import payroll
+    t = read_tables(spark, small_root)
+    landed = landing.land_payroll_report_monthly(spark, small_root, "2026-05", lake_dir)
+    assert {r.extract_date for r in landed.collect()} == {dt.date(2026, 5, 1)}
+    report = payroll.monthly_payroll_report(t, "2026-05")
+    parsed = landed.select(F.from_json("json_field", report.schema, {"dateFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"})
+                           .alias("r")).select("r.*")
+    assert parsed.exceptAll(report).isEmpty() and report.exceptAll(parsed).isEmpty()
+    obj = json.loads(landed.first().json_field)
+    assert len(obj) == 28 and obj["join_date"].endswith("T00:00:00.000")
+    mon = landing.land_monitoring_report_daily(spark, small_root, D1, lake_dir)
+    rep = reports.monitoring_report(t)
+    parsed = mon.select(F.from_json("json_field", rep.schema, {"dateFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"})
+                        .alias("r")).select("r.*")
+    assert parsed.exceptAll(rep).isEmpty() and rep.exceptAll(parsed).isEmpty()
