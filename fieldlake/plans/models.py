@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import period_start
 from ..operators.plan_actual import planned_cells
 from ..sources.tables import read_tables
-from .payroll import PIVOT_COLUMNS, contribution_pivot, live
+from .payroll import MONEY, PIVOT_COLUMNS, contribution_pivot, live
 
 Tables = Mapping[str, DataFrame]
 
@@ -84,17 +84,39 @@ def duration_model_errors(scored: DataFrame) -> DataFrame:
 # --- payroll cost forecast ---------------------------------------------------
 
 def department_monthly_cost(t: Tables) -> DataFrame:
-    """Employer cost per department and period: take-home pay of live
-    payroll lines plus the company's social-insurance contributions."""
+    """Employer cost per department and period over live payroll lines:
+    ``lines``, ``thp`` (take-home pay), ``company_contributions`` (the
+    company side of all social-insurance kinds) and ``cost`` (their sum),
+    NULL amounts counted as 0."""
     company = [c for c in PIVOT_COLUMNS if c.endswith("_company")]
     contrib = (contribution_pivot(t).select("periode", F.col("payroll_data_item_id").alias("id"), "member_id",
                                             sum((F.coalesce(F.col(c), F.lit(0)) for c in company[1:]),
                                                 F.coalesce(F.col(company[0]), F.lit(0))).alias("company")))
     lines = live(t["payroll_item"]).select("id", "periode", "member_id", "addin_department_name", "total_payable")
     costs = lines.join(contrib, ["periode", "id", "member_id"], "left")
-    return (costs.groupBy("periode", F.col("addin_department_name").alias("department"))
-            .agg((F.sum(F.coalesce("total_payable", F.lit(0))) + F.sum(F.coalesce("company", F.lit(0))))
-                 .cast("double").alias("cost")))
+    thp = F.sum(F.coalesce("total_payable", F.lit(0))).cast(MONEY)
+    company_sum = F.sum(F.coalesce("company", F.lit(0))).cast(MONEY)
+    grouped = (costs.groupBy("periode", F.col("addin_department_name").alias("department"))
+               .agg(F.count(F.lit(1)).alias("lines"), thp.alias("thp"), company_sum.alias("company_contributions")))
+    return grouped.withColumn("cost", (F.col("thp") + F.col("company_contributions")).cast(MONEY))
+
+
+PAYROLL_EMPLOYER_COST_SQL = """WITH c AS (
+  SELECT periode, payroll_data_item_id, member_id,
+    sum(CASE WHEN code IN ('JHT', 'JKM', 'JP', 'KS', 'JKK1', 'JKK2', 'JKK3', 'JKK4')
+             THEN coalesce(corporate_contribution, 0) ELSE 0 END) AS company,
+    count(*) AS n
+  FROM (SELECT *, rtrim(upper(bpjs_def)) AS code FROM bpjs_detail WHERE deleted_at IS NULL) d
+  GROUP BY 1, 2, 3),
+x AS (SELECT p.periode, p.addin_department_name AS department, coalesce(p.total_payable, 0) AS thp,
+        coalesce(c.company, 0) AS company
+      FROM payroll_item p LEFT JOIN c ON c.periode = p.periode AND c.payroll_data_item_id = p.id
+        AND c.member_id = p.member_id
+      WHERE p.deleted_at IS NULL)
+SELECT periode, department, count(*) AS lines, CAST(sum(thp) AS DECIMAL(38,2)) AS thp,
+  CAST(sum(company) AS DECIMAL(38,2)) AS company_contributions,
+  CAST(sum(thp) + sum(company) AS DECIMAL(38,2)) AS cost
+FROM x GROUP BY 1, 2"""
 
 
 def payroll_cost_forecast(t: Tables, history_months: int = 12) -> DataFrame:
@@ -103,7 +125,7 @@ def payroll_cost_forecast(t: Tables, history_months: int = 12) -> DataFrame:
     fewer than 3 periods exist).  Columns: ``department``,
     ``forecast_period``, ``months_used``, ``last_period``, ``last_cost``,
     ``forecast_cost``."""
-    monthly = department_monthly_cost(t).withColumn(
+    monthly = department_monthly_cost(t).withColumn("cost", F.col("cost").cast("double")).withColumn(
         "x", F.months_between(period_start(F.col("periode")), F.lit("2000-01-01").cast("date")))
     last = monthly.groupBy("department").agg(F.max("x").alias("last_x"))
     recent = monthly.join(last, "department").where(F.col("x") > F.col("last_x") - history_months)
@@ -170,5 +192,9 @@ def run_payroll_cost_forecast(spark: SparkSession, root: str) -> DataFrame:
     return payroll_cost_forecast(read_tables(spark, root))
 
 
+def run_payroll_employer_cost(spark: SparkSession, root: str) -> DataFrame:
+    return department_monthly_cost(read_tables(spark, root))
+
+
 def run_payroll_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return payroll_anomaly_scores(read_tables(spark, root))

@@ -26,6 +26,7 @@ def test_duration_model_beats_mean_on_held_out_orders(spark, small_root):
 def test_forecast_matches_least_squares(spark, odd_root):
     t = read_tables(spark, odd_root)
     monthly = models.department_monthly_cost(t).toPandas()
+    monthly["cost"] = monthly.cost.astype(float)
     got = {r.department: r for r in models.payroll_cost_forecast(t).collect()}
     assert set(got) == set(monthly.department)
     for dept, g in monthly.groupby("department"):
@@ -59,3 +60,11 @@ def test_anomaly_scores_match_pandas(spark, odd_root):
             else:
                 assert pd.isna(got.loc[rid, "z_employee_thp"])
     assert (got.is_anomaly == (got.score > 3)).all()
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_employer_cost_matches_sql(spark, request, which):
+    from .compare import assert_same, duck
+    root = request.getfixturevalue(which)
+    assert_same(models.department_monthly_cost(read_tables(spark, root)), duck(root),
+                models.PAYROLL_EMPLOYER_COST_SQL)
