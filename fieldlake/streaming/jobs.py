@@ -20,8 +20,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,12 +58,6 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _per_batch(fn: Callable[[DataFrame, int], None]):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        fn(batch, batch_id)
-    return run
-
-
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All rows written per micro-batch under ``path`` (without the batch
     column)."""
@@ -113,7 +105,7 @@ def stream_farm_daily_area(spark: SparkSession, root: str, out_dir: str | None =
         (daily.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(result_path))
 
-    _run(stream.writeStream.foreachBatch(_per_batch(merge)), ck)
+    _run(stream.writeStream.foreachBatch(merge), ck)
     return spark.read.parquet(result_path).select("farm_id", "day", "executed_area", "entries", "cells")
 
 
@@ -127,7 +119,9 @@ def stream_snapshot_current_state(spark: SparkSession, root: str, out_dir: str |
     quarantine table by a second query over the same stream."""
     ck, out = _names(spark, "snapshot_current_state", root, out_dir, ck_dir)
     source = read_stream(spark, f"{root}/order_snapshot.parquet")
-    rows = decode_orders(source.dropDuplicates(["extract_date", "json_field"])).where(F.col("id").isNotNull())
+    # Identical repeated rows cannot change the latest row of an id, so no
+    # de-duplication state is kept: the only state is one row per id.
+    rows = decode_orders(source).where(F.col("id").isNotNull())
     state = (rows.groupBy("id")
              .agg(F.max_by(F.struct(*STATE_FIELDS), F.struct("extract_date", "json_field")).alias("s"),
                   F.max("extract_date").alias("last_seen")))
@@ -139,7 +133,7 @@ def stream_snapshot_current_state(spark: SparkSession, root: str, out_dir: str |
                       (F.col("last_seen") == latest).alias("present"))
          .write.mode("overwrite").parquet(state_path))
 
-    _run(state.writeStream.outputMode("complete").foreachBatch(_per_batch(rewrite)), ck + "/state")
+    _run(state.writeStream.outputMode("complete").foreachBatch(rewrite), ck + "/state")
     rejects = source.where(~is_json_object(F.col("json_field")))
     _run(rejects.writeStream.format("parquet").option("path", f"{out}/quarantine"), ck + "/quarantine")
     return spark.read.parquet(state_path)
@@ -171,7 +165,7 @@ def stream_xml_landing(spark: SparkSession, root: str, out_dir: str | None = Non
          .write.mode("overwrite").parquet(f"{out}/quarantine/{BATCH_COLUMN}={batch_id}"))
         batch.unpersist()
 
-    _run(rows.writeStream.foreachBatch(_per_batch(land)), ck)
+    _run(rows.writeStream.foreachBatch(land), ck)
     return read_batches(spark, f"{out}/landed").select("request_id", "json_field", "extract_date")
 
 
@@ -197,7 +191,7 @@ def stream_payroll_live_lines(spark: SparkSession, root: str, out_dir: str | Non
          .select("id", "v.member_id", "v.periode", "v.total_payable")
          .write.mode("overwrite").parquet(path))
 
-    _run(state.writeStream.outputMode("complete").foreachBatch(_per_batch(rewrite)), ck)
+    _run(state.writeStream.outputMode("complete").foreachBatch(rewrite), ck)
     return spark.read.parquet(path)
 
 
@@ -224,7 +218,7 @@ def stream_station_hourly_rain(spark: SparkSession, root: str, out_dir: str | No
         (batch.select("station", F.col("w.start").alias("window_start"), "readings", "total_rain")
          .write.mode("overwrite").parquet(path))
 
-    _run(hourly.writeStream.outputMode("complete").foreachBatch(_per_batch(rewrite)), ck)
+    _run(hourly.writeStream.outputMode("complete").foreachBatch(rewrite), ck)
     return spark.read.parquet(path)
 
 
