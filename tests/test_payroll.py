@@ -48,6 +48,7 @@ def test_monthly_report_equals_all_periods_restricted(spark, small_root):
 
 
 def _item_table(spark, **overrides):
+    # One made-up payroll line for the test (the worked example's amounts).
     money = {c: Decimal(10) for c in payroll.PREMIUM_COLUMNS[:-1]}
     row = dict(id=1, periode="2025-12", member_id=7, employee_id="E7", name="Worker",
                addin_position_name="p", addin_grade_name="g", addin_employment_statuses="s",
