@@ -200,44 +200,79 @@ INTEGRITY_CHECKS = [
 ]
 
 
-def dangling_references(t: Tables) -> DataFrame:
-    """Every child row whose non-NULL reference names no parent row:
-    ``table_name``, ``column_name``, ``row_key`` (the child's key), ``value``."""
+def _references(t: Tables, keep_key: bool) -> DataFrame:
+    """Every non-NULL reference of every check as (table_name, column_name,
+    parent_table, value[, row_key]); each child table is scanned once, its
+    reference columns unpivoted into rows."""
+    by_child: dict[str, list] = {}
+    for child, column, parent, _, key in INTEGRITY_CHECKS:
+        by_child.setdefault(child, []).append((column, parent, key))
     parts = []
-    for child, column, parent, parent_col, key in INTEGRITY_CHECKS:
-        parents = t[parent].select(F.col(parent_col).alias("_v")).distinct()
-        rows = (t[child].select(F.col(key).alias("row_key"), F.col(column).alias("_v"))
-                .where(F.col("_v").isNotNull())
-                .join(parents, "_v", "left_anti"))
-        parts.append(rows.select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                                 "row_key", F.col("_v").alias("value")))
+    for child, refs in by_child.items():
+        key = refs[0][2]
+        cols = [F.col(c).cast("bigint").alias(f"_r{i}") for i, (c, _, _) in enumerate(refs)]
+        wide = t[child].select(F.col(key).alias("row_key"), *cols)
+        stacked = wide.unpivot(["row_key"], [f"_r{i}" for i in range(len(refs))], "_slot", "value")
+        slot_column = F.create_map(*[F.lit(x) for i, (c, _, _) in enumerate(refs) for x in (f"_r{i}", c)])
+        slot_parent = F.create_map(*[F.lit(x) for i, (_, p, _) in enumerate(refs) for x in (f"_r{i}", p)])
+        column_name = slot_column[F.col("_slot")]
+        parent_table = slot_parent[F.col("_slot")]
+        part = stacked.where(F.col("value").isNotNull()).select(
+            F.lit(child).alias("table_name"), column_name.alias("column_name"),
+            parent_table.alias("parent_table"), "value", *(["row_key"] if keep_key else []))
+        parts.append(part)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _parent_keys(t: Tables) -> DataFrame:
+    """Distinct key values of every parent table, tagged with its name."""
+    parents = sorted({(parent, col) for _, _, parent, col, _ in INTEGRITY_CHECKS})
+    parts = [t[p].select(F.lit(p).alias("parent_table"), F.col(c).cast("bigint").alias("value")) for p, c in parents]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct().withColumn("_found", F.lit(True))
+
+
+def dangling_references(t: Tables) -> DataFrame:
+    """Every child row whose non-NULL reference names no parent row:
+    ``table_name``, ``column_name``, ``row_key`` (the child's key), ``value``."""
+    refs = _references(t, keep_key=True)
+    return (refs.join(_parent_keys(t).drop("_found"), ["parent_table", "value"], "left_anti")
+            .select("table_name", "column_name", "row_key", "value"))
+
+
 def reference_integrity_audit(t: Tables, quarantine_path: str | None = None,
                               max_dangling_rows: int | None = None) -> DataFrame:
     """Checked and dangling row counts per reference.
 
+    All checks run in one plan: each child table is scanned once with its
+    reference columns unpivoted, references are pre-aggregated per value
+    (so a value used by millions of rows, such as one standing work order,
+    becomes one row per task before the shuffle), and one join against the
+    tagged parent keys decides which values dangle.
+
     With ``quarantine_path`` the dangling rows are written there (Parquet,
-    a new folder).  With ``max_dangling_rows`` the run fails when
-    more dangling rows than that are found.
+    a new folder).  With ``max_dangling_rows`` the run fails when more
+    dangling rows than that are found.
     """
-    parts = []
-    for child, column, parent, parent_col, _ in INTEGRITY_CHECKS:
-        parents = (t[parent].select(F.col(parent_col).alias("_v")).distinct()
-                   .withColumn("_found", F.lit(True)))
-        rows = (t[child].select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-                .join(parents, "_v", "left"))
-        parts.append(rows.agg(F.count(F.lit(1)).alias("checked_rows"),
-                              F.count(F.when(F.col("_found").isNull(), 1)).alias("dangling_rows"))
-                     .select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                             "checked_rows", "dangling_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    counted = (_references(t, keep_key=False)
+               .groupBy("table_name", "column_name", "parent_table", "value")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    joined = counted.join(_parent_keys(t), ["parent_table", "value"], "left")
+    totals = (joined.groupBy("table_name", "column_name")
+              .agg(F.sum("_n").alias("checked_rows"),
+                   F.sum(F.when(F.col("_found").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("dangling_rows")))
+    spark = t["work_order"].sparkSession
+    checks = spark.createDataFrame([(c, col) for c, col, _, _, _ in INTEGRITY_CHECKS],
+                                   "table_name string, column_name string")
+    out = (checks.join(totals, ["table_name", "column_name"], "left")
+           .select("table_name", "column_name",
+                   F.coalesce(F.col("checked_rows"), F.lit(0)).cast("bigint").alias("checked_rows"),
+                   F.coalesce(F.col("dangling_rows"), F.lit(0)).cast("bigint").alias("dangling_rows")))
     if quarantine_path is not None:
         dangling_references(t).write.mode("errorifexists").parquet(quarantine_path)
     if max_dangling_rows is not None:
