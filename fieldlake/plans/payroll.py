@@ -223,29 +223,33 @@ def bpjs_reconciliation(t: Tables) -> DataFrame:
     """Per period, contribution lines a payroll report would mishandle:
     unknown codes, double postings, lines whose member differs from their
     payroll line's member, and live payroll lines without contribution
-    lines."""
+    lines.
+
+    Contribution lines are read once and grouped by everything that makes
+    two lines the same posting; all line counts come from that one
+    pre-aggregated frame, so repeated postings collapse before any join.
+    """
     items = live(t["payroll_item"]).select("id", "periode", "member_id")
-    lines = live(t["bpjs_detail"]).withColumn("_code", normalized_code(F.col("bpjs_def")))
-    per_line = lines.groupBy("periode").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("_code").isNull() | ~F.col("_code").isin(list(KNOWN_CODES)), 1))
-        .alias("unknown_code_lines"))
-    doubles = (lines.groupBy("periode", "payroll_data_item_id", "member_id", "_code",
-                             "corporate_contribution", "employee_contribution")
-               .agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("periode").agg(F.sum(F.col("_n") - 1).alias("double_posted_lines")))
+    postings = (live(t["bpjs_detail"]).withColumn("_code", normalized_code(F.col("bpjs_def")))
+                .groupBy("periode", "payroll_data_item_id", "member_id", "_code",
+                         "corporate_contribution", "employee_contribution")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    unknown = F.col("_code").isNull() | ~F.col("_code").isin(list(KNOWN_CODES))
+    per_period = postings.groupBy("periode").agg(
+        F.sum("_n").alias("lines"),
+        F.sum(F.when(unknown, F.col("_n")).otherwise(F.lit(0))).alias("unknown_code_lines"),
+        F.sum(F.col("_n") - 1).alias("double_posted_lines"))
     item_members = items.select(F.col("id").alias("payroll_data_item_id"), F.col("member_id").alias("_item_member"))
-    mismatches = (lines.select("periode", "payroll_data_item_id", "member_id")
-                  .join(item_members, "payroll_data_item_id", "inner")
+    mismatches = (postings.join(item_members, "payroll_data_item_id", "inner")
                   .where(F.col("member_id") != F.col("_item_member"))
-                  .groupBy("periode").agg(F.count(F.lit(1)).alias("member_mismatch_lines")))
-    with_lines = lines.select(F.col("payroll_data_item_id").alias("id")).distinct()
+                  .groupBy("periode").agg(F.sum("_n").alias("member_mismatch_lines")))
+    with_lines = postings.select(F.col("payroll_data_item_id").alias("id")).distinct()
     orphans = (items.join(with_lines, "id", "left_anti")
                .groupBy("periode").agg(F.count(F.lit(1)).alias("items_without_lines")))
-    periods = items.select("periode").union(lines.select("periode")).distinct()
+    periods = items.select("periode").union(postings.select("periode")).distinct()
     zero = F.lit(0).cast("bigint")
-    out = (periods.join(per_line, "periode", "left").join(doubles, "periode", "left")
-           .join(mismatches, "periode", "left").join(orphans, "periode", "left"))
+    out = (periods.join(per_period, "periode", "left").join(mismatches, "periode", "left")
+           .join(orphans, "periode", "left"))
     return out.select("periode",
                       *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c)
                         for c in ["lines", "unknown_code_lines", "double_posted_lines",
