@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 AREA = "decimal(38,4)"
 
 
+def plan_basis(view: DataFrame) -> DataFrame:
+    """Distinct planned (order, cell, area, operation) rows of the view.
+
+    The view repeats each planned row once per executed cell entry of the
+    order; reducing it once to its planned side lets planned cells and
+    planned operations both be derived from this much smaller frame, with a
+    single scan of the view.  Pass it to ``planned_cells`` and
+    ``planned_operations`` in place of the view.
+    """
+    return view.select("id", "id_cell_os", "area_cell_os", "id_operacao_os").distinct()
+
+
 def planned_cells(view: DataFrame, drop_null_cell: bool = False) -> DataFrame:
     """Distinct (work_order_id, cell_id, planned_area) of the view; NULLs are
     values.  A cell with two planned areas gives two rows."""
