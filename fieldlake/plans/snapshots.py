@@ -172,12 +172,17 @@ def order_state_history(t: Tables) -> DataFrame:
 
 def snapshot_key_inventory(t: Tables) -> DataFrame:
     """Top-level JSON keys per landed date: rows having the key and rows
-    where its value is not null.  Repeated rows count every time."""
-    pairs = (t["order_snapshot"].select("extract_date", F.explode(json_object_map(F.col("json_field")))
-                                        .alias("key_name", "value")))
+    where its value is not null.  Repeated rows count every time; a key
+    written twice inside one object counts once for that row."""
+    m = json_object_map(F.col("json_field"))
+    keyed = t["order_snapshot"].select(
+        "extract_date",
+        F.array_distinct(F.map_keys(m)).alias("_keys"),
+        F.array_distinct(F.map_keys(F.map_filter(m, lambda k, v: v.isNotNull()))).alias("_filled"))
+    pairs = keyed.select("extract_date", "_filled", F.explode("_keys").alias("key_name"))
     return (pairs.groupBy("extract_date", "key_name")
             .agg(F.count(F.lit(1)).alias("rows_with_key"),
-                 F.count(F.col("value")).alias("non_null_rows")))
+                 F.count(F.when(F.array_contains("_filled", F.col("key_name")), 1)).alias("non_null_rows")))
 
 
 def snapshot_partition_counts(t: Tables) -> DataFrame:

@@ -132,3 +132,17 @@ def test_change_log_and_partition_discovery(spark, small_root, scratch):
     lake.write_partition(src, f"{lake_dir}/discover", dt.date(2026, 1, 2))
     counts = {r.extract_date: r.rows for r in sn.snapshot_partition_counts_of_table(spark, name).collect()}
     assert counts == {dt.date(2026, 1, 1): 3, dt.date(2026, 1, 2): 3}
+
+
+def test_key_inventory_counts_a_row_once_per_key(spark):
+    # Made-up envelopes: one repeats a key, one is not an object.
+    snap = spark.createDataFrame([('{"id": 1, "id": null, "code": null}', dt_date()), ('{"id": 2}', dt_date()),
+                                  ("[1]", dt_date())], "json_field string, extract_date date")
+    got = {(r.key_name, r.rows_with_key, r.non_null_rows)
+           for r in sn.snapshot_key_inventory({"order_snapshot": snap}).collect()}
+    assert got == {("id", 2, 2), ("code", 1, 0)}
+
+
+def dt_date():
+    import datetime as dt
+    return dt.date(2026, 6, 1)
