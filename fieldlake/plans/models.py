@@ -56,7 +56,9 @@ def order_close_duration_model(t: Tables, max_iter: int = 30, max_depth: int = 5
     ``work_order_id``, ``days_open`` (NULL while open), ``predicted_days``,
     ``holdout``."""
     data = order_duration_features(t)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer over all categorical columns: a single pass to learn the labels.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["planned_area"],
@@ -64,7 +66,7 @@ def order_close_duration_model(t: Tables, max_iter: int = 30, max_depth: int = 5
     gbt = GBTRegressor(featuresCol="features", labelCol="days_open", predictionCol="predicted_days",
                        maxIter=max_iter, maxDepth=max_depth, seed=7)
     train = data.where(F.col("days_open").isNotNull() & ~F.col("holdout"))
-    model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(train)
     scored = model.transform(data)
     return scored.select("work_order_id", "days_open",
                          F.greatest(F.col("predicted_days"), F.lit(0.0)).alias("predicted_days"), "holdout")
