@@ -54,16 +54,20 @@ def build_session(master: str | None = None, app_name: str = "fieldlake",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-    directory).  Jobs that cut lineage or keep state write there, never to a
-    machine-local temporary folder.
+    ``spark.checkpoint.dir`` when set; otherwise the folder given to
+    ``SparkContext.setCheckpointDir`` (Spark adds a per-application
+    sub-folder, which is stripped so that stream checkpoints and the lake
+    stay in the same place across applications and restarts).  Jobs that
+    cut lineage or keep state write there, never to a machine-local
+    temporary folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return found.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
 def lake_root(spark: SparkSession) -> str:

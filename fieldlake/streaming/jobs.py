@@ -34,6 +34,17 @@ from ..session import checkpoint_dir, lake_root
 
 BATCH_COLUMN = "batch"
 
+# Version of each job's stateful plan.  It is part of the checkpoint folder
+# name, so a changed plan starts from fresh state instead of resuming from a
+# checkpoint whose state it cannot read.
+STATE_VERSIONS = {
+    "farm_daily_area": 2,
+    "snapshot_current_state": 2,
+    "xml_landing": 1,
+    "payroll_live_lines": 1,
+    "station_hourly_rain": 1,
+}
+
 
 def read_stream(spark: SparkSession, path: str) -> DataFrame:
     """A file stream over a Parquet table: a folder of part files, or a
@@ -47,7 +58,7 @@ def read_stream(spark: SparkSession, path: str) -> DataFrame:
 
 def _names(spark: SparkSession, job: str, source: str, out_dir: str | None, ck_dir: str | None):
     """Checkpoint and output folders of a job over one source folder."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
+    tag = f"v{STATE_VERSIONS[job]}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
     ck = ck_dir or f"{checkpoint_dir(spark)}/streams/{job}-{tag}"
     out = out_dir or f"{lake_root(spark)}/streams/{job}-{tag}"
     return ck, out

@@ -113,3 +113,10 @@ def test_station_hourly_rain(spark, small_root, scratch):
     got = {(r.station, r.window_start): (r.readings, round(r.total_rain or 0, 6)) for r in result.collect()}
     exp = {(r.station, r.window_start): (r.readings, round(r.total_rain or 0, 6)) for r in want.collect()}
     assert got == exp
+
+
+def test_state_folders_are_stable_across_applications(spark):
+    from fieldlake.session import checkpoint_dir, lake_root
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    assert spark.sparkContext.getCheckpointDir().removeprefix("file:").startswith(folder + "/")
+    assert lake_root(spark).startswith(folder)
