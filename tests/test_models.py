@@ -8,7 +8,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from fieldlake.plans import models
 from fieldlake.sources.tables import read_tables
