@@ -376,3 +376,28 @@ def snapshot_partition_counts_of_table(spark: SparkSession, table_name: str) ->
     from ..lake.snapshots import discover_partitions
     discover_partitions(spark, table_name)
     return snapshot_partition_counts({"order_snapshot": spark.table(table_name)})
+
+
+ORDER_STATE_HISTORY_SQL = f"""WITH r AS (
+  SELECT id, extract_date, arg_max(status, json_field) AS status
+  FROM (SELECT DISTINCT id, extract_date, status, json_field FROM ({_DECODE_SQL}) q WHERE id IS NOT NULL) d
+  GROUP BY id, extract_date),
+dates AS (SELECT extract_date, row_number() OVER (ORDER BY extract_date) AS idx
+          FROM (SELECT DISTINCT extract_date FROM order_snapshot) x),
+g AS (SELECT r.id, r.status, r.extract_date,
+        dates.idx - row_number() OVER (PARTITION BY r.id, r.status ORDER BY dates.idx) AS grp
+      FROM r JOIN dates USING (extract_date))
+SELECT id, status, min(extract_date) AS valid_from, max(extract_date) AS valid_to,
+  max(extract_date) = (SELECT max(extract_date) FROM order_snapshot) AS current
+FROM g GROUP BY id, status, grp"""
+
+SNAPSHOT_CURRENT_STATE_SQL = f"""WITH d AS (SELECT DISTINCT * FROM ({_DECODE_SQL}) q WHERE id IS NOT NULL),
+s AS (SELECT id, arg_max({{'code': code, 'status': status, 'opening_date': opening_date,
+                          'closing_date': closing_date, 'type_work_order_id': type_work_order_id,
+                          'project_id': project_id, 'culture_id': culture_id, 'team_id': team_id}},
+                         CAST(extract_date AS VARCHAR) || json_field) AS v,
+        max(extract_date) AS last_seen
+      FROM d GROUP BY id)
+SELECT id, v.code, v.status, v.opening_date, v.closing_date, v.type_work_order_id, v.project_id, v.culture_id,
+  v.team_id, last_seen, last_seen = (SELECT max(extract_date) FROM order_snapshot) AS present
+FROM s"""

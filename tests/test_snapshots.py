@@ -20,8 +20,11 @@ CASES = [
     (sn.snapshot_status_durations, sn.SNAPSHOT_STATUS_DURATIONS_SQL),
     (sn.snapshot_partition_counts, sn.SNAPSHOT_PARTITION_COUNTS_SQL),
     (sn.snapshot_key_inventory, sn.SNAPSHOT_KEY_INVENTORY_SQL),
+    (sn.order_state_history, sn.ORDER_STATE_HISTORY_SQL),
+    (sn.snapshot_current_state, sn.SNAPSHOT_CURRENT_STATE_SQL),
 ]
-IDS = ["read_partition", "status_durations", "partition_counts", "key_inventory"]
+IDS = ["read_partition", "status_durations", "partition_counts", "key_inventory", "state_history",
+       "current_state"]
 
 
 @pytest.mark.parametrize("plan,sql", CASES, ids=IDS)
