@@ -401,3 +401,32 @@ s AS (SELECT id, arg_max({{'code': code, 'status': status, 'opening_date': openi
 SELECT id, v.code, v.status, v.opening_date, v.closing_date, v.type_work_order_id, v.project_id, v.culture_id,
   v.team_id, last_seen, last_seen = (SELECT max(extract_date) FROM order_snapshot) AS present
 FROM s"""
+
+_JSON_VALUE_EQUAL_SQL = """(CASE
+  WHEN json_type({a}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type({b}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    THEN CAST({a} AS DOUBLE) = CAST({b} AS DOUBLE)
+  ELSE CAST({a} AS VARCHAR) = CAST({b} AS VARCHAR) END)"""
+
+SNAPSHOT_DAILY_CHANGES_SQL = f"""WITH d AS (
+  SELECT id, extract_date, max(json_field) AS j
+  FROM (SELECT DISTINCT id, extract_date, json_field FROM ({_DECODE_SQL}) q WHERE id IS NOT NULL) x
+  GROUP BY id, extract_date),
+dates AS (SELECT extract_date, lag(extract_date) OVER (ORDER BY extract_date) AS prev
+          FROM (SELECT DISTINCT extract_date FROM order_snapshot) x),
+now_prev AS (SELECT c.id, c.extract_date, c.j AS jc, p.j AS jp
+             FROM d c JOIN dates ON dates.extract_date = c.extract_date
+             LEFT JOIN d p ON p.id = c.id AND p.extract_date = dates.prev
+             WHERE dates.prev IS NOT NULL),
+gone AS (SELECT p.id, dates.extract_date
+         FROM d p JOIN dates ON dates.prev = p.extract_date
+         LEFT JOIN d c ON c.id = p.id AND c.extract_date = dates.extract_date
+         WHERE c.id IS NULL),
+changed AS (SELECT id, extract_date FROM (
+              SELECT id, extract_date, jc, jp, unnest(json_keys(jc)) AS k FROM now_prev WHERE jp IS NOT NULL) u
+            WHERE list_contains(json_keys(jp), k)
+              AND NOT {_JSON_VALUE_EQUAL_SQL.format(a="json_extract(jc, '$.\"' || k || '\"')",
+                                                    b="json_extract(jp, '$.\"' || k || '\"')")}
+            GROUP BY id, extract_date)
+SELECT extract_date, id, 'insert' AS change FROM now_prev WHERE jp IS NULL
+UNION ALL SELECT extract_date, id, 'delete' FROM gone
+UNION ALL SELECT extract_date, id, 'update' FROM changed"""

@@ -22,9 +22,10 @@ CASES = [
     (sn.snapshot_key_inventory, sn.SNAPSHOT_KEY_INVENTORY_SQL),
     (sn.order_state_history, sn.ORDER_STATE_HISTORY_SQL),
     (sn.snapshot_current_state, sn.SNAPSHOT_CURRENT_STATE_SQL),
+    (sn.snapshot_daily_changes, sn.SNAPSHOT_DAILY_CHANGES_SQL),
 ]
 IDS = ["read_partition", "status_durations", "partition_counts", "key_inventory", "state_history",
-       "current_state"]
+       "current_state", "daily_changes"]
 
 
 @pytest.mark.parametrize("plan,sql", CASES, ids=IDS)
