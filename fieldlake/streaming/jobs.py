@@ -28,8 +28,8 @@ from ..functions.dates import daily_label
 from ..functions.envelope import is_json_object
 from ..functions.xml import text_to_double, text_to_timestamp, weather_readings, xml_to_json
 from ..operators.plan_actual import AREA
-from ..plans.field_activity import farm_of_cells
-from ..plans.snapshots import STATE_FIELDS, decode_orders
+from ..plans.field_activity import FARM_DAILY_EXECUTED_AREA_SQL, farm_of_cells
+from ..plans.snapshots import SNAPSHOT_CURRENT_STATE_SQL, STATE_FIELDS, decode_orders
 from ..session import checkpoint_dir, lake_root
 
 BATCH_COLUMN = "batch"
@@ -233,6 +233,16 @@ def stream_station_hourly_rain(spark: SparkSession, root: str, out_dir: str | No
     return spark.read.parquet(path)
 
 
+# --- reference SQL -------------------------------------------------------------
+# After the whole table has streamed through, each maintained table equals
+# its batch answer.
+
+STREAM_FARM_DAILY_AREA_SQL = FARM_DAILY_EXECUTED_AREA_SQL
+STREAM_SNAPSHOT_CURRENT_STATE_SQL = SNAPSHOT_CURRENT_STATE_SQL
+STREAM_PAYROLL_LIVE_LINES_SQL = """SELECT id, member_id, periode, total_payable FROM payroll_item
+WHERE deleted_at IS NULL"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def run_stream_farm_daily_area(spark: SparkSession, root: str) -> DataFrame:

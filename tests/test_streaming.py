@@ -119,3 +119,13 @@ def test_state_folders_are_stable_across_applications(spark):
     folder = checkpoint_dir(spark).removeprefix("file:")
     assert spark.sparkContext.getCheckpointDir().removeprefix("file:").startswith(folder + "/")
     assert lake_root(spark).startswith(folder)
+
+
+def test_stream_tables_match_reference_sql(spark, odd_root, scratch):
+    from .compare import assert_same, duck
+    con = duck(odd_root)
+    for job, sql in ((jobs.stream_farm_daily_area, jobs.STREAM_FARM_DAILY_AREA_SQL),
+                     (jobs.stream_snapshot_current_state, jobs.STREAM_SNAPSHOT_CURRENT_STATE_SQL),
+                     (jobs.stream_payroll_live_lines, jobs.STREAM_PAYROLL_LIVE_LINES_SQL)):
+        out, ck = _dirs(scratch)
+        assert_same(job(spark, odd_root, out, ck), con, sql)
