@@ -291,17 +291,26 @@ REFERENCE_INTEGRITY_AUDIT_SQL = "\nUNION ALL\n".join(
 
 # --- approximate and statistical summaries ----------------------------------
 
+def daily_cell_sketches(t: Tables, lg_config_k: int = 14) -> DataFrame:
+    """One HLL sketch of the cells worked per farm and day (``sketch`` is
+    the serialized sketch).  Sketches of any set of days merge into the
+    sketch of their union, so they can be stored once per day and rolled
+    up to months or any window without rescanning cell entries."""
+    rows = executed_on_farms(t).withColumn("day", F.to_date("execution_date"))
+    return rows.groupBy("farm_id", "day").agg(F.hll_sketch_agg("cell_id", lg_config_k).alias("sketch"))
+
+
 def approx_distinct_cells_per_farm_month(t: Tables, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct cells worked per farm and month.
+    """Estimated distinct cells worked per farm and month, rolled up from
+    daily sketches.
 
-    Uses mergeable HLL sketches (``hll_sketch_agg``): partial sketches are
-    built map-side, so a hot farm does not concentrate raw rows in one task,
-    and the sketches could be stored and unioned for longer windows.  Small
-    groups are held as exact coupon lists inside the sketch.
+    Partial sketches are built map-side, so a hot farm never concentrates
+    raw rows in one task; small groups stay exact inside the sketch (it
+    holds the hashed values themselves until it grows).
     """
-    rows = executed_on_farms(t).withColumn("month", period_of(F.col("execution_date")))
-    return (rows.groupBy("farm_id", "month")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cell_id", lg_config_k)).alias("cells")))
+    daily = daily_cell_sketches(t, lg_config_k).withColumn("month", period_of(F.col("day")))
+    return (daily.groupBy("farm_id", "month")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cells")))
 
 
 def exact_distinct_cells_per_farm_month(t: Tables) -> DataFrame:
