@@ -73,3 +73,13 @@ def test_results_do_not_depend_on_partitioning(spark, odd_root):
     shuffled = work_orders.order_progress_summary({k: t[k].repartition(7) for k in
                                                    ("work_order", "wo_view", "wo_entry", "cell_entry")})
     assert base.exceptAll(shuffled).isEmpty() and shuffled.exceptAll(base).isEmpty()
+
+
+def test_reports_do_not_depend_on_partitioning(spark, odd_root):
+    from fieldlake.plans import reports
+    t = read_tables(spark, odd_root)
+    spread = {k: t[k].repartition(5) for k in ("work_order", "wo_view", "wo_entry", "cell_entry", "land_layer",
+                                                "work_process", "code_table", "cell_area")}
+    for plan in (reports.completion_report, reports.entry_progress_report, reports.monitoring_report):
+        a, b = plan(t), plan(spread)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
