@@ -9,7 +9,6 @@ rows that are not JSON objects are rejected (counted, never decoded).
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -292,10 +291,6 @@ def run_snapshot_status_durations(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_status_durations(read_tables(spark, root))
 
 
-def as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
-
-
 # --- incremental history -----------------------------------------------------
 
 HISTORY_VERSION = "merged_through"

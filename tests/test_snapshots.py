@@ -150,3 +150,18 @@ def test_key_inventory_counts_a_row_once_per_key(spark):
 def dt_date():
     import datetime as dt
     return dt.date(2026, 6, 1)
+
+
+def test_rejects_and_current_state_storage(spark, odd_root, scratch):
+    import tempfile
+    t = read_tables(spark, odd_root)
+    snap = t["order_snapshot"]
+    rejects = {r.extract_date: r.rejected_rows for r in sn.count_rejects(snap).collect()}
+    counts = {r.extract_date: r.rejected_rows for r in sn.snapshot_partition_counts(t).collect() if r.rejected_rows}
+    assert rejects == counts
+    path = tempfile.mkdtemp(prefix="state-", dir=scratch) + "/current"
+    state = sn.snapshot_current_state(t)
+    sn.write_current_state(state, path)
+    sn.write_current_state(sn.snapshot_current_state(t), path)
+    stored = spark.read.parquet(path)
+    assert stored.exceptAll(state).isEmpty() and state.exceptAll(stored).isEmpty()
