@@ -28,9 +28,11 @@ from ..functions.dates import daily_label
 from ..functions.envelope import is_json_object
 from ..functions.xml import text_to_double, text_to_timestamp, weather_readings, xml_to_json
 from ..operators.plan_actual import AREA
+from ..plans import reports
 from ..plans.field_activity import FARM_DAILY_EXECUTED_AREA_SQL, farm_of_cells
 from ..plans.snapshots import SNAPSHOT_CURRENT_STATE_SQL, STATE_FIELDS, decode_orders
 from ..session import checkpoint_dir, lake_root
+from ..sources.tables import read_tables
 
 BATCH_COLUMN = "batch"
 
@@ -43,6 +45,7 @@ STATE_VERSIONS = {
     "xml_landing": 1,
     "payroll_live_lines": 1,
     "station_hourly_rain": 1,
+    "monitoring_report": 1,
 }
 
 
@@ -233,12 +236,35 @@ def stream_station_hourly_rain(spark: SparkSession, root: str, out_dir: str | No
     return spark.read.parquet(path)
 
 
+# --- monitoring report as view rows arrive ------------------------------------
+
+def stream_monitoring_report(spark: SparkSession, root: str, out_dir: str | None = None,
+                             ck_dir: str | None = None) -> DataFrame:
+    """Keep the entry monitoring report current as rows of the
+    plan-and-execution view arrive.
+
+    Each report row depends on one view row and the (static) orders,
+    entries, processes, land and crop areas, so arriving view rows go
+    through the same joins as the batch report, stream-to-static, and are
+    appended by the file sink, which commits each micro-batch exactly once.
+    """
+    ck, out = _names(spark, "monitoring_report", root, out_dir, ck_dir)
+    t = read_tables(spark, root)
+    streamed = {**{n: t[n] for n in ("work_order", "wo_entry", "work_process", "land_layer", "cell_area",
+                                     "code_table")},
+                "wo_view": read_stream(spark, f"{root}/wo_view.parquet")}
+    rows = reports.monitoring_report(streamed)
+    _run(rows.writeStream.format("parquet").option("path", f"{out}/rows"), ck)
+    return spark.read.parquet(f"{out}/rows").select(*reports.MONITORING_COLUMNS)
+
+
 # --- reference SQL -------------------------------------------------------------
 # After the whole table has streamed through, each maintained table equals
 # its batch answer.
 
 STREAM_FARM_DAILY_AREA_SQL = FARM_DAILY_EXECUTED_AREA_SQL
 STREAM_SNAPSHOT_CURRENT_STATE_SQL = SNAPSHOT_CURRENT_STATE_SQL
+STREAM_MONITORING_REPORT_SQL = reports.MONITORING_REPORT_SQL
 STREAM_PAYROLL_LIVE_LINES_SQL = """SELECT id, member_id, periode, total_payable FROM payroll_item
 WHERE deleted_at IS NULL"""
 
@@ -263,3 +289,7 @@ def run_stream_payroll_live_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_station_hourly_rain(spark: SparkSession, root: str) -> DataFrame:
     return stream_station_hourly_rain(spark, root)
+
+
+def run_stream_monitoring_report(spark: SparkSession, root: str) -> DataFrame:
+    return stream_monitoring_report(spark, root)

@@ -129,3 +129,15 @@ def test_stream_tables_match_reference_sql(spark, odd_root, scratch):
                      (jobs.stream_payroll_live_lines, jobs.STREAM_PAYROLL_LIVE_LINES_SQL)):
         out, ck = _dirs(scratch)
         assert_same(job(spark, odd_root, out, ck), con, sql)
+
+
+def test_monitoring_report_stream(spark, odd_root, scratch):
+    from fieldlake.plans import reports
+    root, arrive = _split_source(odd_root, "wo_view", 3, scratch)
+    out, ck = _dirs(scratch)
+    arrive(0)
+    jobs.stream_monitoring_report(spark, root, out, ck)
+    arrive(1)
+    arrive(2)
+    result = jobs.stream_monitoring_report(spark, root, out, ck)
+    _same(result, reports.monitoring_report(read_tables(spark, odd_root)))
