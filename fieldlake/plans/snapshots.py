@@ -150,6 +150,24 @@ def snapshot_daily_changes(t: Tables) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
+def snapshot_changes_on(t: Tables, extract_date) -> DataFrame:
+    """The change-log rows of one landed date: the same answer as
+    ``snapshot_daily_changes`` restricted to that date, reading only that
+    date and the date landed just before it (both filters reach the
+    partition column, so a dated lake table prunes every other folder)."""
+    snap = t["order_snapshot"]
+    d = extract_date if isinstance(extract_date, Column) else F.lit(extract_date)
+    previous = snap.where(F.col("extract_date") < d).select(F.max("extract_date")).scalar()
+    pair = snap.where((F.col("extract_date") == d) | (F.col("extract_date") == previous))
+    return snapshot_daily_changes({"order_snapshot": pair}).where(F.col("extract_date") == d)
+
+
+def append_changes(t: Tables, extract_date, path: str) -> None:
+    """Compute one date's changes and store them in the change-log table,
+    replacing whatever that date held."""
+    write_change_log(snapshot_changes_on(t, extract_date), path)
+
+
 def order_state_history(t: Tables) -> DataFrame:
     """One validity interval per order and run of equal status over
     adjacent landed dates; a date on which the order is absent ends a run.

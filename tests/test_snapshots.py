@@ -165,3 +165,15 @@ def test_rejects_and_current_state_storage(spark, odd_root, scratch):
     sn.write_current_state(sn.snapshot_current_state(t), path)
     stored = spark.read.parquet(path)
     assert stored.exceptAll(state).isEmpty() and state.exceptAll(stored).isEmpty()
+
+
+def test_changes_one_date_at_a_time(spark, odd_root, scratch):
+    import tempfile
+    t = read_tables(spark, odd_root)
+    dates = sorted(r.extract_date for r in t["order_snapshot"].select("extract_date").distinct().collect())
+    path = tempfile.mkdtemp(prefix="changelog-", dir=scratch) + "/log"
+    for d in dates + dates[-2:]:
+        sn.append_changes(t, d, path)
+    full = sn.snapshot_daily_changes(t)
+    stored = spark.read.parquet(path).select(*full.columns)
+    assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
