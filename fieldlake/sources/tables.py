@@ -40,3 +40,24 @@ class Tables(Mapping):
 def read_tables(spark: SparkSession, root: str) -> Tables:
     """Lazy tables of the folder ``root``."""
     return Tables(spark, root)
+
+
+class CatalogTables(Mapping):
+    """Mapping from table name to the catalog table ``<database>.<name>``,
+    for running the plans over registered tables instead of a folder."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self.spark.table(f"{self.database}.{name}")
+        return self._frames[name]
+
+    def __iter__(self):
+        return iter(self._frames)
+
+    def __len__(self) -> int:
+        return len(self._frames)
