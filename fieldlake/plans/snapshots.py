@@ -443,3 +443,40 @@ changed AS (SELECT id, extract_date FROM (
 SELECT extract_date, id, 'insert' AS change FROM now_prev WHERE jp IS NULL
 UNION ALL SELECT extract_date, id, 'delete' FROM gone
 UNION ALL SELECT extract_date, id, 'update' FROM changed"""
+
+
+STATE_VERSION = HISTORY_VERSION
+
+
+def read_current_state(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """The latest version of a current-state table, or None."""
+    version = _latest_version(spark, state_path)
+    if version is None:
+        return None
+    return spark.read.parquet(f"{state_path}/{STATE_VERSION}={version}")
+
+
+def merge_current_state(spark: SparkSession, snapshot: DataFrame, state_path: str) -> DataFrame:
+    """Upsert the snapshot dates newer than the last merged date into the
+    current-state table by id and return the new state.
+
+    Only the new dates are read; ids seen again take their latest new row,
+    other ids keep their stored row, and ``present`` is recomputed against
+    the newest landed date.  Each merge writes a version folder named by
+    the newest merged date, so merging the same dates again changes nothing
+    and a stopped merge resumes from the last complete version.
+    """
+    state = read_current_state(spark, state_path)
+    last = _latest_version(spark, state_path)
+    snap = snapshot if last is None else snapshot.where(F.col("extract_date") > F.lit(last).cast("date"))
+    newest = snap.agg(F.max("extract_date")).first()[0]
+    if newest is None:
+        return state
+    fresh = snapshot_current_state({"order_snapshot": snap}).drop("present")
+    if state is not None:
+        kept = state.drop("present").join(fresh.select("id"), "id", "left_anti")
+        fresh = fresh.unionByName(kept)
+    out = fresh.withColumn("present", F.col("last_seen") == F.lit(newest))
+    target = f"{state_path}/{STATE_VERSION}={newest.isoformat()}"
+    out.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

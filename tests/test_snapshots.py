@@ -177,3 +177,16 @@ def test_changes_one_date_at_a_time(spark, odd_root, scratch):
     full = sn.snapshot_daily_changes(t)
     stored = spark.read.parquet(path).select(*full.columns)
     assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
+
+
+def test_incremental_current_state_equals_batch(spark, odd_root, scratch):
+    import tempfile
+    t = read_tables(spark, odd_root)
+    snap = t["order_snapshot"]
+    dates = sorted(r.extract_date for r in snap.select("extract_date").distinct().collect())
+    path = tempfile.mkdtemp(prefix="state-", dir=scratch)
+    for cut in (dates[3], dates[3], dates[8], dates[-1]):
+        sn.merge_current_state(spark, snap.where(F.col("extract_date") <= cut), path)
+    got = sn.read_current_state(spark, path).select(*sn.snapshot_current_state(t).columns)
+    want = sn.snapshot_current_state(t)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
