@@ -10,6 +10,7 @@ at run time.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,8 +59,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir`` (Spark adds a per-application
     sub-folder, which is stripped so that stream checkpoints and the lake
     stay in the same place across applications and restarts).  Jobs that
-    cut lineage or keep state write there, never to a machine-local
-    temporary folder.
+    cut lineage or keep state write there.  Only a session that runs on a
+    single machine may go without the setting and gets a folder of its own; on
+    a cluster its absence is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -67,7 +69,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    master = spark.sparkContext.master
+    if master.startswith("local") and not master.startswith("local-cluster"):
+        # one machine only: its own disk is shared by all tasks
+        folder = tempfile.mkdtemp(prefix="fieldlake-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all machines share")
 
 
 def lake_root(spark: SparkSession) -> str:
