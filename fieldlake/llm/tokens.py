@@ -1,11 +1,11 @@
 """Token ids of whole texts, by the ``tokenizers`` library, inside tasks.
 
-The vocabularies used here never let a token span the step from a word to the
-white space after it.  A text is therefore cut at those places, every distinct
-piece is encoded once per Python worker, and a text's ids are the joined ids of
-its pieces: the same ids as encoding the whole text, at a fraction of the time.
-Texts with added-token markers or rare control characters, where the cut might
-not be neutral, are encoded whole.
+In the vocabularies used here no token spans the step from a word to the white
+space or the plain punctuation after it.  A text is therefore cut at those
+places, every distinct piece is encoded once per Python worker, and a text's ids
+are the joined ids of its pieces: the same ids as encoding the whole text, in a
+fraction of the time.  Texts with added-token markers or rare control
+characters, where the cut might not be neutral, are encoded whole.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ import numpy as np
 
 #: Little-endian unsigned 32-bit ids, the binary form of every id column here.
 ID = np.dtype("<u4")
-_PIECE = re.compile(r"\s*\S+|\s+")
-_WHOLE = re.compile(r"<\||[\x1c-\x1f\x85]")
+_PIECE = re.compile(r"\s*(?:[^\W\d_]+(?![^\s.,;:!?])|\S+)|\s+")
+#: What may hide an added token, and characters that libraries disagree about.
+_WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85")
 #: Distinct pieces kept per Python worker before its table starts afresh.
-_PIECES_KEPT = 300_000
+_PIECES_KEPT = 800_000
 
 
 class TextEncoder:
@@ -32,31 +33,37 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._ids: dict[str, bytes] = {}
+        # an added token between pieces keeps them apart when many are encoded at once
+        self._mark_id, self._mark = next(((i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items()
+                                          if not t.normalized), (None, ""))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, *texts: str) -> list[bytes]:
         return [np.array(e.ids, ID).tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                for e in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces not met before."""
+        if self._mark_id is None:
+            self._ids.update(zip(pieces, self._encode(*pieces)))
+            return
+        ids = np.frombuffer(self._encode(self._mark.join(pieces))[0], ID)
+        ends = np.append(np.flatnonzero(ids == self._mark_id), len(ids)).tolist()
+        data, at = ids.tobytes(), 0
+        for piece, end in zip(pieces, ends, strict=True):
+            self._ids[piece] = data[4 * at:4 * end]
+            at = end + 1
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a missing text has none."""
         known = self._ids
         if len(known) > _PIECES_KEPT:
             known.clear()
-        out = []
-        for text in texts:
-            if not text:
-                out.append(b"")
-            elif _WHOLE.search(text):
-                out.append(self._encode([text])[0])
-            else:
-                pieces = _PIECE.findall(text)
-                try:
-                    out.append(b"".join([known[p] for p in pieces]))
-                except KeyError:
-                    new = list({p for p in pieces if p not in known})
-                    known.update(zip(new, self._encode(new)))
-                    out.append(b"".join([known[p] for p in pieces]))
-        return out
+        cut = [_PIECE.findall(t) if t and not any(m in t for m in _WHOLE) else None for t in texts]
+        new = set().union(*filter(None, cut)).difference(known)
+        if new:
+            self._learn(list(new))
+        return [b"".join([known[p] for p in pieces]) if pieces else self._encode(text)[0] if text else b""
+                for text, pieces in zip(texts, cut)]
 
 
 @lru_cache(maxsize=4)
