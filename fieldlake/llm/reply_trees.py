@@ -20,6 +20,8 @@ text can be read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,25 +60,25 @@ def chosen_paths(messages: DataFrame, branches: int, work: Workspace) -> DataFra
     nodes = messages.select("tree_id", "node_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)
                                                                          ).alias("score"))
     parents = nodes.select("tree_id", F.col("node_id").alias("parent_id"), F.lit(True).alias("known"))
-    # jump: the ancestor 2**level steps up (null beyond the root); total: scores from here up to below it
-    jump = work.save(nodes.join(parents, ["tree_id", "parent_id"], "left").select(
-        "tree_id", "node_id", F.when(F.col("known"), F.col("parent_id")).alias("up_id"),
-        F.col("score").alias("total")), "jump-0")
-    levels, n_open = [jump], None
+    # up_id: the ancestor 2**level steps up, null beyond the root; total: scores from here up to below it
+    levels, n_open = [work.save(nodes.join(parents, ["tree_id", "parent_id"], "left").select(
+        "tree_id", "node_id", F.when(F.col("known"), F.col("parent_id")).alias("up_id"), F.col("score").alias("total")),
+        "jump-0")], None
     while True:
-        left = jump.where(F.col("up_id").isNotNull()).count()
+        rooted = reduce(DataFrame.union, [t.where(F.col("up_id").isNull()) for t in levels])
+        below = levels[-1].where(F.col("up_id").isNotNull())
+        left = below.count()
         if left == 0 or left == n_open:      # all at their root, or only circles are left
             break
         n_open = left
-        above = jump.select("tree_id", F.col("node_id").alias("up_id"), F.col("up_id").alias("next_id"),
-                            F.col("total").alias("more"))
-        jump = work.save(jump.join(above, ["tree_id", "up_id"], "left").select(
-            "tree_id", "node_id", F.col("next_id").alias("up_id"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), f"jump-{len(levels)}")
-        levels.append(jump)
+        above = rooted.union(below).select("tree_id", F.col("node_id").alias("up_id"), F.col("up_id").alias("next_id"),
+                                           F.col("total").alias("more"))
+        levels.append(work.save(below.join(above, ["tree_id", "up_id"]).select(
+            "tree_id", "node_id", F.col("next_id").alias("up_id"), (F.col("total") + F.col("more")).alias("total")),
+            f"jump-{len(levels)}"))
     answered = nodes.where(F.col("parent_id").isNotNull()).select("tree_id", F.col("parent_id").alias("node_id"))
     best_first = Window.partitionBy("tree_id").orderBy(F.desc("total"), "node_id")
-    leaves = (jump.where(F.col("up_id").isNull()).join(answered.distinct(), ["tree_id", "node_id"], "left_anti")
+    leaves = (rooted.join(answered.distinct(), ["tree_id", "node_id"], "left_anti")
               .withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches))
     paths = leaves.select("tree_id", F.col("node_id").alias("leaf_id"), "branch", "node_id", F.lit(0).alias("up"))
     for k in range(len(levels) - 2, -1, -1):     # nobody chosen has an ancestor at the last level
