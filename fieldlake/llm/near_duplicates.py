@@ -9,12 +9,14 @@ ones.
 1. Documents with equal sets are taken together; one stands for all.
 2. Six buckets make a band; documents that agree on a whole band may be alike.
    In each such group every member is paired with three of its members (the
-   first, the last and one drawn by hash), never with all.
+   one that meets most others, the first and one drawn by hash), never with all.
 3. A pair whose similarity, estimated from the buckets and corrected for
    chance collisions, is far too low is dropped; the others are checked on
    their full sets.  Links join documents to components.
-4. Where a group still holds several components, the pairs between different
-   components are checked as well, so no link between groups is missed.
+4. Where a group still holds several components, their members are paired again
+   across components if they share one of their rarest runs, which no two sets
+   alike enough can avoid; so large families that only resemble each other cost
+   no pairs, and no link between components is missed.
 
 Two documents at the threshold of 0.8 share no band with probability 3e-6.
 
@@ -31,7 +33,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.llm.components import connected_components
@@ -191,6 +193,25 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, work: Workspace,
     return work.save(joined.mapInArrow(compare, "a long, b long").distinct(), f"links-{step}")
 
 
+def _rare_runs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The rarest runs of each of ``members`` (``doc_id``, ``n``, ``component``),
+    as many as two sets that are alike enough cannot all differ in."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 400):
+                part = batch.slice(at, 400)
+                sets = run_sets(*_bytes_of(part["text"]))
+                ids = np.repeat(part["doc_id"].to_numpy(), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(sets).view(np.int64))],
+                                                 ["doc_id", "run"])
+
+    every = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(runs, "doc_id long, run long")
+    seen = every.groupBy("run").agg(F.count("*").alias("seen"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("seen", "run"))
+    return every.join(seen, "run").withColumn("rank", rank).join(members, "doc_id").where(
+        F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("doc_id", "n", "component", "run")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` (runs in its set), ``component_id`` (smallest
     ``doc_id`` reachable by links) and ``kept`` for each row of ``docs``; link
@@ -207,13 +228,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def alike(n: str, m: str) -> Column:
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
-    one = F.struct("doc_id", "n")
-    heads = banded.groupBy("band").agg(F.min(one).alias("x"), F.max(one).alias("y"),
-                                       F.min(F.struct(F.xxhash64("doc_id").alias("h"), "doc_id", "n")).alias("z")
-                                       ).where("x.doc_id <> y.doc_id")
-    groups = work.save(banded.join(heads, "band").select(
-        "band", "doc_id", "n", F.array("x", "y", F.struct("z.doc_id", "z.n")).alias("heads")), "groups")
-    pairs = work.save(groups.select("doc_id", "n", F.explode("heads").alias("head")).where(
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), F.count("*").alias("size")
+                                        ).where("x <> y").select("band", "size")
+    met = work.save(banded.join(shared, "band"), "met")
+    # the document that meets most others is most like what a family was copied from
+    weight = met.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    groups = work.save(met.drop("size").join(weight, "doc_id"), "groups")
+    heads = groups.groupBy("band").agg(F.array(
+        F.max_by(F.struct("doc_id", "n"), F.struct("weight", "doc_id")), F.min(F.struct("doc_id", "n")),
+        F.min_by(F.struct("doc_id", "n"), F.xxhash64("doc_id"))).alias("heads"))
+    pairs = work.save(groups.join(heads, "band").select("doc_id", "n", F.explode("heads").alias("head")).where(
         (F.col("head.doc_id") != F.col("doc_id")) & alike("n", "head.n")).select(
         F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")).distinct(), "pairs")
     links = _confirmed(pairs, texts, percent, work, "heads")
@@ -222,20 +246,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # pairs across components that met in a band
     placed = work.save(groups.select("band", "doc_id", "n").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                        .withColumn("component", F.coalesce("component", "doc_id")), "placed")
-    mixed = placed.join(placed.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-                        .select("band"), "band", "left_semi")
-    other = mixed.select("band", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    across = work.save(mixed.withColumnRenamed("doc_id", "a").join(other, "band").where(
+    several = placed.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
+    members = work.save(placed.join(several.select("band"), "band", "left_semi").select("doc_id", "n", "component").distinct(),
+                        "members")
+    rare = work.save(_rare_runs(members, texts, percent), "rare")
+    meeting = rare.groupBy("run").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
+    one = rare.join(meeting.select("run"), "run", "left_semi")
+    other = one.select("run", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    across = work.save(one.withColumnRenamed("doc_id", "a").join(other, "run").where(
         (F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & alike("n", "m")).select("a", "b").distinct()
         .join(pairs, ["a", "b"], "left_anti"), "across")
     more = _confirmed(across, texts, percent, work, "across")
     if not more.isEmpty():
         found = connected_components(links.union(more), Workspace(docs.sparkSession, "near-duplicates"))
 
-    members = sketches.select("doc_id", *equal).join(classes, equal, "left").join(
+    rows = sketches.select("doc_id", *equal).join(classes, equal, "left").join(
         found.withColumnRenamed("node", "first"), "first", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
-    return members.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
+    return rows.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
                           F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
