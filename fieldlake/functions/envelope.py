@@ -82,8 +82,26 @@ def string_records(df: DataFrame) -> DataFrame:
 def json_object_map(text: Column) -> Column:
     """The top-level keys and values of a JSON object as ``map<string,
     string>`` (nested values as JSON text); NULL when the text is not a JSON
-    object (empty text, arrays, scalars, malformed text)."""
-    return F.from_json(text, "map<string,string>")
+    object (empty text, arrays, scalars, malformed text, text after it)."""
+    return _only_object(text, "string")
+
+
+def json_object_values(text: Column) -> Column:
+    """Like ``json_object_map``, each value as ``kind`` (number, STRING,
+    BOOLEAN, VOID, or the type of a nested value) and exact ``value``."""
+    def typed(_: Column, v: Column) -> Column:
+        kind = F.schema_of_variant(v)
+        return F.struct(F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), "number").otherwise(kind).alias("kind"),
+                        v.cast("string").alias("value"))
+
+    return F.transform_values(_only_object(text, "variant"), typed)
+
+
+def _only_object(text: Column, value_type: str) -> Column:
+    # inside brackets, anything beside one object shows as another element or an error
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<map<string,{value_type}>>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, 0))
 
 
 def is_json_object(text: Column) -> Column:

@@ -145,11 +145,17 @@ def daily_label_today(now: dt.datetime | None = None) -> dt.date:
     return (now + dt.timedelta(hours=7)).date()
 
 
-def write_dated(df: DataFrame, table_root: str) -> None:
+def write_dated(df: DataFrame, table_root: str, dates: DataFrame | None = None) -> None:
     """Write rows partitioned by ``extract_date``, replacing only the dates
-    present in ``df`` (dynamic partition overwrite); other dates stay."""
+    present in ``df`` (dynamic partition overwrite) or in ``dates``, the dates
+    that the run worked on; other dates stay.  A date without rows is left as
+    an empty partition."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(PARTITION_COLUMN).parquet(table_root))
+    if dates is not None:
+        gone = dates.select(PARTITION_COLUMN).distinct().join(df.select(PARTITION_COLUMN), PARTITION_COLUMN, "left_anti")
+        for row in gone.collect():      # one per date, and only dates that lost every row
+            df.drop(PARTITION_COLUMN).limit(0).write.mode("overwrite").parquet(f"{table_root}/{PARTITION_COLUMN}={row[0]}")
 
 
 def register_dated_table(spark: SparkSession, table_root: str, table: str, columns_ddl: str,

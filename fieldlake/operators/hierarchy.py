@@ -94,59 +94,42 @@ def process_paths(work_process: DataFrame) -> DataFrame:
     ))
 
 
-def ancestor_closure(nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def ancestor_closure(nodes: DataFrame) -> DataFrame:
     """All (node, ancestor, depth) pairs reachable by following ``parent_id``.
 
     A parent that names no existing node ends the chain.  Depth is the number
-    of steps at the first time an ancestor is reached; a node met again (a
-    cycle) is not expanded further, so each cycle member is listed once.
-    Columns: ``node_id``, ``ancestor_id``, ``depth``.
+    of steps at the first time an ancestor is reached; in a cycle each member
+    is listed once.  Columns: ``node_id``, ``ancestor_id``, ``depth``.
 
-    Each iteration extends the frontier (pairs found in the previous step)
-    by one edge and keeps only pairs not seen before, so the work per
-    iteration is proportional to the newly found pairs.
+    Every round doubles the reach: the ancestors found farthest up lead to all
+    of theirs, so a chain of n levels takes log2(n) rounds.
     """
-    spark = nodes.sparkSession
-    edges = (nodes.select(F.col("id").alias("child"), F.col("parent_id").alias("parent"))
-             .where(F.col("parent").isNotNull()))
-    known = nodes.select(F.col("id").alias("parent"))
-    edges = edges.join(known, "parent", "left_semi")  # drop parents that do not exist
-
-    frontier = edges.select(F.col("child").alias("node_id"), F.col("parent").alias("ancestor_id"),
-                            F.lit(1).alias("depth"))
-    found = frontier
-    can_checkpoint = _has_checkpoint_dir(spark)
-    step = 1
+    checkpoint_dir(nodes.sparkSession)
+    edges = (nodes.select(F.col("id").alias("node_id"), F.col("parent_id").alias("ancestor_id"))
+             .join(nodes.select(F.col("id").alias("ancestor_id")), "ancestor_id", "left_semi"))
+    found = edges.select("node_id", "ancestor_id", F.lit(1).alias("depth")).distinct().checkpoint()
+    reach = 1
     while True:
-        step += 1
-        nxt = (frontier.join(edges, frontier.ancestor_id == edges.child, "inner")
-               .select("node_id", F.col("parent").alias("ancestor_id"), F.lit(step).alias("depth")))
-        nxt = nxt.join(found.select("node_id", "ancestor_id"), ["node_id", "ancestor_id"], "left_anti")
-        # A node is its own ancestor only through a cycle; it is listed once.
-        nxt = nxt.dropDuplicates(["node_id", "ancestor_id"])
-        if can_checkpoint and step % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.persist()
-        if nxt.isEmpty():
-            nxt.unpersist()
-            break
-        found = found.unionByName(nxt)
-        if can_checkpoint and step % checkpoint_every == 0:
-            found = found.checkpoint()
-        frontier.unpersist()
-        frontier = nxt
-    return found
-
-
-def root_and_depth(nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+        higher = found.select(F.col("node_id").alias("ancestor_id"), F.col("ancestor_id").alias("next_id"),
+                              F.col("depth").alias("more"))
+        new = (found.where(F.col("depth") == reach).join(higher, "ancestor_id")
+               .groupBy("node_id", F.col("next_id").alias("ancestor_id"))
+               .agg((F.min("more") + reach).cast("int").alias("depth"))
+               .join(found.select("node_id", "ancestor_id"), ["node_id", "ancestor_id"], "left_anti").checkpoint())
+        if new.isEmpty():
+            return found
+        found = found.unionByName(new).checkpoint()
+        reach *= 2
+
+
+def root_and_depth(nodes: DataFrame) -> DataFrame:
     """Root and depth of every node by walking parents to the top.
 
     ``root_id`` is the last node reached (the node itself when it has no
     existing parent) and ``depth`` the steps taken.  Nodes whose walk reaches
     a cycle get NULL for both.  Columns: ``node_id``, ``root_id``, ``depth``.
     """
-    closure = ancestor_closure(nodes, checkpoint_every)
+    closure = ancestor_closure(nodes)
     edges = (nodes.select(F.col("id").alias("ancestor_id"), F.col("parent_id").alias("_p"))
              .join(nodes.select(F.col("id").alias("_p")), "_p", "left_semi"))
     # Ancestors with an existing parent are not the root.  A walk ends in a
@@ -165,11 +148,3 @@ def root_and_depth(nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         F.when(F.col("_cyc").isNull(), F.coalesce("root_id", "node_id")).alias("root_id"),
         F.when(F.col("_cyc").isNull(), F.coalesce("depth", F.lit(0))).cast("int").alias("depth"),
     )
-
-
-def _has_checkpoint_dir(spark) -> bool:
-    try:
-        checkpoint_dir(spark)
-        return True
-    except RuntimeError:
-        return False

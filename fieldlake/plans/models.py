@@ -121,25 +121,25 @@ SELECT periode, department, count(*) AS lines, CAST(sum(thp) AS DECIMAL(38,2)) A
 FROM x GROUP BY 1, 2"""
 
 
-def payroll_cost_forecast(t: Tables, history_months: int = 12) -> DataFrame:
+def payroll_cost_forecast(t: Tables) -> DataFrame:
     """Next month's cost per department from a least-squares trend over the
-    department's last ``history_months`` periods (the last cost itself when
-    fewer than 3 periods exist).  Columns: ``department``,
+    department's whole history (the last cost itself when fewer than 3 periods
+    exist), for the month after the table's latest period.  Columns: ``department``,
     ``forecast_period``, ``months_used``, ``last_period``, ``last_cost``,
     ``forecast_cost``."""
     monthly = department_monthly_cost(t).withColumn("cost", F.col("cost").cast("double")).withColumn(
         "x", F.months_between(period_start(F.col("periode")), F.lit("2000-01-01").cast("date")))
     last = monthly.groupBy("department").agg(F.max("x").alias("last_x"))
-    recent = monthly.join(last, "department").where(F.col("x") > F.col("last_x") - history_months)
-    fit = (recent.groupBy("department", "last_x")
+    newest = monthly.select(F.max("x")).scalar()
+    fit = (monthly.join(last, "department").withColumn("next_x", newest + 1).groupBy("department", "next_x")
            .agg(F.count(F.lit(1)).alias("months_used"), F.regr_slope("cost", "x").alias("slope"),
                 F.regr_intercept("cost", "x").alias("intercept"),
                 F.max_by("periode", "x").alias("last_period"), F.max_by("cost", "x").alias("last_cost")))
-    trend = F.col("intercept") + F.col("slope") * (F.col("last_x") + 1)
+    trend = F.col("intercept") + F.col("slope") * F.col("next_x")
     forecast = F.when((F.col("months_used") >= 3) & F.col("slope").isNotNull(), F.greatest(trend, F.lit(0.0))) \
         .otherwise(F.col("last_cost"))
     return fit.select("department",
-                      F.date_format(F.add_months(period_start(F.col("last_period")), 1), "yyyy-MM")
+                      F.date_format(F.add_months(F.lit("2000-01-01").cast("date"), F.col("next_x").cast("int")), "yyyy-MM")
                       .alias("forecast_period"),
                       "months_used", "last_period", "last_cost", forecast.alias("forecast_cost"))
 
@@ -153,7 +153,9 @@ ANOMALY_THRESHOLD = 3.0
 
 
 def _z(value, mean, std) -> F.Column:
-    return F.when(std > 0, (value - mean) / std)
+    """Deviations from the mean; where all values were equal, 1 % of them counts
+    as one deviation, so a change after a constant history shows."""
+    return (value - mean) / F.when(std > 0, std).when(std == 0, F.greatest(F.abs(mean) * 0.01, F.lit(0.01)))
 
 
 def payroll_anomaly_scores(t: Tables) -> DataFrame:

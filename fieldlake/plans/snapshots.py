@@ -9,12 +9,14 @@ rows that are not JSON objects are rejected (counted, never decoded).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.envelope import is_json_object, json_object_map
+from ..functions.envelope import is_json_object, json_object_map, json_object_values
 from ..sources.tables import read_tables
 
 Tables = Mapping[str, DataFrame]
@@ -116,10 +118,9 @@ def _one_row_per_id_and_date(rows: DataFrame) -> DataFrame:
 
 
 def json_values_equal(a: Column, b: Column) -> Column:
-    """Equality of two JSON values given as text: numbers compare by value
-    (3.0 equals 3), nulls equal nulls, other values compare as text."""
-    numeric = a.try_cast("double") == b.try_cast("double")
-    return F.when(a.isNull() | b.isNull(), a.isNull() & b.isNull()).otherwise(F.coalesce(numeric, a == b))
+    """Equality of two values of ``json_object_values``: same kind and same
+    exact value (3.0 equals 3, "3" does not)."""
+    return (a["kind"] == b["kind"]) & a["value"].eqNullSafe(b["value"])
 
 
 def snapshot_daily_changes(t: Tables) -> DataFrame:
@@ -132,7 +133,7 @@ def snapshot_daily_changes(t: Tables) -> DataFrame:
     snap = t["order_snapshot"]
     dates = _date_sequence(snap)
     rows = _one_row_per_id_and_date(distinct_decoded(snap).select(
-        "id", "extract_date", "json_field", json_object_map(F.col("json_field")).alias("m")))
+        "id", "extract_date", "json_field", json_object_values(F.col("json_field")).alias("m")))
     cur = rows.join(dates.select("extract_date", "previous_date"), "extract_date").select(
         "id", "extract_date", "previous_date", F.col("m").alias("m_now"))
     prev = (rows.join(dates.select(F.col("extract_date").alias("_d"), "next_date"),
@@ -164,8 +165,9 @@ def snapshot_changes_on(t: Tables, extract_date) -> DataFrame:
 
 def append_changes(t: Tables, extract_date, path: str) -> None:
     """Compute one date's changes and store them in the change-log table,
-    replacing whatever that date held."""
-    write_change_log(snapshot_changes_on(t, extract_date), path)
+    replacing whatever that date held, also when there are none now."""
+    changes = snapshot_changes_on(t, extract_date).drop("extract_date")
+    changes.write.mode("overwrite").parquet(f"{path}/extract_date={extract_date}")
 
 
 def order_state_history(t: Tables) -> DataFrame:
@@ -319,8 +321,10 @@ def _latest_version(spark: SparkSession, history_path: str) -> str | None:
     the file listing (no job runs)."""
     try:
         files = spark.read.parquet(history_path).inputFiles()
-    except Exception:  # no history written yet
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None      # no history written yet
     versions = {part.split("=", 1)[1] for f in files for part in f.split("/")
                 if part.startswith(f"{HISTORY_VERSION}=")}
     return max(versions) if versions else None
@@ -345,7 +349,8 @@ def merge_state_history(spark: SparkSession, snapshot: DataFrame, history_path:
     same rows, and a stopped merge resumes from the last complete version.
     """
     history = read_history(spark, history_path)
-    last = history.agg(F.max("valid_to")).first()[0] if history is not None else None
+    version = _latest_version(spark, history_path)
+    last = dt.date.fromisoformat(version) if version else None
     snap = snapshot if last is None else snapshot.where(F.col("extract_date") > F.lit(last))
     newest = snap.agg(F.max("extract_date")).first()[0]
     if newest is None:
@@ -368,15 +373,8 @@ def merge_state_history(spark: SparkSession, snapshot: DataFrame, history_path:
             .agg(F.min(F.coalesce("run_start", "extract_date")).alias("valid_from"),
                  F.max("extract_date").alias("valid_to")))
     merged = runs.select("id", "status", "valid_from", "valid_to")
-    if history is not None:
-        closed = history.where(F.col("valid_to") < F.lit(last)).select("id", "status", "valid_from", "valid_to")
-        ended = history.where(F.col("valid_to") == F.lit(last)).select("id", "status", "valid_from", "valid_to")
-        # Runs that ended on the last merged date and were not continued stay closed.
-        continued = runs.where(F.col("valid_from") <= F.lit(last)).select("id", "status", "valid_from")
-        ended = ended.join(continued, ["id", "status", "valid_from"], "left_anti")
-        merged = merged.where(F.col("valid_from") > F.lit(last)).unionByName(
-            runs.where(F.col("valid_from") <= F.lit(last)).select("id", "status", "valid_from", "valid_to"))
-        merged = merged.unionByName(closed).unionByName(ended)
+    if history is not None:      # open runs were carried into ``runs``, continued or not
+        merged = merged.unionByName(history.where(F.col("valid_to") < F.lit(last)).select(*merged.columns))
     out = merged.withColumn("current", F.col("valid_to") == F.lit(newest))
     target = f"{history_path}/{HISTORY_VERSION}={newest.isoformat()}"
     out.write.mode("overwrite").parquet(target)

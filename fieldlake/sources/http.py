@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -31,6 +32,8 @@ Fetch = Callable[[str, str, dict, str | None, float], tuple[int, str | None, str
 def urllib_fetch(url: str, method: str, headers: dict, payload: str | None, timeout: float):
     """Send one request with the standard library; HTTP error statuses are
     returned as responses, not raised."""
+    if urllib.parse.urlsplit(url).scheme.lower() not in ("http", "https"):
+        raise ValueError("only http and https addresses are fetched")
     data = payload.encode("utf-8") if payload is not None else None
     req = urllib.request.Request(url, data=data, method=method or "GET", headers=headers)
     try:
@@ -63,9 +66,10 @@ def _fetch_batches(fetch: Fetch, timeout: float):
                 status = ctype = body = error = None
                 try:
                     status, ctype, body = fetch(r.url, r.method, _headers(r.headers), r.payload, timeout)
+                    status = int(status)
                 except Exception as exc:  # record the failure as data, keep the task alive
                     error = f"{type(exc).__name__}: {exc}"
-                if error is None and not (200 <= int(status) < 300):
+                if error is None and not (200 <= status < 300):
                     error = f"http {status}"
                 rows.append((r.request_id, r.url, r.method, status, ctype, body, error,
                              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
@@ -74,24 +78,27 @@ def _fetch_batches(fetch: Fetch, timeout: float):
     return run
 
 
-def fetch_requests(requests: DataFrame, out_path: str, fetch: Fetch | None = None, partitions: int = 8,
+def fetch_requests(requests: DataFrame, out_path: str, fetch: Fetch | None = None, per_task: int = 200,
                    timeout: float = 10.0) -> DataFrame:
     """Send every request and store the responses at ``out_path`` (Parquet,
     a new folder: an existing one is never replaced).
 
-    ``fetch`` replaces the network call (for tests, or another client).
+    Each task sends about ``per_task`` requests; a smaller number sends more of
+    them at once.  ``fetch`` replaces the network call (for tests, or another client).
     Returns the stored responses read back.
     """
     fn = fetch or urllib_fetch
+    tasks = max(1, -(-requests.count() // per_task))
     spread = (requests.select("request_id", "url", "method", "headers", "payload")
-              .repartition(partitions, "request_id"))
+              .repartition(tasks, "request_id"))
     responses = spread.mapInPandas(_fetch_batches(fn, timeout), RESPONSE_SCHEMA)
     responses.write.mode("errorifexists").parquet(out_path)
     return requests.sparkSession.read.parquet(out_path)
 
 
-def requests_from_responses(api_response: DataFrame) -> DataFrame:
+def requests_from_responses(api_response: DataFrame, methods: tuple[str, ...] = ("GET", "HEAD")) -> DataFrame:
     """The request table behind stored responses: one request per
-    request_id (retried copies count once)."""
-    return (api_response.dropDuplicates(["request_id"])
+    request_id (retried copies count once).  Only ``methods`` that change
+    nothing at the other end are sent again unless told otherwise."""
+    return (api_response.where(F.upper("method").isin(*methods)).dropDuplicates(["request_id"])
             .select("request_id", "url", "method", F.col("request_headers").alias("headers"), "payload"))

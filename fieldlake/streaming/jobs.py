@@ -107,7 +107,8 @@ def stream_farm_daily_area(spark: SparkSession, root: str, out_dir: str | None =
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         months = [r.month for r in batch.select("month").distinct().collect()]
-        batch.coalesce(max(1, min(len(months), 64))).write.mode("overwrite").partitionBy("month").parquet(
+        # rebalanced by size: a large month is written by many tasks
+        batch.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(
             f"{facts_path}/{BATCH_COLUMN}={batch_id}")
         batch.unpersist()
         if not months:
@@ -135,7 +136,10 @@ def stream_snapshot_current_state(spark: SparkSession, root: str, out_dir: str |
     source = read_stream(spark, f"{root}/order_snapshot.parquet")
     # Identical repeated rows cannot change the latest row of an id, so no
     # de-duplication state is kept: the only state is one row per id.
-    rows = decode_orders(source).where(F.col("id").isNotNull())
+    # Rejected rows share the state of the missing id: their date counts as
+    # landed when the newest one is looked up.
+    rows = decode_orders(source).where(F.col("id").isNotNull()).unionByName(
+        source.where(~is_json_object(F.col("json_field"))).select("extract_date", "json_field"), allowMissingColumns=True)
     state = (rows.groupBy("id")
              .agg(F.max_by(F.struct(*STATE_FIELDS), F.struct("extract_date", "json_field")).alias("s"),
                   F.max("extract_date").alias("last_seen")))
@@ -144,7 +148,7 @@ def stream_snapshot_current_state(spark: SparkSession, root: str, out_dir: str |
     def rewrite(batch: DataFrame, batch_id: int) -> None:
         latest = batch.select(F.max("last_seen")).scalar()
         (batch.select(*[F.col(f"s.{n}").alias(n) for n in STATE_FIELDS], "last_seen",
-                      (F.col("last_seen") == latest).alias("present"))
+                      (F.col("last_seen") == latest).alias("present")).where(F.col("id").isNotNull())
          .write.mode("overwrite").parquet(state_path))
 
     _run(state.writeStream.outputMode("complete").foreachBatch(rewrite), ck + "/state")
@@ -264,7 +268,6 @@ def stream_monitoring_report(spark: SparkSession, root: str, out_dir: str | None
 
 STREAM_FARM_DAILY_AREA_SQL = FARM_DAILY_EXECUTED_AREA_SQL
 STREAM_SNAPSHOT_CURRENT_STATE_SQL = SNAPSHOT_CURRENT_STATE_SQL
-STREAM_MONITORING_REPORT_SQL = reports.MONITORING_REPORT_SQL
 STREAM_PAYROLL_LIVE_LINES_SQL = """SELECT id, member_id, periode, total_payable FROM payroll_item
 WHERE deleted_at IS NULL"""
 

@@ -119,7 +119,7 @@ def test_fetch_with_injected_transport(spark, scratch):
         return 200, "text/plain", f"{method} {headers.get('Accept')}"
 
     out = os.path.join(tempfile.mkdtemp(dir=scratch), "responses")
-    got = {r.request_id: r for r in fetch_requests(reqs, out, fetch=fake, partitions=2).collect()}
+    got = {r.request_id: r for r in fetch_requests(reqs, out, fetch=fake, per_task=2).collect()}
     assert got[1].status_code == 200 and got[1].body == "GET text/plain" and got[1].error is None
     assert got[2].status_code == 503 and got[2].error == "http 503"
     assert got[3].status_code is None and "connection refused" in got[3].error
@@ -140,6 +140,23 @@ def test_fetch_xml_documents(spark, scratch):
         return 200, "application/xml", '<r x="1"><a>2</a></r>'
 
     out = os.path.join(tempfile.mkdtemp(dir=scratch), "responses")
-    got = {r.request_id: r for r in api.fetch_xml_documents(spark, reqs, out, fetch=fake, partitions=1).collect()}
+    got = {r.request_id: r for r in api.fetch_xml_documents(spark, reqs, out, fetch=fake, per_task=1).collect()}
     assert json.loads(got[1].json_field) == {"r": {"x": "1", "a": "2"}} and got[1].error is None
     assert got[2].json_field is None and got[2].error == "malformed"
+
+
+def test_deep_and_quoted_documents_convert():
+    from fieldlake.functions.xml import xml_document_to_json
+    text, error = xml_document_to_json("<a>" * 3000 + "x" + "</a>" * 3000)
+    assert error is None and text.count('"a"') == 3000
+    assert xml_document_to_json("<r><![CDATA[<!DOCTYPE html>]]></r>") == ('{"r": "<!DOCTYPE html>"}', None)
+    assert xml_document_to_json('<!DOCTYPE r [<!ENTITY a "b">]><r>&a;</r>') == (None, "dtd")
+
+
+def test_only_web_addresses_are_fetched(spark, tmp_path):
+    from fieldlake.sources.http import fetch_requests, requests_from_responses
+    rows = spark.createDataFrame([(1, "file:///etc/hostname", "GET", None, None), (2, "http://x.invalid/", "POST", None, None)],
+                                 "request_id long, url string, method string, request_headers map<string,string>, payload string")
+    requests = requests_from_responses(rows)
+    got = fetch_requests(requests, str(tmp_path / "out")).collect()
+    assert [r.request_id for r in got] == [1] and got[0].body is None and "only http" in got[0].error

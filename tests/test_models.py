@@ -28,16 +28,16 @@ def test_forecast_matches_least_squares(spark, odd_root):
     monthly["cost"] = monthly.cost.astype(float)
     got = {r.department: r for r in models.payroll_cost_forecast(t).collect()}
     assert set(got) == set(monthly.department)
+    newest = max(int(p[:4]) * 12 + int(p[5:]) for p in monthly.periode)
     for dept, g in monthly.groupby("department"):
         g = g.sort_values("periode")
         x = np.array([int(p[:4]) * 12 + int(p[5:]) for p in g.periode], dtype=float)
-        keep = x > x.max() - 12
-        xs, ys = x[keep], g.cost.to_numpy()[keep]
+        xs, ys = x, g.cost.to_numpy()
         r = got[dept]
         assert r.months_used == len(xs) and r.last_period == g.periode.iloc[-1]
         if len(xs) >= 3 and np.ptp(xs) > 0:
             slope, intercept = np.polyfit(xs, ys, 1)
-            want = max(intercept + slope * (xs.max() + 1), 0.0)
+            want = max(intercept + slope * (newest + 1), 0.0)
         else:
             want = ys[-1]
         assert math.isclose(r.forecast_cost, want, rel_tol=1e-6, abs_tol=1e-3)

@@ -3,6 +3,7 @@ and a brute-force Python recomputation for the cross-date plans."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import defaultdict
 
@@ -190,3 +191,38 @@ def test_incremental_current_state_equals_batch(spark, odd_root, scratch):
     got = sn.read_current_state(spark, path).select(*sn.snapshot_current_state(t).columns)
     want = sn.snapshot_current_state(t)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def _landed(spark, rows):
+    return spark.createDataFrame([(dt.date(2024, 1, d), t) for d, t in rows], "extract_date date, json_field string")
+
+
+def test_history_survives_a_date_of_rejects_and_null_status(spark, tmp_path):
+    first = [(1, '{"id": 1, "status": null}'), (1, '{"id": 2, "status": 0}')]
+    second = [*first, (2, '{"id": 1, "status": null}'), (2, '{"id": 2, "status": 1}')]
+    third = [*second, (3, "broken")]
+    path = str(tmp_path / "history")
+    for rows in (first, second, third, third):
+        got = sn.merge_state_history(spark, _landed(spark, rows), path)
+        want = sn.order_state_history({"order_snapshot": _landed(spark, rows)})
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+
+
+def test_changes_compare_kind_and_exact_value(spark, tmp_path):
+    before = ['{"id": 1, "a": "0012"}', '{"id": 2, "a": "3"}', '{"id": 3, "a": 9007199254740993}', '{"id": 4, "a": 3.0}']
+    after = ['{"id": 1, "a": "12"}', '{"id": 2, "a": 3}', '{"id": 3, "a": 9007199254740992}', '{"id": 4, "a": 3}']
+    t = {"order_snapshot": _landed(spark, [(1, x) for x in before] + [(2, x) for x in after])}
+    assert sorted((r.id, r.change) for r in sn.snapshot_daily_changes(t).collect()) == [
+        (1, "update"), (2, "update"), (3, "update")]
+    path = str(tmp_path / "log")
+    sn.append_changes(t, dt.date(2024, 1, 2), path)
+    assert spark.read.parquet(path).count() == 3
+    same = {"order_snapshot": _landed(spark, [(1, x) for x in before] + [(2, x) for x in before])}
+    sn.append_changes(same, dt.date(2024, 1, 2), path)
+    assert spark.read.parquet(path + "/extract_date=2024-01-02").count() == 0
+
+
+def test_only_json_objects_are_accepted(spark):
+    texts = ["{'id': 1}", '{"id": 2} junk', '{"id": 3}', "[1]", "", '{"id": 4}, {"id": 5}']
+    rows = sn.distinct_decoded(_landed(spark, [(1, x) for x in texts]))
+    assert [r.id for r in rows.collect()] == [3]
