@@ -34,6 +34,8 @@ LEAST_CONTEXT = 8
 UNDETERMINED = "und"
 _NEW_LINE = 10
 _CHUNK = 1 << 20
+#: Texts scored at once.
+_ROWS = 250
 
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +90,7 @@ class LanguageModel:
         parts = [(grams >> 8 * k) & 255 for k in range(ORDER, -1, -1)]
         seen = np.unique(np.concatenate([*parts, [_NEW_LINE]]))
         #: class of each byte; the last class holds all bytes never seen
-        self.byte_class = np.full(256, len(seen), np.int64)
+        self.byte_class = np.full(256, len(seen), np.int32)
         self.byte_class[seen] = np.arange(len(seen))
         size = self.n_classes = len(seen) + 1
         parts = [self.byte_class[p] for p in parts]
@@ -154,9 +156,9 @@ class LanguageModel:
         """Code length in bits of each text under each language."""
         out = np.zeros((len(bounds) - 1, len(self.languages)))
         classes = self.byte_class[values]
-        context = np.zeros(len(values), np.int64)
+        context = np.zeros(len(values), np.int32)
         for c in _contexts(classes, bounds, int(self.byte_class[_NEW_LINE])):
-            context = context * self.n_classes + c
+            context = context * np.int32(self.n_classes) + c
         flat = self.bits.reshape(-1, len(self.languages))
         for at in range(0, len(values), _CHUNK):
             end = min(at + _CHUNK, len(values))
@@ -207,13 +209,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         frozen = shared.value
-        bits = frozen.score(*_bytes_of(texts))
+        bits = np.concatenate([np.zeros((0, len(frozen.languages))), *(
+            frozen.score(*_bytes_of(texts[at:at + _ROWS])) for at in range(0, len(texts), _ROWS))])
         best = bits.argmin(1)
         worse = np.minimum(bits - bits.min(1, keepdims=True), 1000)
         return pa.StructArray.from_arrays(
             [pa.array(np.array(frozen.languages, object)[best], pa.string()), pa.array(1 / np.exp2(-worse).sum(1))],
             ["lang_pred", "score"])
 
+    predict = predict.asNondeterministic()      # else a filter on the result scores every text twice
     has_letter = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
     found = docs.withColumn("_found", predict(F.col("text").cast("string"))).withColumn("_letter", has_letter)
     return found.withColumns({
