@@ -149,8 +149,8 @@ def _token_rows(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 ids = [x + end for x in encoder.encode(part["text"].to_pylist())]
                 # ids below 65,536 are kept in two bytes until they are coded
                 small = [np.frombuffer(x, ID).astype("<u2").tobytes() if max_id < 65536 else x for x in ids]
@@ -175,8 +175,8 @@ def _count_ids(rows: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 new = np.bincount(_read_ids(part["ids"], part["n_tokens"].to_numpy()), minlength=len(total))
                 new[:len(total)] += total
                 total = new

@@ -84,8 +84,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQ
         encoder, bins = text_encoder(tokenizer), BestFit(size, open_bins)
         first_sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 rows = []
                 for doc, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                     ids, start = ids + end, 0

@@ -22,7 +22,7 @@ _PIECE = re.compile(r"\s*(?:[^\W\d_]+(?![^\s.,;:!?])|\S+)|\s+")
 #: What may hide an added token, and characters that libraries disagree about.
 _WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85")
 #: Distinct pieces kept per Python worker before its table starts afresh.
-_PIECES_KEPT = 800_000
+_PIECES_KEPT = 500_000
 
 
 class TextEncoder:
