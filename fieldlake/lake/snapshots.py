@@ -14,6 +14,7 @@ import datetime as dt
 import re
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,12 +151,19 @@ def write_dated(df: DataFrame, table_root: str, dates: DataFrame | None = None)
     present in ``df`` (dynamic partition overwrite) or in ``dates``, the dates
     that the run worked on; other dates stay.  A date without rows is left as
     an empty partition."""
+    emptied = []
+    if dates is not None:
+        try:
+            stored = df.sparkSession.read.parquet(table_root).select(PARTITION_COLUMN).distinct()
+            emptied = (stored.join(dates.select(PARTITION_COLUMN), PARTITION_COLUMN, "left_semi")
+                       .join(df.select(PARTITION_COLUMN), PARTITION_COLUMN, "left_anti").collect())
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise            # else nothing is stored yet
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(PARTITION_COLUMN).parquet(table_root))
-    if dates is not None:
-        gone = dates.select(PARTITION_COLUMN).distinct().join(df.select(PARTITION_COLUMN), PARTITION_COLUMN, "left_anti")
-        for row in gone.collect():      # one per date, and only dates that lost every row
-            df.drop(PARTITION_COLUMN).limit(0).write.mode("overwrite").parquet(f"{table_root}/{PARTITION_COLUMN}={row[0]}")
+    for row in emptied:          # one per date that lost every row
+        df.drop(PARTITION_COLUMN).limit(0).write.mode("overwrite").parquet(f"{table_root}/{PARTITION_COLUMN}={row[0]}")
 
 
 def register_dated_table(spark: SparkSession, table_root: str, table: str, columns_ddl: str,

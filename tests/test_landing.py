@@ -130,3 +130,12 @@ def test_landed_payroll_and_monitoring_match_reports(spark, small_root, lake_dir
     parsed = mon.select(F.from_json("json_field", rep.schema, {"dateFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"})
                         .alias("r")).select("r.*")
     assert parsed.exceptAll(rep).isEmpty() and rep.exceptAll(parsed).isEmpty()
+
+
+def test_rerun_clears_a_date_that_lost_its_rows(spark, tmp_path):
+    from fieldlake.lake.snapshots import write_dated
+    rows = spark.sql("SELECT id, date_add(DATE'2024-01-01', CAST(id AS INT)) AS extract_date FROM range(3)")
+    path = str(tmp_path / "dated")
+    write_dated(rows, path, rows)
+    write_dated(rows.where("id = 0"), path, rows.where("id < 2"))
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 2]
