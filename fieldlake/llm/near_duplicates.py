@@ -13,10 +13,11 @@ ones.
 3. A pair whose similarity, estimated from the buckets and corrected for
    chance collisions, is far too low is dropped; the others are checked on
    their full sets.  Links join documents to components.
-4. Where a group still holds several components, their members are paired again
-   across components if they share one of their rarest runs, which no two sets
-   alike enough can avoid; so large families that only resemble each other cost
-   no pairs, and no link between components is missed.
+4. Where a group still holds several components, their members are compared
+   again across components if they share one of their rarest runs, which no two
+   sets alike enough can avoid.  This happens in blocks inside tasks, so large
+   families that only resemble each other send each set a few times instead of
+   once per pair, and no link between components is missed.
 
 Two documents at the threshold of 0.8 share no band with probability 3e-6.
 
@@ -45,6 +46,8 @@ WORDS, PERCENT = 5, 80
 BUCKETS, BAND, MANTISSA = 256, 6, 10
 #: How far an estimate may lie below the threshold before a pair is dropped: over five standard deviations.
 MARGIN = 0.14
+#: Most sets, and runs in them, of a block that is compared inside a task, about.
+BLOCK_SETS, BLOCK_RUNS = 2048, 1 << 20
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -170,7 +173,7 @@ def _sketches(docs: DataFrame, keep_sets: bool) -> DataFrame:
     return docs.mapInArrow(work, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, work: Workspace, step: str) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets are alike enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,29 +190,93 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, work: Workspace,
             yield batch.select(["a", "b"]).take(pa.array(good, pa.int64()))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = work.save(_sketches(docs.join(needed, "doc_id", "left_semi"), keep_sets=True), f"sets-{step}", "uncompressed")
+    sets = work.save(_sketches(docs.join(needed, "doc_id", "left_semi"), keep_sets=True), "sets", "uncompressed")
     side = {s: sets.select(*[F.col(c).alias(s if c == "doc_id" else f"{c}_{s}") for c in sets.columns]) for s in "ab"}
     joined = pairs.join(side["a"], "a").join(side["b"], "b")
-    return work.save(joined.mapInArrow(compare, "a long, b long").distinct(), f"links-{step}")
+    return work.save(joined.mapInArrow(compare, "a long, b long").distinct(), "links-heads")
 
 
-def _rare_runs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The rarest runs of each of ``members`` (``doc_id``, ``n``, ``component``),
-    as many as two sets that are alike enough cannot all differ in."""
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_lists(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``runs``, its full set, of every row."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 400):
                 part = batch.slice(at, 400)
                 sets = run_sets(*_bytes_of(part["text"]))
-                ids = np.repeat(part["doc_id"].to_numpy(), [len(s) for s in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(sets).view(np.int64))],
-                                                 ["doc_id", "run"])
-
-    every = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(runs, "doc_id long, run long")
+                ends = np.cumsum([0, *map(len, sets)])
+                runs = pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate(sets).view(np.int64))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], runs], ["doc_id", "runs"])
+
+    return docs.mapInArrow(work, "doc_id long, runs array<long>")
+
+
+def linked_components(component: np.ndarray, sizes: np.ndarray, runs: np.ndarray, percent: int
+                      ) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different components that hold a pair of sets alike enough.
+
+    Set ``i`` has ``sizes[i]`` of ``runs``, in order.  What two sets share is
+    counted for many pairs at once, as a product of 0/1 matrices over the runs
+    that occur in several components, a slice of rows and runs at a time.
+    """
+    names, part = np.unique(component, return_inverse=True)
+    column = np.unique(runs, return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    spread = np.bincount(np.unique(column * len(names) + part[owner]) // len(names)) > 1
+    use = spread[column]
+    column, owner = (np.cumsum(spread) - 1)[column[use]], owner[use]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    width = max(64, (1 << 22) // max(len(sizes), 1))
+    # two sets of the largest component need no comparison
+    rest = np.flatnonzero(part != np.bincount(part).argmax())
+    found = [np.zeros(0, np.int64)]
+    for at in range(0, len(rest), 512):
+        rows = rest[at:at + 512]
+        both = np.zeros((len(rows), len(sizes)))
+        for low in range(0, int(spread.sum()), width):
+            a, b = np.searchsorted(column, [low, low + width])
+            held = np.zeros((len(sizes), width), np.float32)
+            held[owner[a:b], column[a:b] - low] = 1
+            both += held[rows] @ held.T
+        alike = 100 * both >= percent * (sizes[rows][:, None] + sizes - both)
+        i, j = np.nonzero(alike & (part[rows][:, None] != part))
+        found.append(np.unique(np.minimum(part[rows[i]], part[j]) * len(names) + np.maximum(part[rows[i]], part[j])))
+    pairs = np.unique(np.concatenate(found))
+    return names[pairs // len(names)], names[pairs % len(names)]
+
+
+def _links_across(members: DataFrame, docs: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Links (``a``, ``b``) between components among ``members`` (``doc_id``, ``component``).
+
+    Two sets that are alike enough share one of their rarest runs.  Sets with
+    such a run in common are compared in blocks of bounded size, inside tasks.
+    """
+    lists = _run_lists(docs.join(members.select("doc_id"), "doc_id", "left_semi"))
+    sets = work.save(lists.select("doc_id", "runs", F.size("runs").alias("n"), F.xxhash64("runs").alias("set"))
+                     .dropDuplicates(["doc_id", "set"]).join(members, "doc_id"), "sets-across", "uncompressed")
+    every = sets.select("doc_id", "set", "n", "component", F.explode("runs").alias("run"))
     seen = every.groupBy("run").agg(F.count("*").alias("seen"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("seen", "run"))
-    return every.join(seen, "run").withColumn("rank", rank).join(members, "doc_id").where(
-        F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("doc_id", "n", "component", "run")
+    rank = F.row_number().over(Window.partitionBy("doc_id", "set").orderBy("seen", "run"))
+    rare = work.save(every.join(seen, "run").withColumn("rank", rank).where(
+        F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).drop("rank", "seen"), "rare")
+    meeting = rare.groupBy("run").agg(
+        F.min("component").alias("c"), F.max("component").alias("d"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_RUNS)).cast("int").alias("blocks")
+    ).where("c <> d").select("run", "blocks")
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = (rare.join(meeting, "run").select("doc_id", "set", "run", own.alias("own"), other.alias("other"))
+              .select("doc_id", "set", "run", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+
+    def compare(block: pa.Table) -> pa.Table:
+        runs = block["runs"].combine_chunks()
+        a, b = linked_components(block["component"].to_numpy(), runs.value_lengths().to_numpy().astype(np.int64),
+                                 runs.flatten().to_numpy(), percent)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return work.save(blocks.join(sets.select("doc_id", "set", "component", "runs"), ["doc_id", "set"])
+                     .select("run", "x", "y", "component", "runs").groupBy("run", "x", "y")
+                     .applyInArrow(compare, "a long, b long").distinct(), "links-across")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -240,23 +307,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     pairs = work.save(groups.join(heads, "band").select("doc_id", "n", F.explode("heads").alias("head")).where(
         (F.col("head.doc_id") != F.col("doc_id")) & alike("n", "head.n")).select(
         F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")).distinct(), "pairs")
-    links = _confirmed(pairs, texts, percent, work, "heads")
+    links = _confirmed(pairs, texts, percent, work)
     found = connected_components(links, work)
 
     # pairs across components that met in a band
-    placed = work.save(groups.select("band", "doc_id", "n").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = work.save(groups.select("band", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                        .withColumn("component", F.coalesce("component", "doc_id")), "placed")
     several = placed.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-    members = work.save(placed.join(several.select("band"), "band", "left_semi").select("doc_id", "n", "component").distinct(),
+    members = work.save(placed.join(several.select("band"), "band", "left_semi").select("doc_id", "component").distinct(),
                         "members")
-    rare = work.save(_rare_runs(members, texts, percent), "rare")
-    meeting = rare.groupBy("run").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-    one = rare.join(meeting.select("run"), "run", "left_semi")
-    other = one.select("run", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    across = work.save(one.withColumnRenamed("doc_id", "a").join(other, "run").where(
-        (F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & alike("n", "m")).select("a", "b").distinct()
-        .join(pairs, ["a", "b"], "left_anti"), "across")
-    more = _confirmed(across, texts, percent, work, "across")
+    more = _links_across(members, texts, percent, work)
     if not more.isEmpty():
         found = connected_components(links.union(more), Workspace(docs.sparkSession, "near-duplicates"))
 

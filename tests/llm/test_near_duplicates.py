@@ -67,3 +67,14 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id AS a", "id - 1 AS b").union(spark.sql("SELECT 1000L, 1001L"))
     got = {r.node: r.component for r in connected_components(links, Workspace(spark, "chain")).collect()}
     assert got == {**dict.fromkeys(range(1, 300), 0), 1001: 1000}
+
+
+def test_links_across_components_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_SETS", 3)
+    texts = [t for t in made_texts() if t and t.strip()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    members = docs.selectExpr("doc_id", "doc_id div 2 AS component")
+    got = {(r.a, r.b) for r in nd._links_across(members, docs, 80, Workspace(spark, "across")).collect()}
+    sets = [runs(t) for t in texts]
+    assert got == {(j // 2, i // 2) for i in range(len(texts)) for j in range(i)
+                   if i // 2 != j // 2 and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
