@@ -210,13 +210,14 @@ def _run_lists(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "doc_id long, runs array<long>")
 
 
-def linked_components(component: np.ndarray, sizes: np.ndarray, runs: np.ndarray, percent: int
+def linked_components(component: np.ndarray, n: np.ndarray, sizes: np.ndarray, runs: np.ndarray, percent: int
                       ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of different components that hold a pair of sets alike enough.
 
-    Set ``i`` has ``sizes[i]`` of ``runs``, in order.  What two sets share is
-    counted for many pairs at once, as a product of 0/1 matrices over the runs
-    that occur in several components, a slice of rows and runs at a time.
+    Set ``i`` has ``n[i]`` runs, of which the ``sizes[i]`` that other sets may
+    share are in ``runs``, set after set.  What two sets share is counted for
+    many pairs at once, as a product of 0/1 matrices over the runs that occur in
+    several components, a slice of sets and runs at a time.
     """
     names, part = np.unique(component, return_inverse=True)
     column = np.unique(runs, return_inverse=True)[1]
@@ -226,7 +227,7 @@ def linked_components(component: np.ndarray, sizes: np.ndarray, runs: np.ndarray
     column, owner = (np.cumsum(spread) - 1)[column[use]], owner[use]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    width = max(64, (1 << 22) // max(len(sizes), 1))
+    width = max(64, (1 << 22) // len(sizes))
     # two sets of the largest component need no comparison
     rest = np.flatnonzero(part != np.bincount(part).argmax())
     found = [np.zeros(0, np.int64)]
@@ -235,10 +236,10 @@ def linked_components(component: np.ndarray, sizes: np.ndarray, runs: np.ndarray
         both = np.zeros((len(rows), len(sizes)))
         for low in range(0, int(spread.sum()), width):
             a, b = np.searchsorted(column, [low, low + width])
-            held = np.zeros((len(sizes), width), np.float32)
+            held = np.zeros((len(sizes), min(width, int(spread.sum()) - low)), np.float32)
             held[owner[a:b], column[a:b] - low] = 1
             both += held[rows] @ held.T
-        alike = 100 * both >= percent * (sizes[rows][:, None] + sizes - both)
+        alike = 100 * both >= percent * (n[rows][:, None] + n - both)
         i, j = np.nonzero(alike & (part[rows][:, None] != part))
         found.append(np.unique(np.minimum(part[rows[i]], part[j]) * len(names) + np.maximum(part[rows[i]], part[j])))
     pairs = np.unique(np.concatenate(found))
@@ -248,34 +249,41 @@ def linked_components(component: np.ndarray, sizes: np.ndarray, runs: np.ndarray
 def _links_across(members: DataFrame, docs: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Links (``a``, ``b``) between components among ``members`` (``doc_id``, ``component``).
 
-    Two sets that are alike enough share one of their rarest runs.  Sets with
-    such a run in common are compared in blocks of bounded size, inside tasks.
+    Only runs that occur in several components can be shared across them.  A set
+    with too few of those has no link there, and two sets that are alike enough
+    share one of the rarest of theirs.  Sets with such a run in common are
+    compared in blocks of bounded size, inside tasks.
     """
+    one = ["doc_id", "set"]
     lists = _run_lists(docs.join(members.select("doc_id"), "doc_id", "left_semi"))
-    sets = work.save(lists.select("doc_id", "runs", F.size("runs").alias("n"), F.xxhash64("runs").alias("set"))
-                     .dropDuplicates(["doc_id", "set"]).join(members, "doc_id"), "sets-across", "uncompressed")
-    every = sets.select("doc_id", "set", "n", "component", F.explode("runs").alias("run"))
-    seen = every.groupBy("run").agg(F.count("*").alias("seen"))
-    rank = F.row_number().over(Window.partitionBy("doc_id", "set").orderBy("seen", "run"))
-    rare = work.save(every.join(seen, "run").withColumn("rank", rank).where(
-        F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).drop("rank", "seen"), "rare")
-    meeting = rare.groupBy("run").agg(
-        F.min("component").alias("c"), F.max("component").alias("d"),
+    every = (lists.withColumn("set", F.xxhash64("runs")).dropDuplicates(one).join(members, "doc_id")
+             .select(*one, "component", F.size("runs").alias("n"), F.explode("runs").alias("run")))
+    every = work.save(every, "runs")
+    common = every.groupBy("run").agg(F.count("*").alias("seen"), F.min("component").alias("c"),
+                                      F.max("component").alias("d")).where("c <> d").select("run", "seen")
+    own = Window.partitionBy(*one)
+    spare = F.count("*").over(own) - F.ceil(F.col("n") * percent / 100) + 1
+    shared = work.save(every.join(common, "run").withColumn("spare", spare).where("spare > 0").withColumn(
+        "rare", F.row_number().over(own.orderBy("seen", "run")) <= F.col("spare")).drop("seen", "spare"), "shared")
+    work.drop("runs")
+    # runs with the same sets need one comparison
+    meeting = shared.where("rare").groupBy("run").agg(
+        F.min("component").alias("c"), F.max("component").alias("d"), F.bit_xor(F.xxhash64(*one)).alias("sets"),
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_RUNS)).cast("int").alias("blocks")
-    ).where("c <> d").select("run", "blocks")
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    ).where("c <> d").groupBy("sets", "blocks").agg(F.min("run").alias("run")).select("run", "blocks")
+    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = (rare.join(meeting, "run").select("doc_id", "set", "run", own.alias("own"), other.alias("other"))
-              .select("doc_id", "set", "run", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+    blocks = (shared.where("rare").join(meeting, "run").select(*one, F.col("run").alias("key"), block.alias("own"), other.alias("other"))
+              .select(*one, "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+    sets = shared.groupBy(*one, "component", "n").agg(F.collect_list("run").alias("runs"))
 
     def compare(block: pa.Table) -> pa.Table:
         runs = block["runs"].combine_chunks()
-        a, b = linked_components(block["component"].to_numpy(), runs.value_lengths().to_numpy().astype(np.int64),
-                                 runs.flatten().to_numpy(), percent)
+        a, b = linked_components(block["component"].to_numpy(), block["n"].to_numpy().astype(np.int64),
+                                 runs.value_lengths().to_numpy().astype(np.int64), runs.flatten().to_numpy(), percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return work.save(blocks.join(sets.select("doc_id", "set", "component", "runs"), ["doc_id", "set"])
-                     .select("run", "x", "y", "component", "runs").groupBy("run", "x", "y")
+    return work.save(blocks.join(sets, one).drop(*one).groupBy("key", "x", "y")
                      .applyInArrow(compare, "a long, b long").distinct(), "links-across")
 
 
