@@ -10,6 +10,7 @@ rows that are not JSON objects are rejected (counted, never decoded).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.envelope import is_json_object, json_object_map, json_object_values
+from ..lake.snapshots import write_dated
+from ..session import lake_root
 from ..sources.tables import read_tables
 
 Tables = Mapping[str, DataFrame]
@@ -287,16 +290,31 @@ def run_read_snapshot_partition(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot_partition(t, latest_date(t["order_snapshot"]))
 
 
+def maintained_path(spark: SparkSession, name: str, root: str) -> str:
+    """Where the table ``name`` kept up from the snapshots of ``root`` lives."""
+    return f"{lake_root(spark)}/maintained/{name}-{hashlib.sha1(root.encode()).hexdigest()[:10]}"
+
+
 def run_snapshot_current_state(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot_current_state(read_tables(spark, root))
+    """Fold dates landed since the last run into the current-state table and return it."""
+    t = read_tables(spark, root)
+    state = merge_current_state(spark, t["order_snapshot"], maintained_path(spark, "current_state", root))
+    return snapshot_current_state(t) if state is None else state       # None: no date was ever landed
 
 
 def run_snapshot_daily_changes(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot_daily_changes(read_tables(spark, root))
+    """Bring the change-log table up to date, replacing the dates it holds, and return it."""
+    t = read_tables(spark, root)
+    path, changes = maintained_path(spark, "changes", root), snapshot_daily_changes(t)
+    write_dated(changes.checkpoint(), path, t["order_snapshot"].select("extract_date").distinct())
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
 
 
 def run_order_state_history(spark: SparkSession, root: str) -> DataFrame:
-    return order_state_history(read_tables(spark, root))
+    """Merge dates landed since the last run into the history table and return it."""
+    t = read_tables(spark, root)
+    history = merge_state_history(spark, t["order_snapshot"], maintained_path(spark, "state_history", root))
+    return order_state_history(t) if history is None else history      # None: no date was ever landed
 
 
 def run_snapshot_key_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -64,10 +64,13 @@ def test_configured_sources(spark, derby, scratch):
     src = landing.SourceDatasets(
         connection=derby, tables=(landing.TableDataset("APP", "WORK_ORDER"),),
         queries=(landing.QueryDataset(sql_file, "report", "open_orders"),),
-        partitioning={"APP.WORK_ORDER": jdbc.Partitioning("ID", 1, 100, 3)})
+        partitioning={"APP.WORK_ORDER": jdbc.Partitioning("ID", 1, 100, 3),
+                      "report_open_orders": jdbc.Partitioning("ID", 1, 100, 4)})
     d = dt.date(2026, 6, 1)
     out = {r.dataset: r.rows_landed for r in landing.land_source_datasets(spark, [src], d, lake_dir).collect()}
     assert out == {"app_work_order": 100, "report_open_orders": 34}
+    landed = spark.read.parquet(f"{lake_dir}/report_open_orders/extract_date=2026-06-01")
+    assert len(landed.inputFiles()) == 4        # one file for each range that was read
     twice = landing.SourceDatasets(connection=derby, tables=(landing.TableDataset("APP", "WORK_ORDER"),
                                                              landing.TableDataset("app", "work_order")))
     with pytest.raises(ValueError):

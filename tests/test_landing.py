@@ -139,3 +139,9 @@ def test_rerun_clears_a_date_that_lost_its_rows(spark, tmp_path):
     write_dated(rows, path, rows)
     write_dated(rows.where("id = 0"), path, rows.where("id < 2"))
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 2]
+
+
+def test_payroll_lands_the_previous_month_by_default(spark, small_root, scratch):
+    landed = landing.land_payroll_report_monthly(spark, small_root, lake_dir=tempfile.mkdtemp(dir=scratch),
+                                                 as_of=dt.date(2026, 6, 30))
+    assert {r.extract_date for r in landed.select("extract_date").distinct().collect()} == {dt.date(2026, 5, 1)}

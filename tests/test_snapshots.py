@@ -226,3 +226,13 @@ def test_only_json_objects_are_accepted(spark):
     texts = ["{'id': 1}", '{"id": 2} junk', '{"id": 3}', "[1]", "", '{"id": 4}, {"id": 5}']
     rows = sn.distinct_decoded(_landed(spark, [(1, x) for x in texts]))
     assert [r.id for r in rows.collect()] == [3]
+
+
+def test_jobs_keep_their_tables(spark, small_root):
+    for name, job, plan in (("current_state", sn.run_snapshot_current_state, sn.snapshot_current_state),
+                            ("changes", sn.run_snapshot_daily_changes, sn.snapshot_daily_changes),
+                            ("state_history", sn.run_order_state_history, sn.order_state_history)):
+        want = sorted(plan(read_tables(spark, small_root)).collect(), key=str)
+        for _ in range(2):
+            assert sorted(job(spark, small_root).collect(), key=str) == want
+        assert spark.read.parquet(sn.maintained_path(spark, name, small_root)).count() == len(want)
