@@ -193,7 +193,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, work: Workspace)
     sets = work.save(_sketches(docs.join(needed, "doc_id", "left_semi"), keep_sets=True), "sets", "uncompressed")
     side = {s: sets.select(*[F.col(c).alias(s if c == "doc_id" else f"{c}_{s}") for c in sets.columns]) for s in "ab"}
     joined = pairs.join(side["a"], "a").join(side["b"], "b")
-    return work.save(joined.mapInArrow(compare, "a long, b long").distinct(), "links-heads")
+    links = work.save(joined.mapInArrow(compare, "a long, b long").distinct(), "links-heads")
+    work.drop("sets")
+    return links
 
 
 def _run_lists(docs: DataFrame) -> DataFrame:
@@ -309,6 +311,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # the document that meets most others is most like what a family was copied from
     weight = met.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     groups = work.save(met.drop("size").join(weight, "doc_id"), "groups")
+    work.drop("met")
     heads = groups.groupBy("band").agg(F.array(
         F.max_by(F.struct("doc_id", "n"), F.struct("weight", "doc_id")), F.min(F.struct("doc_id", "n")),
         F.min_by(F.struct("doc_id", "n"), F.xxhash64("doc_id"))).alias("heads"))
