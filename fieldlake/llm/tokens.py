@@ -1,7 +1,7 @@
 """Token ids of whole texts, by the ``tokenizers`` library, inside tasks.
 
 In the vocabularies used here no token spans the step from a word to the white
-space or the plain punctuation after it.  A text is therefore cut at those
+space or the ASCII punctuation after it.  A text is therefore cut at those
 places, every distinct piece is encoded once per Python worker, and a text's ids
 are the joined ids of its pieces: the same ids as encoding the whole text, in a
 fraction of the time.  Texts with added-token markers or rare control
@@ -13,16 +13,21 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 
 #: Little-endian unsigned 32-bit ids, the binary form of every id column here.
 ID = np.dtype("<u4")
-_PIECE = re.compile(r"\s*(?:[^\W\d_]+(?![^\s.,;:!?])|\S+)|\s+")
+#: Letters that normalisation turns into a letter and a mark, which would join the punctuation after it.
+_UNSTEADY = "".join(c for c in map(chr, range(0x10000)) if c.isalpha() and not normalize("NFC", c).lower().isalpha())
+_PIECE = re.compile(rf"\s*+(?:[^\W\d_]++(?<![{_UNSTEADY}])(?![^\s!-/:-@\[-`{{-~])|\S++)|\s++")
 #: What may hide an added token, and characters that libraries disagree about.
 _WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85")
 #: Distinct pieces kept per Python worker before its table starts afresh.
 _PIECES_KEPT = 500_000
+#: New words encoded as one text.
+_WORDS_AT_ONCE = 5_000
 
 
 class TextEncoder:
@@ -43,6 +48,27 @@ class TextEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces not met before."""
+        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            self._learn_words(words[at:at + _WORDS_AT_ONCE])
+        rest = [p for p in pieces if p not in self._ids]
+        if rest:
+            self._learn_others(rest)
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words, each after one space, as one text and cut its ids
+        between them; nothing is learnt if the library saw other words."""
+        found = self._tokenizer.encode_batch(["".join(words)], add_special_tokens=False)[0]
+        owner = np.array(found.word_ids, np.int64)
+        if not len(owner) or owner[-1] + 1 != len(words):
+            return
+        ends = (4 * np.searchsorted(owner, np.arange(1, len(words) + 1))).tolist()
+        data, at = np.array(found.ids, ID).tobytes(), 0
+        for word, end in zip(words, ends):
+            self._ids[word] = data[at:end]
+            at = end
+
+    def _learn_others(self, pieces: list[str]) -> None:
         if self._mark_id is None:
             self._ids.update(zip(pieces, self._encode(*pieces)))
             return
