@@ -25,7 +25,7 @@ _PIECE = re.compile(rf"\s*+(?:[^\W\d_]++(?<![{_UNSTEADY}])(?![^\s!-/:-@\[-`{{-~]
 #: What may hide an added token, and characters that libraries disagree about.
 _WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85")
 #: Distinct pieces kept per Python worker before its table starts afresh.
-_PIECES_KEPT = 500_000
+_PIECES_KEPT = 1_000_000
 #: New words encoded as one text.
 _WORDS_AT_ONCE = 5_000
 

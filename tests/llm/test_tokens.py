@@ -37,7 +37,7 @@ def test_pieces_encode_like_whole_texts(name):
     whole = Tokenizer.from_file(path)
 
     @settings(max_examples=200, deadline=None)
-    @given(st.lists(st.text(st.sampled_from("aB'sé1, .\n\t\r  　́!<|>字Σ"), max_size=30), min_size=1, max_size=3))
+    @given(st.lists(st.text(st.sampled_from("aB'sé1, .\n\t\r  　́!<|>字Σ*_İ\u0958"), max_size=30), min_size=1, max_size=3))
     def same(texts):
         got = [np.frombuffer(x, ID).tolist() for x in text_encoder(path).encode(texts)]
         assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
