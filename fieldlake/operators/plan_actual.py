@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .spread import spread_join
+
 AREA = "decimal(38,4)"
 
 
@@ -82,18 +84,13 @@ def realized_by_entry_cell(wo_entry: DataFrame, cell_entry: DataFrame) -> DataFr
 
 
 def attach_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """``parents LEFT JOIN children USING (key)``, planned so that a key with
-    a huge number of children does not land in one task.
-
-    A left outer join can only have its left side split by adaptive skew
-    handling, and here the heavy side is the right one (one standing work
-    order may own a large share of all plan rows).  The same rows come from
-    an inner join, whose skewed partitions adaptive execution splits on
-    either side, plus the parents with no child at all (an anti join
-    against the distinct child keys, one row per key).
-    """
+    """``parents LEFT JOIN children USING (key)`` for keys that may have a
+    huge number of children (one standing work order can own a large share of
+    all plan rows): the matches come from a join that spreads such keys over
+    tasks, the parents without a child from an anti join against the distinct
+    child keys."""
     child_cols = [c for c in children.columns if c != key]
-    matched = children.join(parents, key, "inner")
+    matched = spread_join(children, parents, key)
     keys = children.select(key).distinct()
     orphans = parents.join(keys, key, "left_anti")
     for c in child_cols:

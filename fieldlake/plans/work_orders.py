@@ -17,6 +17,7 @@ from ..operators import hierarchy
 from ..operators.aggregates import sorted_distinct_list
 from ..operators.plan_actual import (AREA, attach_children, executed_cells, planned_cells,
                                      planned_operations, realized_by_entry_cell, realized_by_order_cell)
+from ..operators.spread import spread_join
 from ..sources.tables import read_tables
 from .sqlparts import MONITORING_STATUS_SQL, ORDER_STATUS_SQL, comp_sql
 
@@ -247,7 +248,7 @@ def entry_planned_cell_pairs(t: Tables) -> DataFrame:
     """Every entry paired with every planned (non-NULL) cell of its order."""
     entries = t["wo_entry"].select(F.col("id").alias("entry_id"), "work_order_id")
     plan = planned_cells(t["wo_view"], drop_null_cell=True)
-    return (entries.join(plan, "work_order_id", "inner")
+    return (spread_join(entries, plan, "work_order_id")
             .select("entry_id", "work_order_id", "cell_id", "planned_area"))
 
 

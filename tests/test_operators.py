@@ -13,6 +13,7 @@ from fieldlake.operators.aggregates import conditional_sums, sorted_distinct_lis
 from fieldlake.operators.filters import apply_optional_filters
 from fieldlake.operators.hierarchy import path_to_ancestors
 from fieldlake.operators.plan_actual import attach_children
+from fieldlake.operators.spread import spread_join
 
 NODES = "id bigint, parent_id bigint, description string"
 
@@ -65,3 +66,25 @@ def test_attach_children_equals_left_join(spark, repeats):
     want = parents.join(children, "k", "left").select("k", "p", "v")
     got = attach_children(parents, children, "k").select("k", "p", "v")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_spread_join_deals_a_standing_order_over_tasks(spark):
+    """Made-up orders: number 1 owns half of all entries and all but a few cells."""
+    entries = spark.range(400).select(F.when(F.col("id") < 200, 1).otherwise(F.col("id")).alias("k"),
+                                      F.col("id").alias("entry"))
+    cells = spark.range(330).select(F.when(F.col("id") < 300, 1).otherwise(F.col("id")).alias("k"),
+                                    F.when(F.col("id") != 7, F.col("id")).alias("cell"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        want = entries.join(cells, "k").select("k", "entry", "cell")
+        got = spread_join(entries, cells, "k", rows_per_task=1000).select("k", "entry", "cell")
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        tasks = got.where("k = 1").groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert len(tasks) >= 6 and max(r["count"] for r in tasks) < 60_000 / 2
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
