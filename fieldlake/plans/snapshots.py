@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -296,10 +297,10 @@ def maintained_path(spark: SparkSession, name: str, root: str) -> str:
 
 
 def run_snapshot_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """Fold dates landed since the last run into the current-state table and return it."""
+    """Fold dates landed or changed since the last run into the current-state table and return it."""
     t = read_tables(spark, root)
     state = merge_current_state(spark, t["order_snapshot"], maintained_path(spark, "current_state", root))
-    return snapshot_current_state(t) if state is None else state       # None: no date was ever landed
+    return snapshot_current_state(t) if state is None else state       # None: no date is landed
 
 
 def run_snapshot_daily_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -311,10 +312,10 @@ def run_snapshot_daily_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_order_state_history(spark: SparkSession, root: str) -> DataFrame:
-    """Merge dates landed since the last run into the history table and return it."""
+    """Merge dates landed or changed since the last run into the history table and return it."""
     t = read_tables(spark, root)
     history = merge_state_history(spark, t["order_snapshot"], maintained_path(spark, "state_history", root))
-    return order_state_history(t) if history is None else history      # None: no date was ever landed
+    return order_state_history(t) if history is None else history      # None: no date is landed
 
 
 def run_snapshot_key_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -332,47 +333,86 @@ def run_snapshot_status_durations(spark: SparkSession, root: str) -> DataFrame:
 # --- incremental history -----------------------------------------------------
 
 HISTORY_VERSION = "merged_through"
+_VERSION_NAME = re.compile(r"\d{8}_.+_[0-9a-f]{40}")
 
 
-def _latest_version(spark: SparkSession, history_path: str) -> str | None:
-    """The newest ``merged_through=<date>`` folder of a history table, from
-    the file listing (no job runs)."""
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The ``merged_through=<number>_<date>_<digest>`` folders of a maintained
+    table, oldest first, from the file listing (no job runs)."""
     try:
-        files = spark.read.parquet(history_path).inputFiles()
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException as exc:
         if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return None      # no history written yet
-    versions = {part.split("=", 1)[1] for f in files for part in f.split("/")
-                if part.startswith(f"{HISTORY_VERSION}=")}
-    return max(versions) if versions else None
+        return []        # nothing written yet
+    names = {part.split("=", 1)[1] for f in files for part in f.split("/") if part.startswith(f"{HISTORY_VERSION}=")}
+    return sorted(n for n in names if _VERSION_NAME.fullmatch(n))
+
+
+def _read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/{HISTORY_VERSION}={version}")
+
+
+def _landed_states(snapshot: DataFrame) -> list[tuple[dt.date, str]]:
+    """Every landed date, oldest first, with a digest of the row counts and
+    checksums of all dates up to it.  One row per date reaches the driver."""
+    checksum = F.sum(F.xxhash64("json_field").cast("decimal(38,0)"))
+    dates = snapshot.groupBy("extract_date").agg(F.count(F.lit(1)).alias("n"), checksum.alias("checksum")).collect()
+    digest, states = hashlib.sha1(), []
+    for r in sorted(dates, key=lambda r: (r.extract_date is not None, r.extract_date)):
+        digest.update(f"{r.extract_date} {r.n} {r.checksum}\n".encode())
+        if r.extract_date is not None:
+            states.append((r.extract_date, digest.hexdigest()))
+    return states
+
+
+def _merge_version(spark: SparkSession, snapshot: DataFrame, path: str,
+                   merge: Callable[[DataFrame, DataFrame | None, dt.date | None, dt.date], DataFrame]) -> DataFrame | None:
+    """Bring a maintained table up to date with ``snapshot`` and return it, or
+    None when no date is landed.
+
+    A version is named by its last date and a digest of all dates merged into
+    it, so it is built on only while each of them still holds the same rows.
+    ``merge(new dates, version, its last date, newest date)`` starts from the
+    last such version, or from nothing.
+    """
+    names = [(date, f"{date.isoformat()}_{digest}") for date, digest in _landed_states(snapshot)]
+    if not names:
+        return None
+    versions = _versions(spark, path)
+    newest, name = names[-1]
+    if versions and versions[-1].endswith(name):
+        return _read_version(spark, path, versions[-1])
+    stored = {v.split("_", 1)[1]: v for v in versions}
+    last, base = next(((date, stored[n]) for date, n in reversed(names[:-1]) if n in stored), (None, None))
+    fresh = snapshot if last is None else snapshot.where(F.col("extract_date") > F.lit(last))
+    out = merge(fresh, None if base is None else _read_version(spark, path, base), last, newest)
+    version = f"{int(versions[-1][:8]) + 1 if versions else 1:08d}_{name}"
+    out.write.mode("overwrite").parquet(f"{path}/{HISTORY_VERSION}={version}")
+    return _read_version(spark, path, version)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame | None:
     """The latest version of a status-history table, or None."""
-    version = _latest_version(spark, history_path)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{history_path}/{HISTORY_VERSION}={version}")
+    versions = _versions(spark, history_path)
+    return _read_version(spark, history_path, versions[-1]) if versions else None
 
 
-def merge_state_history(spark: SparkSession, snapshot: DataFrame, history_path: str) -> DataFrame:
-    """Merge the snapshot dates newer than the history's last merged date
-    into the status-history table and return the new history.
+def merge_state_history(spark: SparkSession, snapshot: DataFrame, history_path: str) -> DataFrame | None:
+    """Bring the status-history table up to date with all dates of
+    ``snapshot`` and return the new history (None: no date is landed).
 
-    Open runs (those ending on the last merged date) are carried forward
-    with their start date; new dates extend them, close them, or open new
-    runs.  Each merge writes a new version folder named by the last merged
-    date, so merging the same dates again rewrites the same version with the
-    same rows, and a stopped merge resumes from the last complete version.
+    Every date is counted and checksummed; only dates from the first one that
+    is new, changed or gone, or from the last version before it, are decoded
+    and merged.  Open runs (those ending on
+    the date before) are carried forward with their start date; later dates
+    extend them, close them, or open new runs.  Merging the same dates again
+    changes nothing, and a stopped merge resumes from the last complete version.
     """
-    history = read_history(spark, history_path)
-    version = _latest_version(spark, history_path)
-    last = dt.date.fromisoformat(version) if version else None
-    snap = snapshot if last is None else snapshot.where(F.col("extract_date") > F.lit(last))
-    newest = snap.agg(F.max("extract_date")).first()[0]
-    if newest is None:
-        return history
+    return _merge_version(spark, snapshot, history_path, _extend_history)
+
+
+def _extend_history(snap: DataFrame, history: DataFrame | None, last: dt.date | None, newest: dt.date) -> DataFrame:
     rows = (_one_row_per_id_and_date(distinct_decoded(snap).select("id", "extract_date", "status", "json_field"))
             .select("id", "status", "extract_date", F.lit(None).cast("date").alias("run_start")))
     if history is not None:
@@ -381,7 +421,7 @@ def merge_state_history(spark: SparkSession, snapshot: DataFrame, history_path:
                            F.col("valid_from").alias("run_start")))
         rows = rows.unionByName(carried)
         dates = _date_sequence(snap.select("extract_date").union(
-            spark.range(1).select(F.lit(last).alias("extract_date"))))
+            snap.sparkSession.range(1).select(F.lit(last).alias("extract_date"))))
     else:
         dates = _date_sequence(snap)
     rows = rows.join(dates.select("extract_date", "date_index"), "extract_date")
@@ -393,10 +433,7 @@ def merge_state_history(spark: SparkSession, snapshot: DataFrame, history_path:
     merged = runs.select("id", "status", "valid_from", "valid_to")
     if history is not None:      # open runs were carried into ``runs``, continued or not
         merged = merged.unionByName(history.where(F.col("valid_to") < F.lit(last)).select(*merged.columns))
-    out = merged.withColumn("current", F.col("valid_to") == F.lit(newest))
-    target = f"{history_path}/{HISTORY_VERSION}={newest.isoformat()}"
-    out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return merged.withColumn("current", F.col("valid_to") == F.lit(newest))
 
 
 def snapshot_partition_counts_of_table(spark: SparkSession, table_name: str) -> DataFrame:
@@ -461,38 +498,26 @@ UNION ALL SELECT extract_date, id, 'delete' FROM gone
 UNION ALL SELECT extract_date, id, 'update' FROM changed"""
 
 
-STATE_VERSION = HISTORY_VERSION
-
-
 def read_current_state(spark: SparkSession, state_path: str) -> DataFrame | None:
     """The latest version of a current-state table, or None."""
-    version = _latest_version(spark, state_path)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{state_path}/{STATE_VERSION}={version}")
+    return read_history(spark, state_path)
 
 
-def merge_current_state(spark: SparkSession, snapshot: DataFrame, state_path: str) -> DataFrame:
-    """Upsert the snapshot dates newer than the last merged date into the
-    current-state table by id and return the new state.
+def merge_current_state(spark: SparkSession, snapshot: DataFrame, state_path: str) -> DataFrame | None:
+    """Bring the current-state table up to date with all dates of ``snapshot``
+    and return the new state (None: no date is landed).
 
-    Only the new dates are read; ids seen again take their latest new row,
-    other ids keep their stored row, and ``present`` is recomputed against
-    the newest landed date.  Each merge writes a version folder named by
-    the newest merged date, so merging the same dates again changes nothing
-    and a stopped merge resumes from the last complete version.
+    Every date is counted and checksummed; only dates from the first one that
+    is new, changed or gone, or from the last version before it, are decoded.
+    Ids seen in them take their latest row, other ids keep their stored row,
+    and ``present`` is recomputed against the newest landed date.
     """
-    state = read_current_state(spark, state_path)
-    last = _latest_version(spark, state_path)
-    snap = snapshot if last is None else snapshot.where(F.col("extract_date") > F.lit(last).cast("date"))
-    newest = snap.agg(F.max("extract_date")).first()[0]
-    if newest is None:
-        return state
+    return _merge_version(spark, snapshot, state_path, _upsert_state)
+
+
+def _upsert_state(snap: DataFrame, state: DataFrame | None, last: dt.date | None, newest: dt.date) -> DataFrame:
     fresh = snapshot_current_state({"order_snapshot": snap}).drop("present")
     if state is not None:
         kept = state.drop("present").join(fresh.select("id"), "id", "left_anti")
         fresh = fresh.unionByName(kept)
-    out = fresh.withColumn("present", F.col("last_seen") == F.lit(newest))
-    target = f"{state_path}/{STATE_VERSION}={newest.isoformat()}"
-    out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return fresh.withColumn("present", F.col("last_seen") == F.lit(newest))

@@ -208,6 +208,24 @@ def test_history_survives_a_date_of_rejects_and_null_status(spark, tmp_path):
         assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
 
 
+def test_merges_follow_late_changed_and_removed_dates(spark, tmp_path):
+    a, b = '{"id": 1, "status": 0}', '{"id": 1, "status": 1}'
+    other = '{"id": 2, "status": 5}'
+    tables = [[(1, a), (3, a)], [(1, a), (3, a), (5, b)],
+              [(1, a), (2, other), (3, a), (5, b)],       # an older date lands late
+              [(1, a), (2, other), (3, b), (5, b)],       # a merged date is landed again with other rows
+              [(1, a), (2, other), (3, b)],               # the newest date is gone
+              [(1, a), (3, a)]]                           # as at first
+    for merge, read, plan in ((sn.merge_state_history, sn.read_history, sn.order_state_history),
+                              (sn.merge_current_state, sn.read_current_state, sn.snapshot_current_state)):
+        path = str(tmp_path / plan.__name__)
+        for rows in tables:
+            snap = _landed(spark, rows)
+            want = plan({"order_snapshot": snap})
+            for got in (merge(spark, snap, path), read(spark, path)):
+                assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
 def test_changes_compare_kind_and_exact_value(spark, tmp_path):
     before = ['{"id": 1, "a": "0012"}', '{"id": 2, "a": "3"}', '{"id": 3, "a": 9007199254740993}', '{"id": 4, "a": 3.0}']
     after = ['{"id": 1, "a": "12"}', '{"id": 2, "a": 3}', '{"id": 3, "a": 9007199254740992}', '{"id": 4, "a": 3}']
