@@ -6,8 +6,9 @@ next shard with room.  With ``slack`` 0 the shards' row counts differ by one at
 most; a larger slack lets fewer keys travel, and fewer move when a shard is
 added.
 
-The ring has ``CELLS`` places.  It is walked once over the number of keys per
-place, and rows are then dealt by their rank at their place.  Rows spread by the
+The ring has ``CELLS`` places, each cut in halves until there are twice as many
+as points, so that every shard owns some.  It is walked over the number of keys
+per place, and rows are then dealt by their rank at their place.  Rows spread by the
 hash of their id, so copies of one text or a large source never meet in one
 task.
 
@@ -20,22 +21,46 @@ from __future__ import annotations
 import json
 from collections import deque
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Points of each shard on the ring.
 POINTS = 64
-#: Places on the ring.
+#: Least places on the ring.
 CELLS = 1 << 13
 
 
+def halvings(shards: int, points: int = POINTS, cells: int = CELLS) -> int:
+    """How often each of ``cells`` places is halved to have two for every point."""
+    return max(0, (-(-2 * shards * points // cells) - 1).bit_length())
+
+
+def ring_place(draw: Column, cells: int, halved: int) -> Column:
+    """The place of a hash.  Halving keeps the order on the ring, so few keys
+    change their next point."""
+    place = F.pmod(draw, F.lit(cells))
+    return place * (1 << halved) + F.shiftrightunsigned(draw, 64 - halved) if halved else place
+
+
 def ring_owners(spark: SparkSession, shards: int, points: int = POINTS, cells: int = CELLS) -> list[int]:
     """The shard of the next point clockwise from each place.  A shard's points
-    do not depend on how many shards there are."""
+    do not depend on how many shards there are; only a shard whose points all
+    lie on those of others gets the next free place instead."""
+    halved = halvings(shards, points, cells)
+    draw = F.xxhash64(F.lit("point"), "shard", "n")
     rows = spark.range(shards).select(
         F.col("id").alias("shard"), F.explode(F.sequence(F.lit(1), F.lit(points))).alias("n")).select(
-        F.pmod(F.xxhash64(F.lit("point"), "shard", "n"), F.lit(cells)).alias("at"), "shard")
-    at = {r["at"]: r["shard"] for r in sorted(rows.collect(), reverse=True)}
+        ring_place(draw, cells, halved).alias("at"), "shard")
+    drawn = sorted(rows.collect(), reverse=True)
+    cells <<= halved
+    at = {r["at"]: r["shard"] for r in drawn}
+    placed = set(at.values())
+    for place, shard in drawn:
+        if shard not in placed:
+            while place in at:
+                place = (place + 1) % cells
+            at[place] = shard
+            placed.add(shard)
     owner, owners = at[min(at)], [0] * cells
     for cell in range(cells - 1, -1, -1):
         owner = owners[cell] = at.get(cell, owner)
@@ -62,6 +87,8 @@ def spill_clockwise(counts: dict[int, int], owners: list[int], room: list[int])
             taken[shard] += stop - first
             if stop < end:
                 waiting.appendleft((origin, stop, end))
+    if waiting:
+        raise ValueError(f"no shard has room for {sum(end - first for _, first, end in waiting)} keys")
     return dealt
 
 
@@ -75,7 +102,7 @@ def assign_shards(rows: DataFrame, shards: int, slack: float = 0.0, points: int
     """
     spark = rows.sparkSession
     draw = F.xxhash64(F.lit("key"), "doc_id")
-    cell = F.pmod(draw, F.lit(cells))
+    cell = ring_place(draw, cells, halvings(shards, points, cells))
     counts = {r["cell"]: r["count"] for r in rows.groupBy(cell.alias("cell")).count().collect()}
     total = sum(counts.values())
     most = -(-total * (1 + slack) // shards)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.llm.mixing import mix_sources, pfair_cycle, tempered_shares
-from fieldlake.llm.sharding import assign_shards
+from fieldlake.llm.sharding import assign_shards, spill_clockwise
 
 
 def test_schedule_stays_within_one_block():
@@ -58,6 +59,18 @@ def test_new_shard_moves_few_rows(spark):
     assert moved < 0.2 * 20_000
 
 
+def test_many_shards_all_hold_rows(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"))
+    for shards, points in ((1000, 64), (3000, 1)):
+        sizes = [r["count"] for r in assign_shards(rows, shards, points=points).groupBy("shard").count().collect()]
+        assert len(sizes) == shards and sum(sizes) == 20_000 and max(sizes) - min(sizes) <= 1
+    # places are halved between 64 and 65 shards
+    before, after = (assign_shards(rows, n, slack=0.5).select("doc_id", F.col("shard").alias(f"s{n}")) for n in (64, 65))
+    assert before.join(after, "doc_id").where("s64 <> s65").count() < 0.2 * 20_000
+    with pytest.raises(ValueError):
+        spill_clockwise({0: 3}, [0, 0], [1, 5])
+
+
 def test_sharding_odd_rows(spark):
     rows = spark.createDataFrame([(None,), (None,), (1,), (1,)], "doc_id long")
     assert sorted(r.shard for r in assign_shards(rows, 3).collect())[0] == 0
