@@ -3,8 +3,9 @@
 Vectors of one label are dealt to shards.  Each shard gets a layered graph
 whose nodes link to near and differing neighbours; every vector of the label
 then queries every shard of it with a beam search.  A sample of each block of
-queries is also compared with the whole shard: while links are missing from the
-beam's answer, the beam is widened.  Queries whose whole beam is linked may have
+queries is also compared with the whole shard, and so is a sample of the shard's
+own vectors, which have at least themselves to find: while links are missing from
+the beam's answer to either, the beam is widened.  Queries whose whole beam is linked may have
 more links than the beam holds and get a wider one as well.  A beam as wide as
 the shard is an exact scan.
 
@@ -38,7 +39,8 @@ SHARD, QUERIES = 16_384, 2048
 LINKS, BUILD_BEAM = 12, 48
 #: First beam of a query, and the share of true links that an audit must find.
 BEAM, RECALL = 24, 0.995
-_AUDITED = 128
+#: Queries of a block, and vectors of a shard, in an audit.
+_AUDITED, _OWN = 128, 512
 
 
 class Graph:
@@ -56,6 +58,7 @@ class Graph:
             width = links * (2 if size == len(vectors) else 1)
             self.layers.append((nodes, np.full((size, width), -1, np.int32)))
             self._build(width, links, beam)
+        self._sound: dict[tuple[int, float, float], bool] = {}
 
     def _build(self, width: int, links: int, beam: int) -> None:
         nodes, near = self.layers[-1]
@@ -157,6 +160,17 @@ class Graph:
             fresh[live] = np.take_along_axis(all_fresh, order, 1)
         return ids, sims
 
+    def finds_own(self, near: float, beam: int, recall: float) -> bool:
+        """Whether searches for a sample of the graph's own vectors find enough
+        of what is at least ``near``, themselves included, or fill the beam."""
+        key = near, beam, recall
+        if key not in self._sound:
+            own = self.vectors[np.unique(np.linspace(0, len(self.vectors) - 1, _OWN).astype(int))]
+            truth = np.minimum((own @ self.vectors.T >= near).sum(1), beam)
+            ids, sims = self.search(own, beam)
+            self._sound[key] = bool(((ids >= 0) & (sims >= near)).sum() >= recall * truth.sum())
+        return self._sound[key]
+
     def linked(self, queries: np.ndarray, cosine: float, beam: int = BEAM, recall: float = RECALL
                ) -> tuple[np.ndarray, np.ndarray]:
         """(query, vector) positions of all pairs with at least ``cosine``."""
@@ -164,6 +178,8 @@ class Graph:
         audit = np.unique(np.linspace(0, len(queries) - 1, _AUDITED).astype(int))
         truth = (queries[audit] @ self.vectors.T >= near).sum(1)
         left, found = np.arange(len(queries)), []
+        while beam < len(self.vectors) and not self.finds_own(near, beam, recall):
+            beam *= 2
         while len(left) and beam < len(self.vectors):
             ids, sims = self.search(queries[left], beam)
             hit = (ids >= 0) & (sims >= near)

@@ -67,3 +67,14 @@ def test_graph_finds_links_without_scanning():
     found = {(a, graph.layers[-1][0][b]) for a, row, s in zip(range(3000), ids, sims) for b, x in zip(row, s) if x >= 0.98}
     true = set(zip(*np.nonzero(v @ v.T >= 0.98)))
     assert len(found & true) / len(true) > 0.97
+
+
+def test_audit_without_links_does_not_pass():
+    rng = np.random.default_rng(3)
+    v = vector_graphs._unit(rng.normal(size=(1500, 48)))
+    graph = vector_graphs.Graph(v, links=4, beam=8)        # a poor graph, which misses many vectors at first
+    queries = vector_graphs._unit(rng.normal(size=(1000, 48)))
+    linked = np.setdiff1d(np.arange(1000), np.linspace(0, 999, vector_graphs._AUDITED).astype(int))
+    queries[linked] = v[linked]                            # only queries outside the sample have links
+    found = set(zip(*graph.linked(queries, 0.98)))
+    assert sum((i, i) in found for i in linked) >= 0.99 * len(linked)
