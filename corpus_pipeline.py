@@ -26,8 +26,13 @@ from fieldlake.llm.storage import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognised language; a missing ``lang`` is filled in."""
-    found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Documents with a recognised language; a missing ``lang`` is filled in.
+    Where no document is labelled, languages cannot be told apart: every document
+    with a letter stays as it is."""
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

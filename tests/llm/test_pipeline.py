@@ -16,3 +16,10 @@ def test_stages_keep_clean_rows_and_columns(spark, odd_root):
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3] > 0.8 * sizes[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_root)
     assert packed.select("doc_id").distinct().count() == sizes[-1]
+
+
+def test_documents_stay_when_none_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "ein Text", None), (3, "12 34", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, "a text", None), (2, "ein Text", None)]
