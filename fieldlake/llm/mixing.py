@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 #: Text of one block, in characters.
 BLOCK_CHARS = 1 << 16
-#: Shares that the weights of one mixture are rounded to.
+#: Least shares that the weights of one mixture are rounded to.
 CYCLE = 1000
+#: A cycle is no longer than the larger of this and so many shares per source.  Sources too rare for it get one share
+#: each, 1 % of all slots together at most.
+_LONGEST, _PER_SOURCE = 1 << 18, 100
 #: Buckets that a source's rows are counted in, so that no task holds a source.
 _BUCKETS = 512
 
@@ -50,10 +53,15 @@ def pfair_cycle(shares: dict[str | None, int]) -> list[tuple[str | None, int, in
 
 def tempered_shares(docs: DataFrame, power: float = 0.5, cycle: int = CYCLE) -> dict[str | None, int]:
     """Target shares that flatten the sources' sizes: each weighs as its text to
-    the given power.  One row per source reaches the Spark driver."""
+    the given power.  The cycle has at least ``cycle`` shares, and enough for the
+    rarest source to get one and all others their ratio to it.  One row per
+    source reaches the Spark driver."""
     sizes = {r["source"]: max(1, r["n"] or 0) for r in docs.groupBy(F.col("source").cast("string").alias("source")).agg(
         F.sum(F.length("text")).alias("n")).collect()}
     total = sum(n ** power for n in sizes.values())
+    if sizes:
+        rarest = min(n ** power for n in sizes.values())
+        cycle = max(cycle, min(total / rarest, max(_LONGEST, _PER_SOURCE * len(sizes))))
     return {s: max(1, round(cycle * n ** power / total)) for s, n in sizes.items()}
 
 

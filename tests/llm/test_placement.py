@@ -35,6 +35,15 @@ def test_mixture_follows_weights_and_keeps_rows(spark):
             assert abs(seen["big"] - i / 2) < 10 and abs(seen["small"] - i / 4) < 10 and abs(seen[None] - i / 4) < 10
 
 
+def test_many_sources_keep_their_targets(spark):
+    # one of 5,000 sources has a third of the text
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"),
+                                    F.repeat(F.lit("x"), F.when(F.col("id") == 0, 25_000).otherwise(10).cast("int")).alias("text"))
+    shares = tempered_shares(docs)
+    assert len(shares) == 5000 and min(shares.values()) == 1
+    assert abs(shares["0"] / sum(shares.values()) - 50 / 5049) < 0.0001
+
+
 def test_mixing_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (1, None, None), (None, "a" * 500_000, ""), (2, "b", "None")],
                                  "doc_id long, text string, source string")
