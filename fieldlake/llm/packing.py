@@ -6,6 +6,10 @@ that a piece still fits; when none fits and all are open, the fullest closes
 first.  Memory is bounded by the open sequences, nothing is shuffled, and
 sequences of different tasks never mix, so a lost task is simply run again.
 
+Documents read from files keep the files' order: sequences are numbered by file
+name and place in the file, whichever task reads them, and no sequence spans two
+separate stretches.  Other tables are numbered in the order of their partitions.
+
 Documents longer than a sequence are cut so that every piece but the first is
 exactly one sequence long.  A missing text packs its end id alone.  Rows that
 repeat a ``doc_id`` are packed as often as they occur; other columns are
@@ -14,11 +18,13 @@ ignored; an empty table gives no sequences.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +78,24 @@ def cut(n_tokens: int, size: int) -> list[int]:
     return [first] + [size] * ((n_tokens - first) // size)
 
 
+def _by_number(path: str) -> list:
+    """Sort key that puts part 99999 before part 100000."""
+    return [int(p) if k % 2 else p for k, p in enumerate(re.split(r"(\d+)", path))]
+
+
+def _with_places(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with the file of each row, where its stretch
+    starts in that file, and the file's size; an empty file name when rows do
+    not come straight from files."""
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    try:
+        return docs.select(*columns, F.input_file_name().alias("file"), F.input_file_block_start().alias("at"),
+                           F.when(F.input_file_name() != "", F.col("_metadata.file_size")).alias("file_size"))
+    except AnalysisException:        # no files, or several tables joined
+        return docs.select(*columns, F.lit("").alias("file"), F.lit(0).cast("long").alias("at"),
+                           F.lit(1).cast("long").alias("file_size"))
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE,
                    open_bins: int = OPEN_SEQUENCES) -> DataFrame:
     """Pack ``docs`` (``doc_id``, ``text``): one row per piece with ``doc_id``,
@@ -79,15 +103,23 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQ
     (little-endian uint32), ``sequence_id`` and ``offset`` in the sequence."""
     end = np.array([end_id], ID).tobytes()
     names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    placed = _with_places(docs)
+    files = {path: k for k, path in enumerate(sorted(docs.inputFiles(), key=_by_number))}
+
+    def first_id(file: str, at: int, file_size: int) -> int:
+        # each file has 2**40 ids, spread evenly over its bytes
+        return (files[file] << 40) + (at << 40) // file_size if file else TaskContext.get().partitionId() << 40
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = text_encoder(tokenizer), BestFit(size, open_bins)
-        first_sequence = TaskContext.get().partitionId() << 40
+        encoder, stretch = text_encoder(tokenizer), None
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 rows = []
-                for doc, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+                places = zip(*(part[c].to_pylist() for c in ("file", "at", "file_size")))
+                for doc, place, ids in zip(part["doc_id"].to_pylist(), places, encoder.encode(part["text"].to_pylist())):
+                    if place != stretch:
+                        stretch, bins, first_sequence = place, BestFit(size, open_bins), first_id(*place)
                     ids, start = ids + end, 0
                     for piece, length in enumerate(cut(len(ids) // 4, size)):
                         place, offset = bins.add(length)
@@ -98,9 +130,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQ
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
-                       ).mapInArrow(pack, "doc_id long, piece int, start long, length long, ids binary, "
-                                          "sequence_id long, offset long")
+    return placed.mapInArrow(pack, "doc_id long, piece int, start long, length long, ids binary, "
+                                   "sequence_id long, offset long")
 
 
 def packing_digest(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -23,3 +25,25 @@ def test_documents_stay_when_none_is_labelled(spark):
                                  "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(map(tuple, kept.collect())) == [(1, "a text", None), (2, "ein Text", None)]
+
+
+def test_sequences_follow_the_mixture(spark, tmp_path):
+    # the large source lasts longest, so that the last rows, in the largest files, are all its own
+    docs = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"),
+        F.repeat(F.lit("some words "), F.when(F.col("id") % 10 == 0, 200).otherwise(400).cast("int")).alias("text"))
+    mixed = corpus_pipeline.order_by_mixture(spark, docs, "").collect()
+    for k, (a, b) in enumerate([(0, 500), (500, 1500), (1500, 3000), (3000, 6000)]):     # later files are larger
+        part = spark.createDataFrame(mixed[a:b], docs.schema).coalesce(1)
+        part.write.parquet(str(tmp_path / "mixed" / f"part={k}"))
+    stored = spark.read.parquet(str(tmp_path / "mixed"))
+    order = {r.doc_id: k for k, r in enumerate(mixed)}
+    for table in (stored, stored.where("doc_id >= 0")):
+        packed = corpus_pipeline.pack_sequences(spark, table, "").select("sequence_id", "offset", "doc_id").collect()
+        assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
+        read = [order[r.doc_id] for r in sorted(packed)]
+        bounds = [0, 500, 1500, 3000, 6000]
+        files = [sum(at >= b for b in bounds) for at in read]
+        assert files == sorted(files)
+    shuffled = corpus_pipeline.pack_sequences(spark, stored.repartition(5), "").collect()
+    assert len({(r.sequence_id, r.offset) for r in shuffled}) == len(shuffled)
