@@ -8,7 +8,7 @@ A branch of n messages takes log2(n) joins, and only ids travel through them.
 
 Messages have ``tree_id``, ``node_id`` (unique in its tree), ``parent_id``,
 ``role``, ``text`` and ``score``.  A missing score counts 0, a missing role or
-text is empty.  A message whose parent is missing or unknown starts a tree of
+text is empty; messages without ``tree_id`` form one tree.  A message whose parent is missing or unknown starts a tree of
 its own; messages in a circle of replies, or below one, belong to no path.
 
 Template.  A turn is ``[INST]text[/INST]`` for a user, ``<s>text</s>`` for an
@@ -94,6 +94,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``formatted`` and ``segments``, the same string in pieces, each flagged
     whether it bears loss."""
     work = Workspace(messages.sparkSession, "reply-trees")
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))      # joins match it also when the id is missing
     paths = chosen_paths(messages, branches, work)
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -101,7 +102,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     joined = paths.join(turns, ["tree_id", "node_id"]).groupBy("tree_id", "branch", "leaf_id").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("up")).alias("at"), "turn"))).alias("turns"))
     segments = F.flatten(F.transform("turns", lambda t: t["turn"]))
-    return joined.select("tree_id", "branch", "leaf_id", F.array_join(F.transform(segments, lambda s: s["text"]), ""
+    return joined.select("tree_id.tree_id", "branch", "leaf_id", F.array_join(F.transform(segments, lambda s: s["text"]), ""
                                                                       ).alias("formatted"), segments.alias("segments"))
 
 

@@ -50,3 +50,10 @@ def test_digest_of_odd_rows(spark):
     got = {r.conv_id: r for r in conversation_digest(table).collect()}
     assert {k: (r.n_turns, r.loss_chars) for k, r in got.items()} == {1: (3, 0), 2: (1, 2)}
     assert conversation_digest(table.limit(0)).count() == 0
+
+
+def test_turns_without_conversation_stay_together(spark):
+    # made-up turns
+    rows = [(None, 0, "user", "q"), (None, 1, "assistant", "a"), (None, 2, "user", "r"), (1, 0, "user", "x")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {r.conv_id: r.n_turns for r in conversation_digest(table).collect()} == {None: 3, 1: 1}
