@@ -129,10 +129,11 @@ def _texts(docs: DataFrame, *more: str) -> DataFrame:
                        F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 33), 32).alias("twin"), text.alias("text"), *more)
 
 
-def _later(found: DataFrame, equal: list[str]) -> DataFrame:
+def _later(found: DataFrame, equal: list[str], work: Workspace) -> DataFrame:
     """Rows of ``found`` that are equal to one at an earlier place, with that ``first`` place."""
     first = found.groupBy(*equal).agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return found.join(first.drop("n"), equal).where(F.struct("doc", "at") != F.col("first"))
+    # stored, because Spark splits a hot key only where no aggregate stands right below the join
+    return found.join(work.save(first.drop("n"), f"first-{equal[0]}"), equal).where(F.struct("doc", "at") != F.col("first"))
 
 
 def repeated_spans(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -144,10 +145,10 @@ def repeated_spans(docs: DataFrame, words: int = WORDS) -> DataFrame:
     pieces = work.save(_pieces(texts, words), "pieces")
     common = pieces.groupBy("inner").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b")
                                          ).where("n > 1").select("inner", (F.col("a") != F.col("b")).alias("branches"))
-    repeated = work.save(pieces.join(common, "inner"), "repeated")
+    repeated = work.save(pieces.join(work.save(common, "common"), "inner"), "repeated")
     work.drop("pieces")
 
-    copies = _later(repeated.drop("branches"), ["inner", "whole"]).select(
+    copies = _later(repeated.drop("branches"), ["inner", "whole"], work).select(
         "doc", "at", "size", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at"))
     along = Window.partitionBy("doc").orderBy("at")
     goes_on = ((F.lag("source").over(along) == F.col("source")) & (F.lag(F.col("at") + F.col("size")).over(along) == F.col("at"))
@@ -164,7 +165,7 @@ def repeated_spans(docs: DataFrame, words: int = WORDS) -> DataFrame:
     wanted = paths.select("doc", "at", "size").union(sources).withColumn("split", F.lit(False)).union(branching)
     read = work.save(_digests(texts, wanted, words), "read")
     work.drop("repeated")
-    return _later(read, ["x", "y"]).select("doc", "at", (F.col("size") + words - 1).alias("n"))
+    return _later(read, ["x", "y"], work).select("doc", "at", (F.col("size") + words - 1).alias("n"))
 
 
 def remove_repeats(docs: DataFrame, words: int = WORDS) -> DataFrame:
