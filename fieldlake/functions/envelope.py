@@ -45,6 +45,14 @@ def to_envelope(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(envelope_struct(df), ENVELOPE_JSON_OPTIONS).alias(ENVELOPE_COLUMN))
 
 
+def from_envelope(envelopes: DataFrame, schema: T.StructType) -> DataFrame:
+    """The typed rows that ``to_envelope`` made from a table of ``schema``,
+    times cut to milliseconds."""
+    lower = T.StructType([T.StructField(f.name.lower(), f.dataType) for f in schema.fields])
+    row = F.from_json(ENVELOPE_COLUMN, lower, {"dateFormat": ENVELOPE_JSON_OPTIONS["timestampFormat"], "mode": "FAILFAST"})
+    return envelopes.select(row.alias("row")).select(*[F.col("row")[f.name.lower()].alias(f.name) for f in schema.fields])
+
+
 def wrap_document(text: Column) -> Column:
     """Put a whole document (an HTTP body, a converted XML tree) into the
     envelope column without parsing or flattening it."""

@@ -1,11 +1,21 @@
-"""Writing and registering dated snapshot partitions.
-
-A snapshot table lives at ``<lake root>/<table>/`` with one folder per date,
-``extract_date=<yyyy-MM-dd>/``, holding the ``json_field`` envelopes of that
-day's full copy.  Landing a date overwrites exactly that folder (also with
-zero rows) and leaves other dates alone, then registers the table and the
-partition in the catalog and refreshes cached file listings.  Every step
-raises on error; nothing is swallowed.
+"""Landing dated snapshot partitions, several tables at a time.
+
+A snapshot table keeps one full copy of its source per date, as ``json_field``
+envelopes.  Landing never touches rows that are stored already:
+
+1. Every landing is a run of its own and writes each table to a new folder,
+   ``<lake root>/<table>/run-<run>/extract_date=<yyyy-MM-dd>/``.
+2. When all tables of the run are written, one row per table is added to the log
+   of landings, ``<lake root>/_landings``.  This single write is the run's
+   completion mark.
+3. The catalog's partitions are switched to the new folders.
+
+A run that fails before its mark changes nothing that anyone can see, and the
+rows it was to replace stay readable.  One that stops after its mark is finished
+by ``discover_partitions``, which sets every partition to the newest folder in the
+log and so restores the partitions of a lost catalog as well.
+Replaced folders stay for readers that still use them; removing them is up to
+the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -13,15 +23,18 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.envelope import ENVELOPE_COLUMN, to_envelope
+from ..session import run_id
 
 PARTITION_COLUMN = "extract_date"
 DEFAULT_DATABASE = "lake"
+_LOG, _LOG_COLUMNS = "_landings", "dataset string, rows_landed bigint, extract_date date, run string"
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -33,19 +46,9 @@ def check_identifier(name: str) -> str:
     return name
 
 
-def partition_path(table_root: str, extract_date: dt.date) -> str:
-    return f"{table_root.rstrip('/')}/{PARTITION_COLUMN}={extract_date.isoformat()}"
-
-
-def write_partition(envelopes: DataFrame, table_root: str, extract_date: dt.date) -> None:
-    """Replace the folder of ``extract_date`` with ``envelopes``.
-
-    The date folder is written directly in overwrite mode, so a rerun (or a
-    restart after a failed run) replaces the whole partition, an empty input
-    leaves it empty, and no other date is touched.
-    """
-    (envelopes.select(ENVELOPE_COLUMN).write.mode("overwrite").option("compression", "snappy")
-     .parquet(partition_path(table_root, extract_date)))
+def landing_path(lake_root: str, table: str, run: str, extract_date: dt.date) -> str:
+    """Where one run writes one table's date."""
+    return f"{lake_root.rstrip('/')}/{table}/run-{run}/{PARTITION_COLUMN}={extract_date.isoformat()}"
 
 
 def ensure_database(spark: SparkSession, database: str, table_root: str) -> None:
@@ -56,31 +59,87 @@ def ensure_database(spark: SparkSession, database: str, table_root: str) -> None
               f"LOCATION '{lake_dir}/_databases/{database}.db'")
 
 
-def register_partition(spark: SparkSession, table_root: str, table: str, extract_date: dt.date,
-                       database: str = DEFAULT_DATABASE) -> str:
-    """Create the external envelope table if missing, add the date's
-    partition if missing and refresh the table's file listing.  Returns the
-    qualified table name."""
-    check_identifier(database)
-    check_identifier(table)
-    name = f"{database}.{table}"
-    ensure_database(spark, database, table_root)
+def create_table(spark: SparkSession, lake_root: str, table: str, database: str = DEFAULT_DATABASE) -> str:
+    """Declare the external envelope table if missing; its qualified name."""
+    root = f"{lake_root.rstrip('/')}/{check_identifier(table)}"
+    ensure_database(spark, database, root)
+    name = f"{check_identifier(database)}.{table}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ENVELOPE_COLUMN} STRING, {PARTITION_COLUMN} DATE) "
-              f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{table_root}'")
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION "
-              f"({PARTITION_COLUMN} = DATE'{extract_date.isoformat()}') "
-              f"LOCATION '{partition_path(table_root, extract_date)}'")
-    spark.catalog.refreshTable(name)
+              f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{root}'")
     return name
 
 
+class LandingRun:
+    """One landing: write tables one after another, then ``publish`` them all.
+
+    Tables of the run can be read back before they are published (``read``), so
+    that reports can be computed from the very rows that the run lands.
+    """
+
+    def __init__(self, spark: SparkSession, lake_root: str, extract_date: dt.date, database: str = DEFAULT_DATABASE):
+        self.spark, self.lake_root, self.extract_date = spark, lake_root.rstrip("/"), extract_date
+        self.database, self.run, self.tables = check_identifier(database), run_id(), []
+
+    def write(self, envelopes: DataFrame, table: str) -> None:
+        """Write the full copy of one table to the run's own folder."""
+        check_targets([*self.tables, table])
+        (envelopes.select(ENVELOPE_COLUMN).write.option("compression", "snappy")
+         .parquet(landing_path(self.lake_root, table, self.run, self.extract_date)))
+        self.tables.append(table)
+
+    def read(self, table: str) -> DataFrame:
+        """The envelopes that this run wrote for ``table``."""
+        return self.spark.read.schema(f"{ENVELOPE_COLUMN} string").parquet(
+            landing_path(self.lake_root, table, self.run, self.extract_date))
+
+    def publish(self) -> DataFrame:
+        """Mark the run as complete and switch the tables' partitions to it:
+        ``dataset``, ``rows_landed`` and ``extract_date`` of each table."""
+        counts = [self.read(table).agg(F.count("*").alias("rows_landed")).select(
+            F.lit(table).alias("dataset"), "rows_landed", F.lit(self.extract_date).alias(PARTITION_COLUMN),
+            F.lit(self.run).alias("run")) for table in self.tables]
+        path = f"{self.lake_root}/{_LOG}/run-{self.run}"
+        reduce(DataFrame.unionByName, counts).coalesce(1).write.parquet(path)
+        switch_partitions(self.spark, self.lake_root, self.tables, self.extract_date, self.database)
+        return self.spark.read.schema(_LOG_COLUMNS).parquet(path).drop("run")
+
+
+def landings(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The log of complete landings: ``dataset``, ``rows_landed``, ``extract_date``, ``run``."""
+    try:
+        return spark.read.schema(_LOG_COLUMNS).parquet(f"{lake_root.rstrip('/')}/{_LOG}/run-*")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _LOG_COLUMNS)       # nothing has landed yet
+
+
+def switch_partitions(spark: SparkSession, lake_root: str, tables: Sequence[str], extract_date: dt.date | None = None,
+                      database: str = DEFAULT_DATABASE) -> None:
+    """Set the partitions of ``tables``, of one date or of all, to the newest
+    complete landing.  One row per table and date reaches the Spark driver, as
+    many as the catalog lists."""
+    log = landings(spark, lake_root).where(F.col("dataset").isin(list(tables)))
+    if extract_date is not None:
+        log = log.where(F.col(PARTITION_COLUMN) == extract_date)
+    newest = log.groupBy("dataset", PARTITION_COLUMN).agg(F.max("run").alias("run")).collect()
+    names = {table: create_table(spark, lake_root, table, database) for table in tables}
+    for table, date, run in newest:
+        partition = f"PARTITION ({PARTITION_COLUMN} = DATE'{date.isoformat()}')"
+        place = f"LOCATION '{landing_path(lake_root, table, run, date)}'"
+        spark.sql(f"ALTER TABLE {names[table]} ADD IF NOT EXISTS {partition} {place}")
+        spark.sql(f"ALTER TABLE {names[table]} {partition} SET {place}")
+    for name in names.values():
+        spark.catalog.refreshTable(name)
+
+
 def land_envelopes(spark: SparkSession, envelopes: DataFrame, lake_root: str, table: str,
                    extract_date: dt.date, database: str = DEFAULT_DATABASE) -> str:
-    """Write one dated partition of envelopes and register it."""
-    check_identifier(table)
-    table_root = f"{lake_root.rstrip('/')}/{table}"
-    write_partition(envelopes, table_root, extract_date)
-    return register_partition(spark, table_root, table, extract_date, database)
+    """Land one date of envelopes; the qualified table name."""
+    run = LandingRun(spark, lake_root, extract_date, database)
+    run.write(envelopes, table)
+    run.publish()
+    return f"{database}.{table}"
 
 
 def land_snapshot(spark: SparkSession, source: DataFrame, lake_root: str, table: str,
@@ -96,8 +155,13 @@ def read_partition(spark: SparkSession, table_name: str, extract_date: dt.date)
 
 
 def discover_partitions(spark: SparkSession, table_name: str) -> None:
-    """Register date folders present in storage but not yet in the catalog."""
+    """Register what is in storage but not yet in the catalog: complete landings,
+    and ``extract_date=...`` folders that others put under the table's own."""
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}").where("col_name = 'Location'").first()["data_type"]
+    lake_root, table = place.rstrip("/").rsplit("/", 1)
     spark.catalog.recoverPartitions(table_name)
+    if not landings(spark, lake_root).where(F.col("dataset") == table).isEmpty():
+        switch_partitions(spark, lake_root, [table], database=table_name.rsplit(".", 1)[0])
     spark.catalog.refreshTable(table_name)
 
 
@@ -114,30 +178,19 @@ def check_targets(names: Sequence[str]) -> None:
 
 def land_many(spark: SparkSession, sources: Mapping[str, DataFrame], names: Sequence[str], lake_root: str,
               extract_date: dt.date, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Land several source tables under one date, each into its own
-    snapshot table named after it, and return (dataset, rows_landed,
-    extract_date) per dataset.
-
-    The list is validated before anything is written: a repeated target or
-    a name that is not a plain identifier is rejected.  All partitions are
-    written first and registered afterwards, so a failing dataset leaves no
-    dataset registered half-way.  Rerunning replaces each dataset's date.
+    """Land several source tables under one date, each into its own snapshot
+    table named after it, and return (dataset, rows_landed, extract_date) per
+    dataset.
+
+    The list is validated before anything is written: a repeated target or a
+    name that is not a plain identifier is rejected.  All tables are published
+    together, so a failing dataset leaves every one of them as it was.
     """
-    check_identifier(database)
     check_targets(names)
-    roots = {name: f"{lake_root.rstrip('/')}/{name}" for name in names}
-    for name in names:
-        write_partition(to_envelope(sources[name]), roots[name], extract_date)
-    counts = []
+    run = LandingRun(spark, lake_root, extract_date, database)
     for name in names:
-        qualified = register_partition(spark, roots[name], name, extract_date, database)
-        counts.append(read_partition(spark, qualified, extract_date)
-                      .agg(F.count(F.lit(1)).alias("rows_landed"))
-                      .select(F.lit(name).alias("dataset"), "rows_landed"))
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out.withColumn(PARTITION_COLUMN, F.lit(extract_date))
+        run.write(to_envelope(sources[name]), name)
+    return run.publish()
 
 
 def daily_label_today(now: dt.datetime | None = None) -> dt.date:

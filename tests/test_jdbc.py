@@ -69,7 +69,7 @@ def test_configured_sources(spark, derby, scratch):
     d = dt.date(2026, 6, 1)
     out = {r.dataset: r.rows_landed for r in landing.land_source_datasets(spark, [src], d, lake_dir).collect()}
     assert out == {"app_work_order": 100, "report_open_orders": 34}
-    landed = spark.read.parquet(f"{lake_dir}/report_open_orders/extract_date=2026-06-01")
+    landed = lake.read_partition(spark, "lake.report_open_orders", d)
     assert len(landed.inputFiles()) == 4        # one file for each range that was read
     twice = landing.SourceDatasets(connection=derby, tables=(landing.TableDataset("APP", "WORK_ORDER"),
                                                              landing.TableDataset("app", "work_order")))

@@ -40,6 +40,58 @@ def test_dates_reruns_and_empty_rerun(spark, lake_dir):
     assert _counts(spark, name) == {D2: 4}
 
 
+def test_failed_rerun_keeps_the_old_rows(spark, lake_dir):
+    src = spark.range(5).select("id")
+    name = lake.land_snapshot(spark, src, lake_dir, "safe", D1)
+    with pytest.raises(Exception, match="stop here"):
+        lake.land_snapshot(spark, src.where(F.when(F.col("id") == 3, F.raise_error(F.lit("stop here"))).otherwise(True)),
+                           lake_dir, "safe", D1)
+    assert _counts(spark, name) == {D1: 5}
+    assert lake.read_partition(spark, name, D1).count() == 5
+    lake.discover_partitions(spark, name)
+    assert _counts(spark, name) == {D1: 5}
+
+
+def test_lost_catalog_comes_back(spark, lake_dir):
+    src = spark.range(9).select("id")
+    for n, day in ((3, D1), (4, D2), (2, D1)):
+        name = lake.land_snapshot(spark, src.limit(n), lake_dir, "lost", day)
+    src.select(F.lit("{}").alias("json_field")).write.parquet(f"{lake_dir}/lost/extract_date=2026-05-03")    # by others
+    spark.sql(f"DROP TABLE {name}")                         # external: the files stay
+    assert lake.create_table(spark, lake_dir, "lost") == name and spark.table(name).isEmpty()
+    lake.discover_partitions(spark, name)
+    assert _counts(spark, name) == {D1: 2, D2: 4, dt.date(2026, 5, 3): 9}
+
+
+def test_datasets_appear_together(spark, lake_dir):
+    good, bad = spark.range(3).select("id"), spark.range(3).select(F.raise_error(F.lit("stop here")).alias("id"))
+    lake.land_many(spark, {"one": good, "two": good}, ["one", "two"], lake_dir, D1)
+    for day in (D1, D2):
+        with pytest.raises(Exception, match="stop here"):
+            lake.land_many(spark, {"one": good.limit(1), "two": bad}, ["one", "two"], lake_dir, day)
+    for name in ("lake.one", "lake.two"):
+        lake.discover_partitions(spark, name)
+        assert _counts(spark, name) == {D1: 3}
+    assert lake.landings(spark, lake_dir).count() == 2
+
+
+def test_nightly_run(spark, small_root, lake_dir):
+    t = read_tables(spark, small_root)
+    got = {r.dataset: r for r in landing.nightly_farm_run(spark, small_root, D1, lake_dir).collect()}
+    assert len(got) == 11 and {r.extract_date for r in got.values()} == {D1}
+    cut = {name: t[name].select(*[F.date_trunc("millisecond", c).cast(k).alias(c) if k == "timestamp_ntz" else c
+                                  for c, k in t[name].dtypes]) for name in landing.DAILY_DATASETS}
+    for name, source in cut.items():
+        assert got[name].rows_landed == source.count() == lake.read_partition(spark, f"lake.{name}", D1).count()
+    for name, report in landing.NIGHTLY_REPORTS.items():
+        want = to_envelope(report(cut))
+        landed = lake.read_partition(spark, f"lake.{name}", D1).select("json_field")
+        assert got[name].rows_landed == landed.count() > 0
+        assert want.exceptAll(landed).isEmpty() and landed.exceptAll(want).isEmpty()
+    again = landing.nightly_farm_run(spark, small_root, D1, lake_dir)
+    assert {r.dataset: r for r in again.collect()} == got
+
+
 def test_schema_change_and_null_keys(spark, lake_dir):
     day1 = spark.createDataFrame([(1, None)], "id bigint, name string")
     day2 = spark.createDataFrame([(2, "b", 7)], "id bigint, name string, extra int")

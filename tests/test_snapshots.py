@@ -134,7 +134,7 @@ def test_change_log_and_partition_discovery(spark, small_root, scratch):
     lake_dir = tempfile.mkdtemp(prefix="lake-", dir=scratch)
     src = spark.range(3).select(F.to_json(F.struct("id")).alias("json_field"))
     name = lake.land_envelopes(spark, src, lake_dir, "discover", dt.date(2026, 1, 1))
-    lake.write_partition(src, f"{lake_dir}/discover", dt.date(2026, 1, 2))
+    src.write.parquet(f"{lake_dir}/discover/extract_date=2026-01-02")
     counts = {r.extract_date: r.rows for r in sn.snapshot_partition_counts_of_table(spark, name).collect()}
     assert counts == {dt.date(2026, 1, 1): 3, dt.date(2026, 1, 2): 3}
 
