@@ -15,9 +15,13 @@ bodies join at the end.
 
 Defined results (``resolution``): ``resolved``; ``mismatch`` (the validators
 differ); ``no_response`` (no earlier one, or no URL or time to search by).
-Responses captured at the same time count by ``record_id``, and a response at
-the very time of the revisit counts as earlier.  Repeated rows of a revisit are
-each resolved; a response stored twice under one id counts once.
+Only complete answers count as responses, so no partial content.  Of responses
+captured at the same time the one with the largest ``record_id`` counts, those
+without one first, and a response at the very time of the revisit counts as
+earlier.  Rows are told apart by what they hold, not by ``record_id``: captures
+that share an id or have none are each resolved on their own, and repeated rows
+each get the same result.  Other columns are ignored, and an empty table gives no
+rows.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Statuses of a response that holds the whole page.
+COMPLETE = (200, 203)
+_COLUMNS = ("record_id", "warc_type", "url", "captured_at", "status", "headers", "body")
 #: Headers of a 304 that describe the empty answer or the connection, not the page.
 NOT_MERGED = ("connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
               "proxy-authenticate", "proxy-authentication-info", "proxy-authorization", "proxy-connection", "te",
@@ -63,13 +70,14 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ``response_id``, ``resolution``, and for resolved ones the merged
     ``headers``, the response's ``status`` and ``body``."""
     revisit = (F.col("warc_type") == "revisit") & (F.col("status") == 304)
-    full = (F.col("warc_type") == "response") & F.col("status").between(200, 299)
+    full = (F.col("warc_type") == "response") & F.col("status").isin(*COMPLETE)
+    row = F.struct("record_id", "captured_at", F.xxhash64(*_COLUMNS).alias("content"))
+    etag, modified = (header(F.col("headers"), name) for name in ("etag", "last-modified"))
     keyed = captures.where(revisit | full).select(
-        "record_id", canonical_url(F.col("url")).alias("key"), "captured_at", F.to_date("captured_at").alias("day"),
-        F.when(full, F.struct("captured_at", "record_id", header(F.col("headers"), "etag").alias("etag"),
-                              header(F.col("headers"), "last-modified").alias("modified"))).alias("response"),
-        F.when(revisit, F.struct(header(F.col("headers"), "etag").alias("etag"),
-                                 header(F.col("headers"), "last-modified").alias("modified"))).alias("revisit"))
+        row.alias("row"), canonical_url(F.col("url")).alias("key"), "captured_at", F.to_date("captured_at").alias("day"),
+        F.when(full, F.struct("captured_at", "record_id", row.alias("row"), etag.alias("etag"), modified.alias("modified"))
+               ).alias("response"),
+        F.when(revisit, F.struct(etag.alias("etag"), modified.alias("modified"))).alias("revisit"))
     searchable = keyed.where(F.col("key").isNotNull() & F.col("captured_at").isNotNull())
     so_far = Window.partitionBy("key", "day").orderBy("captured_at").rangeBetween(Window.unboundedPreceding, 0)
     same_day = searchable.withColumn("found", F.max("response").over(so_far)).where(F.col("revisit").isNotNull())
@@ -77,24 +85,19 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     before = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     earlier = by_day.select("key", "day", F.max("last").over(before).alias("earlier"))
     matched = same_day.join(earlier, ["key", "day"], "left").select(
-        "record_id", "revisit", F.coalesce("found", "earlier").alias("response"))
-    lost = keyed.where(F.col("revisit").isNotNull() & (F.col("key").isNull() | F.col("captured_at").isNull())).select(
-        "record_id", "revisit", F.lit(None).cast(matched.schema["response"].dataType).alias("response"))
+        "row", "revisit", F.coalesce("found", "earlier").alias("response"))
 
     mine, theirs = F.col("revisit"), F.col("response")
     strong = F.regexp_replace(mine["etag"], "^W/", "") == F.regexp_replace(theirs["etag"], "^W/", "")
     agrees = F.coalesce(strong, mine["modified"] == theirs["modified"], mine["etag"].isNull() & mine["modified"].isNull())
-    decided = matched.unionByName(lost).select(
-        "record_id", theirs["record_id"].alias("response_id"),
-        F.when(theirs.isNull(), "no_response").when(agrees, "resolved").otherwise("mismatch").alias("resolution")
-        ).distinct()
-    bodies = captures.where(full).select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"),
-                                         F.col("status").alias("stored_status"), "body").dropDuplicates(["response_id"])
-    resolved = F.col("resolution") == "resolved"
-    return (captures.where(revisit).select("record_id", "url", "captured_at", "headers")
-            .join(decided.withColumn("body_of", F.when(resolved, F.col("response_id"))), "record_id", "left")
-            .join(bodies.withColumnRenamed("response_id", "body_of"), "body_of", "left")
+    decided = matched.where(theirs.isNotNull()).select(
+        "row", theirs["record_id"].alias("response_id"), F.when(agrees, theirs["row"]).alias("body_of"),
+        F.when(agrees, "resolved").otherwise("mismatch").alias("resolution")).distinct()
+    bodies = captures.where(full).select(row.alias("body_of"), F.col("headers").alias("stored"),
+                                         F.col("status").alias("stored_status"), "body").dropDuplicates(["body_of"])
+    return (captures.where(revisit).select(row.alias("row"), "record_id", "url", "captured_at", "headers")
+            .join(decided, "row", "left").join(bodies, "body_of", "left")
             .select("record_id", "url", "captured_at", "response_id",
                     F.coalesce("resolution", F.lit("no_response")).alias("resolution"),
-                    F.when(resolved, merge_headers(F.col("stored"), F.col("headers"))).alias("headers"),
+                    F.when(F.col("resolution") == "resolved", merge_headers(F.col("stored"), F.col("headers"))).alias("headers"),
                     F.col("stored_status").alias("status"), "body"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from fieldlake.llm.revisits import resolve_revisits
 
@@ -38,3 +39,40 @@ def test_revisits(spark):
     merged = next(r.headers for r in out if r.record_id == "r1")
     assert [tuple(x) for x in merged] == [("Content-Length", "5"), ("etag", 'W/"1"'), ("x", "new")]
     assert resolve_revisits(df.limit(0)).count() == 0
+
+
+def by_hand(rows: list[tuple]) -> list[tuple]:
+    """(record_id, captured_at, response_id, resolution, body) of every revisit, one by one."""
+    tag = lambda r: next((x["value"].removeprefix("W/") for x in r[5] or [] if x["name"].lower() == "etag"), None)
+    out = []
+    for r in rows:
+        if r[1] != "revisit":
+            continue
+        able = [x for x in rows if x[1] == "response" and x[4] in (200, 203) and r[2] and x[2] == r[2]
+                and r[3] and x[3] and x[3] <= r[3]]
+        best = max(able, key=lambda x: (x[3], x[0] is not None, x[0] or ""), default=None)
+        if best is None:
+            out.append((r[0], r[3], None, "no_response", None))
+        elif tag(r) is None or tag(best) is None:
+            out.append((r[0], r[3], best[0], *(("resolved", best[6]) if tag(r) is None else ("mismatch", None))))
+        else:
+            out.append((r[0], r[3], best[0], *(("resolved", best[6]) if tag(r) == tag(best) else ("mismatch", None))))
+    return sorted(out, key=str)
+
+
+def test_same_as_looking_at_every_capture(spark):
+    # made-up captures: ids repeat or are missing, partial answers lie in between, times are hours to days apart
+    rng, rows, used = random.Random(4), [], set()
+    for i in range(1500):
+        kind = rng.choice(["response", "revisit"])
+        url, when = rng.choice([None, *[f"http://ex.org/{k}" for k in range(25)]]), at(rng.randrange(1, 12), rng.randrange(24))
+        record = rng.choice([None, f"id{rng.randrange(400)}"])
+        if kind == "response" and (url, when, record) in used:      # such a tie would leave the body open
+            continue
+        used.add((url, when, record))
+        tags = rng.choice([None, [{"name": "ETag", "value": rng.choice(['"1"', 'W/"1"', '"2"'])}]])
+        status = 304 if kind == "revisit" else rng.choice([200, 200, 203, 206, 204, 500])
+        rows.append((record, kind, url, when, status, tags, f"body {i}" if kind == "response" else None, i % 3))
+    rows += rows[:50]                                               # repeated rows
+    got = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(((r.record_id, r.captured_at, r.response_id, r.resolution, r.body) for r in got), key=str) == by_hand(rows)
