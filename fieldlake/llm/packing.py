@@ -1,14 +1,17 @@
 """Best-fit packing of documents into fixed-length training sequences.
 
-Each task packs the documents it reads as they come, with a fixed number of
-open sequences.  A bitset keyed by free space finds the fullest open sequence
+Each task packs the documents it reads as they come, a few hundred at a time and
+those longest first, with a fixed number of open sequences.  A bitset keyed by free space finds the fullest open sequence
 that a piece still fits; when none fits and all are open, the fullest closes
-first.  Memory is bounded by the open sequences, nothing is shuffled, and
-sequences of different tasks never mix, so a lost task is simply run again.
+first.  Memory is bounded by the open sequences, and sequences of different tasks
+never mix, so a lost task is simply run again.
 
-Documents read from files keep the files' order: sequences are numbered by file
-name and place in the file, whichever task reads them, and no sequence spans two
-separate stretches.  Other tables are numbered in the order of their partitions.
+Documents read from Parquet files are first dealt out in the files' order, so that
+every task packs one long run of documents however small the files are, and
+sequences are numbered in that order.  Small files share sequences; at the end of
+a file that needed many, all of them close, so that large files stay apart.  Files
+go by name, shorter names first, as part 99999 comes before part 100000.  Other tables are packed and numbered as
+their partitions come.
 
 Documents longer than a sequence are cut so that every piece but the first is
 exactly one sequence long.  A missing text packs its end id alone.  Rows that
@@ -18,7 +21,6 @@ ignored; an empty table gives no sequences.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,8 @@ from fieldlake.llm.tokens import ID, text_encoder, vocabulary_file
 SEQUENCE = 2048
 #: Sequences that a task holds open.
 OPEN_SEQUENCES = 256
+#: A file that fills so many sequences shares none with the next.
+LARGE_FILE = 128
 
 
 class BestFit:
@@ -78,22 +82,17 @@ def cut(n_tokens: int, size: int) -> list[int]:
     return [first] + [size] * ((n_tokens - first) // size)
 
 
-def _by_number(path: str) -> list:
-    """Sort key that puts part 99999 before part 100000."""
-    return [int(p) if k % 2 else p for k, p in enumerate(re.split(r"(\d+)", path))]
-
-
-def _with_places(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with the file of each row, where its stretch
-    starts in that file, and the file's size; an empty file name when rows do
-    not come straight from files."""
+def _in_file_order(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``file`` (a number) in the order of the files they
+    come from, dealt over tasks by size; as they are, and with file 0, when rows
+    do not come straight from files."""
     columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
     try:
-        return docs.select(*columns, F.input_file_name().alias("file"), F.input_file_block_start().alias("at"),
-                           F.when(F.input_file_name() != "", F.col("_metadata.file_size")).alias("file_size"))
-    except AnalysisException:        # no files, or several tables joined
-        return docs.select(*columns, F.lit("").alias("file"), F.lit(0).cast("long").alias("at"),
-                           F.lit(1).cast("long").alias("file_size"))
+        placed = docs.select(*columns, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:        # no Parquet files, or several tables joined
+        return docs.select(*columns, F.lit(0).cast("long").alias("file"))
+    order = [F.length("file"), F.col("file"), F.col("row")]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text", F.xxhash64("file").alias("file"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE,
@@ -103,35 +102,37 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQ
     (little-endian uint32), ``sequence_id`` and ``offset`` in the sequence."""
     end = np.array([end_id], ID).tobytes()
     names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
-    placed = _with_places(docs)
-    files = {path: k for k, path in enumerate(sorted(docs.inputFiles(), key=_by_number))}
-
-    def first_id(file: str, at: int, file_size: int) -> int:
-        # each file has 2**40 ids, spread evenly over its bytes
-        return (files[file] << 40) + (at << 40) // file_size if file else TaskContext.get().partitionId() << 40
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, stretch = text_encoder(tokenizer), None
+        encoder, bins, first_sequence = text_encoder(tokenizer), BestFit(size, open_bins), TaskContext.get().partitionId() << 40
+        file, in_file = None, 0
+
+        def place(pieces: list[tuple]) -> list[tuple]:
+            # long pieces first, so that the short ones fill what they leave
+            pieces.sort(key=lambda piece: -piece[3])
+            return [(*piece, first_sequence + at, offset) for piece in pieces for at, offset in [bins.add(piece[3])]]
+
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                rows = []
-                places = zip(*(part[c].to_pylist() for c in ("file", "at", "file_size")))
-                for doc, place, ids in zip(part["doc_id"].to_pylist(), places, encoder.encode(part["text"].to_pylist())):
-                    if place != stretch:
-                        stretch, bins, first_sequence = place, BestFit(size, open_bins), first_id(*place)
+                part, waiting, rows = batch.slice(at, 200), [], []
+                for doc, its_file, ids in zip(part["doc_id"].to_pylist(), part["file"].to_pylist(),
+                                              encoder.encode(part["text"].to_pylist())):
+                    if its_file != file:
+                        if in_file >= LARGE_FILE * size:
+                            rows, waiting = rows + place(waiting), []
+                            first_sequence, bins = first_sequence + bins.n_bins, BestFit(size, open_bins)
+                        file, in_file = its_file, 0
                     ids, start = ids + end, 0
+                    in_file += len(ids) // 4
                     for piece, length in enumerate(cut(len(ids) // 4, size)):
-                        place, offset = bins.add(length)
-                        rows.append((doc, piece, start, length, ids[4 * start:4 * (start + length)],
-                                     first_sequence + place, offset))
+                        waiting.append((doc, piece, start, length, ids[4 * start:4 * (start + length)]))
                         start += length
-                columns = zip(*rows)
+                columns = zip(*rows, *place(waiting))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-    return placed.mapInArrow(pack, "doc_id long, piece int, start long, length long, ids binary, "
-                                   "sequence_id long, offset long")
+    return _in_file_order(docs).mapInArrow(pack, "doc_id long, piece int, start long, length long, ids binary, "
+                                                 "sequence_id long, offset long")
 
 
 def packing_digest(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

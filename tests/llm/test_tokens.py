@@ -102,6 +102,42 @@ def test_packing_places_every_token_once(docs):
     assert packing.pack_documents(docs.limit(0), path, 0).count() == 0
 
 
+def test_small_files_share_sequences(spark, tmp_path):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    docs.repartition(200, "doc_id").write.parquet(str(tmp_path / "many"))
+    packed = packing.packing_digest(spark.read.parquet(str(tmp_path / "many"))).cache()
+    tokens = packed.agg({"length": "sum"}).first()[0]
+    assert packed.select("sequence_id").distinct().count() <= 1.03 * -(-tokens // 2048)
+    assert packed.groupBy("doc_id").max("piece").count() == docs.count()
+
+
+def best_fit_by_hand(lengths: list[int], size: int, open_bins: int) -> list[tuple[int, int]]:
+    """Look at every open bin for every piece."""
+    free, n, out = {}, 0, []
+    for length in lengths:
+        fits = [b for b in free if free[b] >= length]
+        if fits:
+            # of equally full ones, the last to be filled
+            found = min(reversed(list(free)), key=lambda b: (free[b] < length, free[b]))
+        else:
+            if len(free) == open_bins:
+                del free[min(reversed(list(free)), key=lambda b: free[b])]
+            found, n = n, n + 1
+        left = free.pop(found, size)
+        out.append((found, size - left))
+        if left > length:
+            free[found] = left - length
+    return out
+
+
+def test_placement_follows_the_rule():
+    rng = np.random.default_rng(3)
+    for size, open_bins in ((10, 3), (50, 8), (7, 1)):
+        lengths = rng.integers(1, size + 1, 800).tolist()
+        bins = packing.BestFit(size, open_bins)
+        assert [bins.add(n) for n in lengths] == best_fit_by_hand(lengths, size, open_bins)
+
+
 def test_best_fit_wastes_little():
     rng = np.random.default_rng(1)
     sizes = rng.integers(1, 2049, 20_000)
