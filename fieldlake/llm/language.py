@@ -13,7 +13,8 @@ of every text.  As the statistics are frozen, the cost of a byte after a
 context is a constant, and all of them fit one lookup table.
 
 A missing text, or one without any letter, is ``und`` with score 0.  With no
-labelled text to learn from, every document is ``und``.
+labelled text to learn from, every document is ``und``.  Of languages with equally
+short codes, the first by name is taken.  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.llm.storage import set_names_aside
+
 #: Longest context in bytes.
 ORDER = 3
 #: Labelled documents per language that the trees are fitted on, about.
@@ -175,9 +178,11 @@ def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds)) == fold, F.lit(False))
 
 
-def fit_languages(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
+def fit_languages(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
+                  least_context: int = LEAST_CONTEXT) -> LanguageModel | None:
     """Fit the trees on ``docs`` (``doc_id``, ``text``, ``lang``) with a label
-    and a text; ``None`` when there are none.
+    and a text; ``None`` when there are none.  Contexts seen fewer than
+    ``least_context`` times in every language are left to shorter ones.
 
     The sample is drawn by a hash of the id.  What reaches the Spark driver is
     one count per language and one per distinct four bytes of the sample.
@@ -194,7 +199,8 @@ def fit_languages(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
     counts = _gram_counts(sample).toPandas()
     if counts.empty:
         return None
-    return LanguageModel(counts["lang"].to_numpy(object).astype(str), counts["gram"].to_numpy(), counts["n"].to_numpy())
+    return LanguageModel(counts["lang"].to_numpy(object).astype(str), counts["gram"].to_numpy(), counts["n"].to_numpy(),
+                         least_context)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -218,11 +224,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             ["lang_pred", "score"])
 
     predict = predict.asNondeterministic()      # else a filter on the result scores every text twice
-    has_letter = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_found", predict(F.col("text").cast("string"))).withColumn("_letter", has_letter)
-    return found.withColumns({
-        "lang_pred": F.when(F.col("_letter"), F.col("_found.lang_pred")).otherwise(UNDETERMINED),
-        "score": F.when(F.col("_letter"), F.col("_found.score")).otherwise(0.0)}).drop("_found", "_letter")
+    text = F.col("text").cast("string")
+    aside, restore = set_names_aside(docs, "text")
+    found = aside.withColumns({"found": predict(text), "letter": F.coalesce(text.rlike(r"\p{L}"), F.lit(False))})
+    return restore(found, F.when(F.col("letter"), F.col("found.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+                   F.when(F.col("letter"), F.col("found.score")).otherwise(0.0).alias("score"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,10 @@ more than one step and nothing depends on a machine's own disk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlake.session import checkpoint_dir, run_id
 
@@ -37,3 +40,11 @@ class Workspace:
             jvm = self.spark.sparkContext._jvm
             path = jvm.org.apache.hadoop.fs.Path(self.path(name))
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def set_names_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``df`` with numbered names for all columns but those ``used``, so that no
+    name can clash with columns added to it; and the way back to the old ones,
+    followed by any further columns given."""
+    names = [c if c in used else f"column_{i}" for i, c in enumerate(df.columns)]
+    return df.toDF(*names), lambda out, *more: out.select(*[F.col(n).alias(c) for n, c in zip(names, df.columns)], *more)

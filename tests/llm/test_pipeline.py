@@ -20,6 +20,26 @@ def test_stages_keep_clean_rows_and_columns(spark, odd_root):
     assert packed.select("doc_id").distinct().count() == sizes[-1]
 
 
+def test_columns_keep_their_values(spark, odd_root):
+    names = ["score", "lang_pred", "_found", "_source", "_draw", "key", "component_id", "mix_slot", "column_1", "kept"]
+    docs = spark.read.parquet(f"{odd_root}/documents.parquet")
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.xxhash64("doc_id", "text").cast("string")) for c in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, odd_root).cache()
+        assert out.columns == docs.columns and not out.isEmpty()
+        for c in names:
+            assert out.where(F.col(c) != F.concat(F.lit(c), F.xxhash64("doc_id", "text").cast("string"))).isEmpty()
+
+
+def test_copies_go_and_single_texts_stay(spark):
+    # made-up texts; ids repeat or are missing
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    rows = [(1, one), (2, one), (2, two), (None, three), (None, three), (None, two + " end"), (5, "x y"), (5, "x y"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (None, three), (5, "x y"), (6, None)], key=str)
+
+
 def test_documents_stay_when_none_is_labelled(spark):
     docs = spark.createDataFrame([(1, "a text", None), (2, "ein Text", None), (3, "12 34", None), (4, None, None)],
                                  "doc_id long, text string, lang string")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlake.llm.mixing import mix_sources, pfair_cycle, tempered_shares
+from fieldlake.llm.mixing import mix_sources, pfair_cycle, tempered_weights
 from fieldlake.llm.sharding import assign_shards, spill_clockwise
 
 
@@ -36,19 +36,31 @@ def test_mixture_follows_weights_and_keeps_rows(spark):
 
 
 def test_many_sources_keep_their_targets(spark):
-    # one of 5,000 sources has a third of the text
-    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"),
-                                    F.repeat(F.lit("x"), F.when(F.col("id") == 0, 25_000).otherwise(10).cast("int")).alias("text"))
-    shares = tempered_shares(docs)
-    assert len(shares) == 5000 and min(shares.values()) == 1
-    assert abs(shares["0"] / sum(shares.values()) - 50 / 5049) < 0.0001
+    """100,000 sources of three blocks each and one with a third of the weight."""
+    docs = spark.range(330_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 300_000, F.col("id") % 100_000).otherwise(-1).cast("string").alias("source"),
+        F.lit("x" * 10).alias("text"))
+    weights = docs.select("source").distinct().select(
+        "source", F.when(F.col("source") == "-1", 75_000).otherwise(1 + F.col("source").cast("long") % 2).cast("double").alias("weight"))
+    total = 225_000
+    rows = mix_sources(docs, weights, block_chars=10).select(
+        "source", "mix_slot", "mix_release", "mix_deadline").toPandas().sort_values("mix_slot")
+    assert len(rows) == 330_000 and (rows.mix_release <= rows.mix_slot).all() and (rows.mix_slot < rows.mix_deadline).all()
+    rate = rows.source.astype(int).map(lambda s: 75_000 if s == -1 else 1 + s % 2) / total
+    done = rows.groupby("source").cumcount() + 1
+    assert (abs(done - rate * (rows.mix_slot + 1)) < 1.01 + 0.002 * done * (rows.source == "-1")).all()
+    # the slots are used evenly while every source lasts
+    used = (rows.mix_slot < 60_000).sum()
+    assert abs(used - 60_000) < 1000
 
 
 def test_mixing_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (1, None, None), (None, "a" * 500_000, ""), (2, "b", "None")],
                                  "doc_id long, text string, source string")
-    assert mix_sources(docs, tempered_shares(docs)).count() == 4
+    assert mix_sources(docs, tempered_weights(docs)).count() == 4
     assert mix_sources(docs.limit(0), {}).count() == 0
+    clashing = docs.selectExpr("doc_id", "text", "source", "1 AS key", "2 AS draw", "3 AS _source", "4 AS column_0", "5 AS at")
+    assert {tuple(r)[3:8] for r in mix_sources(clashing, {"": 2.0}).collect()} == {(1, 2, 3, 4, 5)}
 
 
 def test_shards_are_even_and_gapless(spark):
