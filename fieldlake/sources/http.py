@@ -19,7 +19,8 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RESPONSE_SCHEMA = ("request_id bigint, url string, method string, status_code int, content_type string, "
@@ -58,7 +59,8 @@ def _headers(value) -> dict:
     return out
 
 
-def _fetch_batches(fetch: Fetch, timeout: float):
+def _fetch_batches(fetch: Fetch, timeout: float, *keep: str):
+    """Sends the requests of a task; ``keep`` names columns passed on in front."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -71,9 +73,9 @@ def _fetch_batches(fetch: Fetch, timeout: float):
                     error = f"{type(exc).__name__}: {exc}"
                 if error is None and not (200 <= status < 300):
                     error = f"http {status}"
-                rows.append((r.request_id, r.url, r.method, status, ctype, body, error,
+                rows.append((*[getattr(r, c) for c in keep], r.request_id, r.url, r.method, status, ctype, body, error,
                              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            yield pd.DataFrame(rows, columns=["request_id", "url", "method", "status_code", "content_type",
+            yield pd.DataFrame(rows, columns=[*keep, "request_id", "url", "method", "status_code", "content_type",
                                               "body", "error", "fetched_at"])
     return run
 
@@ -96,6 +98,45 @@ def fetch_requests(requests: DataFrame, out_path: str, fetch: Fetch | None = Non
     return requests.sparkSession.read.parquet(out_path)
 
 
+def stored_responses(spark: SparkSession, ledger: str) -> DataFrame:
+    """Every response in a ledger of ``fetch_missing``; none before its first run."""
+    schema = f"request_key bigint, {RESPONSE_SCHEMA}"
+    try:
+        return spark.read.schema(schema).parquet(ledger)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def fetch_missing(requests: DataFrame, ledger: str, fetch: Fetch | None = None, per_task: int = 200,
+                  per_commit: int = 100_000, timeout: float = 10.0) -> DataFrame:
+    """Send the requests that have no answer yet and return the latest response
+    to each of ``requests``.
+
+    The ledger is a table of all responses, added to after every ``per_commit``
+    requests, about.  A run that stops therefore loses the answers of one such
+    group at most, and the next run sends only what is missing.  An HTTP error
+    status is an answer; a request that got none, such as one without connection,
+    is sent again.  Requests are the same if all that is sent is the same.
+    """
+    key = F.xxhash64("request_id", "url", "method", F.to_json("headers"), "payload").alias("request_key")
+    wanted = requests.select(key, "request_id", "url", "method", "headers", "payload").dropDuplicates(["request_key"])
+    answered = stored_responses(requests.sparkSession, ledger).where("status_code IS NOT NULL").select("request_key")
+    missing = wanted.join(answered, "request_key", "left_anti")
+    count = missing.count()
+    groups = -(-count // per_commit)
+    for group in range(groups):
+        part = missing.where(F.pmod("request_key", F.lit(groups)) == group)
+        spread = part.repartition(max(1, -(-min(count, per_commit) // per_task)), "request_key")
+        (spread.mapInPandas(_fetch_batches(fetch or urllib_fetch, timeout, "request_key"), f"request_key bigint, {RESPONSE_SCHEMA}")
+         .write.mode("append").parquet(ledger))
+    stored = stored_responses(requests.sparkSession, ledger)
+    latest = F.max_by(F.struct(*stored.columns[1:]), F.struct(F.col("status_code").isNotNull(), F.col("fetched_at")))
+    return (stored.join(wanted.select("request_key"), "request_key", "left_semi").groupBy("request_key")
+            .agg(latest.alias("r")).select("r.*"))
+
+
 def requests_from_responses(api_response: DataFrame, methods: tuple[str, ...] = ("GET", "HEAD")) -> DataFrame:
     """The request table behind stored responses: one request per
     request_id (retried copies count once).  Only ``methods`` that change

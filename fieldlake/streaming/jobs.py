@@ -222,11 +222,9 @@ def stream_station_hourly_rain(spark: SparkSession, root: str, out_dir: str | No
     aggregation keeps every window in its state."""
     ck, out = _names(spark, "station_hourly_rain", root, out_dir, ck_dir)
     source = read_stream(spark, f"{root}/api_response.parquet").dropDuplicates(["request_id"])
-    readings = (source.where((F.col("status_code") >= 200) & (F.col("status_code") <= 299))
-                .select(F.explode(weather_readings(F.col("body"))).alias("r"))
-                .select(F.col("r.station").alias("station"),
-                        text_to_timestamp(F.col("r.time")).alias("reading_time"),
-                        text_to_double(F.col("r.rain")).alias("rain"))
+    readings = (weather_readings(source.where((F.col("status_code") >= 200) & (F.col("status_code") <= 299)))
+                .select("station", text_to_timestamp(F.col("time")).alias("reading_time"),
+                        text_to_double(F.col("rain")).alias("rain"))
                 .where(F.col("station").isNotNull() & F.col("reading_time").isNotNull()))
     hourly = (readings.groupBy("station", F.window("reading_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("readings"), F.sum("rain").alias("total_rain")))

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
+import xml.etree.ElementTree as ET
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlake.functions.xml import document_readings, xml_document_to_json
+from fieldlake.functions.xml import weather_readings, xml_document_to_json
 from fieldlake.plans import api
-from fieldlake.sources.http import fetch_requests
+from fieldlake.sources.http import fetch_requests, stored_responses
 from fieldlake.sources.tables import read_tables
 
 from .compare import assert_same, duck
@@ -58,17 +61,33 @@ def test_matches_sql(spark, request, which, plan, sql):
     assert_same(plan(read_tables(spark, root)), duck(root), sql)
 
 
-def test_readings_of_a_document():
-    # A made-up weather report for the test.
-    doc = ('<w:report xmlns:w="urn:x" station="S1"><w:reading seq="1"><w:time>2024-01-01T01:00:00</w:time>'
-           '<w:temp unit="C">20.5</w:temp><w:rain>03.5</w:rain><w:obs> ok </w:obs></w:reading>'
-           '<w:reading seq="x"><w:time>bad</w:time></w:reading><w:note/></w:report>')
-    rows = document_readings(doc)
-    assert rows == [{"station": "S1", "seq": "1", "time": "2024-01-01T01:00:00", "temp": "20.5",
-                     "rain": "03.5", "obs": "ok"},
-                    {"station": "S1", "seq": "x", "time": "bad", "temp": None, "rain": None, "obs": None}]
-    assert document_readings("<other><reading/></other>") == []
-    assert document_readings("<report><reading>") == []
+def readings_by_hand(text: str) -> list[tuple]:
+    """(station, seq, time, temp, rain, obs) of a report, by the standard library's parser."""
+    local = lambda name: re.split("[}:]", name)[-1]
+    try:
+        root = ET.fromstring(text)
+    except ET.ParseError:
+        return []
+    if local(root.tag) != "report":
+        return []
+    value = lambda el, name: next((v for k, v in el.attrib.items() if local(k) == name), None)
+    child = lambda el, name: next(((c.text or "").strip() for c in el if local(c.tag) == name), None)
+    return [(value(root, "station"), value(r, "seq"), *[child(r, c) for c in ("time", "temp", "rain", "obs")])
+            for r in root if local(r.tag) == "reading"]
+
+
+def test_readings_of_documents(spark, small_root):
+    # Made-up weather reports for the test.
+    bodies = ['<w:report xmlns:w="urn:x" station="S1"><w:reading seq="1"><w:time>2024-01-01T01:00:00</w:time>'
+              '<w:temp unit="C">20.5</w:temp><w:rain>03.5</w:rain><w:obs> ok </w:obs></w:reading>'
+              '<w:reading seq="x"><w:time>bad</w:time></w:reading><w:note/></w:report>',
+              '<?xml version="1.0"?><!-- report --> <report><reading><obs/><temp> 1 </temp></reading></report>',
+              "<other><reading/></other>", "<reports><reading/></reports>", "<report><reading>", "", "text",
+              "<report station='&lt;x&gt;'/>", "<report><reading><obs>a &amp; b</obs></reading></report> "]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id long, body string")
+    for rows in (df, read_tables(spark, small_root)["api_response"].select("request_id", "body").distinct()):
+        got = Counter(map(tuple, weather_readings(rows, "request_id").collect()))
+        assert got == Counter((r.request_id, *x) for r in rows.collect() for x in readings_by_hand(r.body))
 
 
 def test_station_readings_typed(spark, small_root):
@@ -77,7 +96,7 @@ def test_station_readings_typed(spark, small_root):
     assert dict(flat.dtypes) == {"request_id": "bigint", "station": "string", "seq": "int",
                                  "reading_time": "timestamp_ntz", "temp": "double", "rain": "double",
                                  "obs": "string"}
-    expected = sum(len(document_readings(r.body)) for r in api.unique_responses(t)
+    expected = sum(len(readings_by_hand(r.body)) for r in api.unique_responses(t)
                    .where("status_code BETWEEN 200 AND 299").collect())
     assert flat.count() == expected
     daily = api.station_daily_weather(t)
@@ -127,22 +146,45 @@ def test_fetch_with_injected_transport(spark, scratch):
         fetch_requests(reqs, out, fetch=fake)
 
 
-def test_fetch_xml_documents(spark, scratch):
-    # Made-up request and a fake transport returning a made-up XML report.
-    reqs = spark.createDataFrame([(1, "https://a.example/r", "GET", [], None),
-                                  (2, "https://a.example/bad", "GET", [], None)],
-                                 "request_id bigint, url string, method string, "
-                                 "headers array<struct<name:string,value:string>>, payload string")
+def test_fetch_sends_only_what_is_missing(spark, scratch):
+    # Made-up requests and a fake transport that notes what it is asked in files and returns made-up reports.
+    lake_dir, log = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    address = "https://a.example/"
+    reqs = spark.createDataFrame([(i, address + name, "GET", [("Accept", "text/xml")], None) for i, name in enumerate(
+        ["good", "bad", "gone", "lost", *[f"more{k}" for k in range(30)]])], "request_id bigint, url string, method string, "
+        "headers array<struct<name:string,value:string>>, payload string")
+
+    def transport(stop_at: str | None, online: bool):
+        def fake(url, method, headers, payload, timeout):
+            name = url.removeprefix(address)
+            if name == stop_at:
+                raise SystemExit("the task dies")
+            with open(os.path.join(log, name), "a") as handle:
+                handle.write("x")
+            if name == "lost" and not online:
+                raise OSError("no connection")
+            if name == "gone":
+                return 404, "text/html", "<html/>"
+            return 200, "application/xml", "<r><a></r>" if name == "bad" else f'<r x="1"><a>{name}</a></r>'
+        return fake
 
-    def fake(url, method, headers, payload, timeout):
-        if url.endswith("bad"):
-            return 200, "application/xml", "<r><a></r>"
-        return 200, "application/xml", '<r x="1"><a>2</a></r>'
-
-    out = os.path.join(tempfile.mkdtemp(dir=scratch), "responses")
-    got = {r.request_id: r for r in api.fetch_xml_documents(spark, reqs, out, fetch=fake, per_task=1).collect()}
-    assert json.loads(got[1].json_field) == {"r": {"x": "1", "a": "2"}} and got[1].error is None
-    assert got[2].json_field is None and got[2].error == "malformed"
+    with pytest.raises(Exception):
+        api.fetch_xml_requests(spark, reqs, lake_dir, transport("more7", False), per_task=3, per_commit=5)
+    before = stored_responses(spark, f"{lake_dir}/xml_fetch_ledger").count()
+    for online in (False, True, True):
+        got = {r.request_id: r for r in api.fetch_xml_requests(
+            spark, reqs, lake_dir, transport(None, online), per_task=3, per_commit=5).collect()}
+        assert len(got) == 34
+        assert json.loads(got[0].json_field) == {"r": {"x": "1", "a": "good"}} and got[0].error is None
+        assert [got[i].error for i in (1, 2)] == ["malformed", "http 404"] and got[2].json_field is None
+        assert (got[3].error is None) == online
+    stored = stored_responses(spark, f"{lake_dir}/xml_fetch_ledger").groupBy("request_id").count()
+    # each answer is stored once; the request without connection was tried again until it had one
+    assert {r["request_id"] for r in stored.where("count > 1").collect()} == {3}
+    assert before < 34 and spark.table("lake.xml_fetches").select("request_id").distinct().count() == 34
+    one = reqs.where("request_id = 0")
+    api.fetch_xml_requests(spark, one, lake_dir, transport("good", True))       # would die if it sent anything
+    assert spark.table("lake.xml_fetches").select("request_id").distinct().count() == 34
 
 
 def test_deep_and_quoted_documents_convert():
