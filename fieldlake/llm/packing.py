@@ -38,6 +38,8 @@ SEQUENCE = 2048
 OPEN_SEQUENCES = 256
 #: A file that fills so many sequences shares none with the next.
 LARGE_FILE = 128
+#: Distinct pieces of text whose ids a task remembers; sorting the documents needs memory beside it.
+PIECES_KEPT = 300_000
 
 
 class BestFit:
@@ -104,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQ
     names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins, first_sequence = text_encoder(tokenizer), BestFit(size, open_bins), TaskContext.get().partitionId() << 40
+        encoder, bins, first_sequence = text_encoder(tokenizer, PIECES_KEPT), BestFit(size, open_bins), TaskContext.get().partitionId() << 40
         file, in_file = None, 0
 
         def place(pieces: list[tuple]) -> list[tuple]:

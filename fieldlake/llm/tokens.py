@@ -33,11 +33,12 @@ _WORDS_AT_ONCE = 5_000
 class TextEncoder:
     """Encodes texts to the bytes of their ids (see ``ID``)."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, pieces_kept: int = _PIECES_KEPT):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._ids: dict[str, bytes] = {}
+        self._pieces_kept = pieces_kept
         # an added token between pieces keeps them apart when many are encoded at once
         self._mark_id, self._mark = next(((i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items()
                                           if not t.normalized), (None, ""))
@@ -82,7 +83,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a missing text has none."""
         known = self._ids
-        if len(known) > _PIECES_KEPT:
+        if len(known) > self._pieces_kept:
             known.clear()
         cut = [_PIECE.findall(t) if t and not any(m in t for m in _WHOLE) else None for t in texts]
         new = set().union(*filter(None, cut)).difference(known)
@@ -93,9 +94,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=4)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, pieces_kept: int = _PIECES_KEPT) -> TextEncoder:
     """One encoder per vocabulary file and Python worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, pieces_kept)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
