@@ -96,20 +96,30 @@ def json_object_map(text: Column) -> Column:
 
 def json_object_values(text: Column) -> Column:
     """Like ``json_object_map``, each value as ``kind`` (number, STRING,
-    BOOLEAN, VOID, or the type of a nested value) and exact ``value``."""
+    BOOLEAN, VOID, or the type of a nested value) and ``value``, which is the
+    same text for equal values: ``1e2`` and ``100.0`` give what ``100`` gives."""
     def typed(_: Column, v: Column) -> Column:
-        kind = F.schema_of_variant(v)
-        return F.struct(F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), "number").otherwise(kind).alias("kind"),
-                        v.cast("string").alias("value"))
+        kind, plain = F.schema_of_variant(v), v.cast("string")
+        # the decimal tells long numbers apart, the double those too small or large for it
+        number = F.concat_ws("|", plain.try_cast("decimal(38,12)").cast("string"), plain.try_cast("double").cast("string"))
+        is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+        return F.struct(F.when(is_number, "number").otherwise(kind).alias("kind"),
+                        F.when(is_number, number).otherwise(plain).alias("value"))
 
     return F.transform_values(_only_object(text, "variant"), typed)
 
 
+#: Follows the text inside the brackets.
+_END = "fieldlake:end"
+
+
 def _only_object(text: Column, value_type: str) -> Column:
-    # inside brackets, anything beside one object shows as another element or an error
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<map<string,{value_type}>>",
+    # in brackets and with an end mark behind it, a text is one object only if exactly two elements are found, the mark
+    # last: other elements, text after the object and brackets that close too early all show
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]')), f"array<map<string,{value_type}>>",
                         {"allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, F.get(found, 0))
+    whole = (F.size(found) == 2) & F.map_contains_key(F.get(found, 1), _END)
+    return F.when(whole, F.get(found, 0))
 
 
 def is_json_object(text: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import period_of
 from ..operators import hierarchy
 from ..operators.plan_actual import AREA, executed_cells
+from ..session import lake_root, run_id
 from ..sources.tables import read_tables
 from .work_orders import order_progress_summary
 
@@ -403,7 +404,8 @@ def run_crop_cell_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_reference_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
-    return reference_integrity_audit(read_tables(spark, root))
+    """Audit all references; the dangling rows go to a quarantine folder of this run."""
+    return reference_integrity_audit(read_tables(spark, root), f"{lake_root(spark)}/dangling_references/run={run_id()}")
 
 
 def run_approx_distinct_cells_per_farm_month(spark: SparkSession, root: str) -> DataFrame:

@@ -287,8 +287,12 @@ FROM k GROUP BY 1, 2"""
 # --- jobs --------------------------------------------------------------------
 
 def run_read_snapshot_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the latest date; the number of its rejected rows goes to a table of
+    rejects by date."""
     t = read_tables(spark, root)
-    return read_snapshot_partition(t, latest_date(t["order_snapshot"]))
+    latest = t["order_snapshot"].where(F.col("extract_date") == latest_date(t["order_snapshot"]))
+    write_dated(count_rejects(latest), maintained_path(spark, "rejects", root), latest.select("extract_date").distinct())
+    return read_snapshot_partition({"order_snapshot": latest}, latest_date(latest))
 
 
 def maintained_path(spark: SparkSession, name: str, root: str) -> str:
@@ -304,11 +308,10 @@ def run_snapshot_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_snapshot_daily_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Bring the change-log table up to date, replacing the dates it holds, and return it."""
+    """Add the changes of new or changed dates to the change-log table and return it."""
     t = read_tables(spark, root)
-    path, changes = maintained_path(spark, "changes", root), snapshot_daily_changes(t)
-    write_dated(changes.checkpoint(), path, t["order_snapshot"].select("extract_date").distinct())
-    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+    log = merge_changes(spark, t["order_snapshot"], maintained_path(spark, "change_log", root))
+    return snapshot_daily_changes(t) if log is None else log           # None: no date is landed
 
 
 def run_order_state_history(spark: SparkSession, root: str) -> DataFrame:
@@ -436,6 +439,23 @@ def _extend_history(snap: DataFrame, history: DataFrame | None, last: dt.date |
     return merged.withColumn("current", F.col("valid_to") == F.lit(newest))
 
 
+def merge_changes(spark: SparkSession, snapshot: DataFrame, log_path: str) -> DataFrame | None:
+    """Bring the change-log table up to date with all dates of ``snapshot`` and
+    return it (None: no date is landed).
+
+    Changes are worked out only from the first date that is new, changed or gone
+    on, each against the date landed before it.  Changes of dates that are gone
+    go with them.
+    """
+    def extend(fresh: DataFrame, log: DataFrame | None, last: dt.date | None, newest: dt.date) -> DataFrame:
+        if log is None:
+            return snapshot_daily_changes({"order_snapshot": fresh})
+        since = snapshot.where(F.col("extract_date") >= F.lit(last))
+        return log.unionByName(snapshot_daily_changes({"order_snapshot": since}))
+
+    return _merge_version(spark, snapshot, log_path, extend)
+
+
 def snapshot_partition_counts_of_table(spark: SparkSession, table_name: str) -> DataFrame:
     """Partition inventory of a registered snapshot table, after registering
     date folders that exist in storage but not yet in the catalog."""

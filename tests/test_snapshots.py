@@ -217,7 +217,8 @@ def test_merges_follow_late_changed_and_removed_dates(spark, tmp_path):
               [(1, a), (2, other), (3, b)],               # the newest date is gone
               [(1, a), (3, a)]]                           # as at first
     for merge, read, plan in ((sn.merge_state_history, sn.read_history, sn.order_state_history),
-                              (sn.merge_current_state, sn.read_current_state, sn.snapshot_current_state)):
+                              (sn.merge_current_state, sn.read_current_state, sn.snapshot_current_state),
+                              (sn.merge_changes, sn.read_history, sn.snapshot_daily_changes)):
         path = str(tmp_path / plan.__name__)
         for rows in tables:
             snap = _landed(spark, rows)
@@ -227,28 +228,40 @@ def test_merges_follow_late_changed_and_removed_dates(spark, tmp_path):
 
 
 def test_changes_compare_kind_and_exact_value(spark, tmp_path):
-    before = ['{"id": 1, "a": "0012"}', '{"id": 2, "a": "3"}', '{"id": 3, "a": 9007199254740993}', '{"id": 4, "a": 3.0}']
-    after = ['{"id": 1, "a": "12"}', '{"id": 2, "a": 3}', '{"id": 3, "a": 9007199254740992}', '{"id": 4, "a": 3}']
+    before = ['{"id": 1, "a": "0012"}', '{"id": 2, "a": "3"}', '{"id": 3, "a": 9007199254740993}', '{"id": 4, "a": 3.0}',
+              '{"id": 5, "a": 1e2}', '{"id": 6, "a": 0.10}', '{"id": 7, "a": 1e-20}', '{"id": 8, "a": [1]}']
+    after = ['{"id": 1, "a": "12"}', '{"id": 2, "a": 3}', '{"id": 3, "a": 9007199254740992}', '{"id": 4, "a": 3}',
+             '{"id": 5, "a": 100}', '{"id": 6, "a": 1E-1}', '{"id": 7, "a": 2e-20}', '{"id": 8, "a": [1]}']
     t = {"order_snapshot": _landed(spark, [(1, x) for x in before] + [(2, x) for x in after])}
     assert sorted((r.id, r.change) for r in sn.snapshot_daily_changes(t).collect()) == [
-        (1, "update"), (2, "update"), (3, "update")]
+        (1, "update"), (2, "update"), (3, "update"), (7, "update")]
     path = str(tmp_path / "log")
     sn.append_changes(t, dt.date(2024, 1, 2), path)
-    assert spark.read.parquet(path).count() == 3
+    assert spark.read.parquet(path).count() == 4
     same = {"order_snapshot": _landed(spark, [(1, x) for x in before] + [(2, x) for x in before])}
     sn.append_changes(same, dt.date(2024, 1, 2), path)
     assert spark.read.parquet(path + "/extract_date=2024-01-02").count() == 0
 
 
 def test_only_json_objects_are_accepted(spark):
-    texts = ["{'id': 1}", '{"id": 2} junk', '{"id": 3}', "[1]", "", '{"id": 4}, {"id": 5}']
+    texts = ["{'id': 1}", '{"id": 2} junk', '{"id": 3}', "[1]", "", '{"id": 4}, {"id": 5}',
+             '{"id": 6}] junk', '{"id": 7}] {"id": 8}', '{"id": 9}, {}] [', "null", '"a"', '{"id": 10}}', ' [{"id": 11}] ']
     rows = sn.distinct_decoded(_landed(spark, [(1, x) for x in texts]))
     assert [r.id for r in rows.collect()] == [3]
 
 
+def test_rejects_are_counted_by_date(spark, odd_root):
+    t = read_tables(spark, odd_root)
+    want = t["order_snapshot"].agg(F.max("extract_date")).first()[0]
+    assert {r.extract_date for r in sn.run_read_snapshot_partition(spark, odd_root).collect()} == {want}
+    stored = spark.read.parquet(sn.maintained_path(spark, "rejects", odd_root)).where(F.col("extract_date") == want)
+    assert stored.drop("extract_date").collect() == sn.count_rejects(t["order_snapshot"]).where(
+        F.col("extract_date") == want).select("rejected_rows").collect()
+
+
 def test_jobs_keep_their_tables(spark, small_root):
     for name, job, plan in (("current_state", sn.run_snapshot_current_state, sn.snapshot_current_state),
-                            ("changes", sn.run_snapshot_daily_changes, sn.snapshot_daily_changes),
+                            ("change_log", sn.run_snapshot_daily_changes, sn.snapshot_daily_changes),
                             ("state_history", sn.run_order_state_history, sn.order_state_history)):
         want = sorted(plan(read_tables(spark, small_root)).collect(), key=str)
         for _ in range(2):
