@@ -24,6 +24,7 @@ from .payroll import MONEY, PIVOT_COLUMNS, contribution_pivot, live
 Tables = Mapping[str, DataFrame]
 
 CATEGORICAL = ["type_work_order_id", "production_unit_id", "project_id", "period_id", "culture_id"]
+LEAST_ORDERS = 25
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out for evaluation
 
 
@@ -54,8 +55,13 @@ def order_close_duration_model(t: Tables, max_iter: int = 30, max_depth: int = 5
     area with gradient-boosted trees, trained on closed orders outside the
     held-out bucket.  Returns every order with its prediction: columns
     ``work_order_id``, ``days_open`` (NULL while open), ``predicted_days``,
-    ``holdout``."""
-    data = order_duration_features(t)
+    ``holdout``.
+
+    Most orders close soon and a few stay open very long, so the trees learn the
+    logarithm of the days, and a leaf needs ``LEAST_ORDERS`` orders.  Predictions
+    are then scaled so that half of the training orders stay open longer than
+    predicted, which keeps the mean absolute error low."""
+    data = order_duration_features(t).withColumn("log_days", F.log1p("days_open"))
     # One indexer over all categorical columns: a single pass to learn the labels.
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
                             handleInvalid="keep")
@@ -63,13 +69,14 @@ def order_close_duration_model(t: Tables, max_iter: int = 30, max_depth: int = 5
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["planned_area"],
                                 outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="days_open", predictionCol="predicted_days",
-                       maxIter=max_iter, maxDepth=max_depth, seed=7)
+    gbt = GBTRegressor(featuresCol="features", labelCol="log_days", predictionCol="predicted_log",
+                       maxIter=max_iter, maxDepth=max_depth, minInstancesPerNode=LEAST_ORDERS, seed=7)
     train = data.where(F.col("days_open").isNotNull() & ~F.col("holdout"))
     model = Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(train)
-    scored = model.transform(data)
-    return scored.select("work_order_id", "days_open",
-                         F.greatest(F.col("predicted_days"), F.lit(0.0)).alias("predicted_days"), "holdout")
+    days = F.greatest(F.expm1("predicted_log"), F.lit(0.0))
+    scale = model.transform(train).where(days > 0).agg(F.percentile_approx(F.col("days_open") / days, 0.5, 1000)).first()[0]
+    scored = model.transform(data).withColumn("predicted_days", days * (1.0 if scale is None else scale))
+    return scored.select("work_order_id", "days_open", "predicted_days", "holdout")
 
 
 def duration_model_errors(scored: DataFrame) -> DataFrame:
@@ -159,10 +166,11 @@ def _z(value, mean, std) -> F.Column:
 
 
 def payroll_anomaly_scores(t: Tables) -> DataFrame:
-    """Score each live payroll line against the employee's earlier lines
-    (take-home pay) and against its department in the same period
-    (take-home pay, premiums, deductions).  ``score`` is the largest
-    absolute z-score; ``is_anomaly`` marks scores above 3."""
+    """Score each live payroll line against the employee's earlier lines and
+    against its department in the same period, each by take-home pay, premiums
+    and deductions.  ``score`` is the largest absolute z-score; ``is_anomaly``
+    marks scores above 3."""
+    measures = ("thp", "premiums", "deductions")
     lines = live(t["payroll_item"]).select(
         "id", "member_id", "periode", F.col("addin_department_name").alias("department"),
         F.col("total_payable").cast("double").alias("thp"),
@@ -171,17 +179,16 @@ def payroll_anomaly_scores(t: Tables) -> DataFrame:
         sum((F.coalesce(F.col(c), F.lit(0)) for c in DEDUCTION_COLUMNS[1:]),
             F.coalesce(F.col(DEDUCTION_COLUMNS[0]), F.lit(0))).cast("double").alias("deductions"))
     history = Window.partitionBy("member_id").orderBy("periode", "id").rowsBetween(Window.unboundedPreceding, -1)
-    lines = (lines.withColumn("emp_mean", F.avg("thp").over(history))
-             .withColumn("emp_std", F.stddev_samp("thp").over(history)))
+    lines = lines.withColumns({f"e_{name}_{c}": of(c).over(history) for c in measures
+                               for name, of in (("mean", F.avg), ("std", F.stddev_samp))})
     dept = (lines.groupBy("periode", "department")
-            .agg(*[F.avg(c).alias(f"d_mean_{c}") for c in ("thp", "premiums", "deductions")],
-                 *[F.stddev_samp(c).alias(f"d_std_{c}") for c in ("thp", "premiums", "deductions")]))
+            .agg(*[F.avg(c).alias(f"d_mean_{c}") for c in measures],
+                 *[F.stddev_samp(c).alias(f"d_std_{c}") for c in measures]))
     scored = lines.join(dept, ["periode", "department"], "inner").select(
         "id", "member_id", "periode", "department", "thp", "premiums", "deductions",
-        _z(F.col("thp"), F.col("emp_mean"), F.col("emp_std")).alias("z_employee_thp"),
-        *[_z(F.col(c), F.col(f"d_mean_{c}"), F.col(f"d_std_{c}")).alias(f"z_department_{c}")
-          for c in ("thp", "premiums", "deductions")])
-    zs = ["z_employee_thp", "z_department_thp", "z_department_premiums", "z_department_deductions"]
+        *[_z(F.col(c), F.col(f"{by[0]}_mean_{c}"), F.col(f"{by[0]}_std_{c}")).alias(f"z_{by}_{c}")
+          for by in ("employee", "department") for c in measures])
+    zs = [f"z_{by}_{c}" for by in ("employee", "department") for c in measures]
     score = F.greatest(*[F.coalesce(F.abs(F.col(z)), F.lit(0.0)) for z in zs])
     return scored.withColumn("score", score).withColumn("is_anomaly", F.col("score") > ANOMALY_THRESHOLD)
 

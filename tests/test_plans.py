@@ -45,6 +45,15 @@ def test_completion_scans_only_needed_view_columns(spark, small_root):
         assert "id_lanc" not in line and "area_cell_lanc" not in line
 
 
+@pytest.mark.parametrize("name", ["completion", "entry_progress"])
+def test_stored_plan_spares_the_view(spark, small_root, name):
+    t = read_tables(spark, small_root)
+    stored = REPORTS[name](reports.with_stored_plan(t))
+    assert "wo_view" not in plan_text(stored) and "wo_view" in plan_text(REPORTS[name](t))
+    want = REPORTS[name](t)
+    assert stored.exceptAll(want).isEmpty() and want.exceptAll(stored).isEmpty()
+
+
 def test_payroll_filters_reach_the_scan(spark, small_root):
     text = plan_text(payroll.monthly_payroll_report(read_tables(spark, small_root), "2026-05"))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
