@@ -14,7 +14,7 @@ Equal vectors are taken together first, so thousands of copies are one node.
 Defined results: vectors that are null, zero or hold null or non-finite
 components, and rows without a label or ``vec_id``, link with nothing and are
 their own component.  Vectors of different length never link.  Rows that repeat
-a ``vec_id`` count as copies of it.
+a ``vec_id`` count as copies of it.  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from fieldlake.llm.storage import Workspace
 COSINE = 0.98
 #: Vectors per shard and per block of queries, about.
 SHARD, QUERIES = 16_384, 2048
+#: Blocks of queries that one task puts to a shard; a label with more has several tasks for each of its shards.
+BLOCKS_PER_TASK = 4
 #: Links of a node (twice as many on the lowest layer), and the beam while building.
 LINKS, BUILD_BEAM = 12, 48
 #: First beam of a query, and the share of true links that an audit must find.
@@ -217,19 +219,20 @@ def near_vectors(table: DataFrame, cosine: float = COSINE, shard_rows: int = SHA
     kinds = distinct.groupBy("kind").agg(F.ceil(F.count("*") / shard_rows).alias("shards"),
                                          F.ceil(F.count("*") / QUERIES).alias("blocks"))
     nodes = work.save(distinct.join(kinds, "kind").withColumn("draw", F.xxhash64("id")).select(
-        "kind", "id", "copies", "v", "shards", F.pmod("draw", "shards").alias("shard"),
+        "kind", "id", "copies", "v", "shards", "blocks", F.pmod("draw", "shards").alias("shard"),
         F.pmod(F.xxhash64("draw"), "blocks").alias("block")), "nodes")
 
     def build(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id")
         graph = Graph(_unit(np.stack(group["v"].to_numpy())))
         data = pickle.dumps((group["id"].to_numpy(), graph))
-        return pd.DataFrame({"kind": [key[0]], "shard": [key[1]], "block": [-1], "data": [data]})
+        parts = -(-int(group["blocks"].iloc[0]) // BLOCKS_PER_TASK)
+        return pd.DataFrame({"kind": [key[0]], "shard": [key[1]], "parts": [parts], "data": [data]})
 
     def bundle(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         data = pickle.dumps((group["id"].to_numpy(), _unit(np.stack(group["v"].to_numpy()))))
         shards = int(group["shards"].iloc[0])
-        return pd.DataFrame({"kind": [key[0]] * shards, "shard": range(shards), "block": key[1], "data": data})
+        return pd.DataFrame({"kind": [key[0]], "shards": [shards], "block": [key[1]], "data": [data]})
 
     def query(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = ids = None
@@ -245,12 +248,14 @@ def near_vectors(table: DataFrame, cosine: float = COSINE, shard_rows: int = SHA
                 a, b = asked[a[exact]], ids[b[exact]]
                 yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
-    kind = nodes.select(F.xxhash64("kind").alias("kind"), "id", "v", "shards", "shard", "block")
-    schema = "kind long, shard long, block long, data binary"
-    graphs = kind.groupBy("kind", "shard").applyInPandas(build, schema)
-    queries = kind.groupBy("kind", "block").applyInPandas(bundle, schema)
-    found = graphs.union(queries).repartition("kind", "shard").sortWithinPartitions("kind", "shard", "block").mapInArrow(
-        query, "a long, b long")
+    kind = nodes.select(F.xxhash64("kind").alias("kind"), "id", "v", "shards", "shard", "blocks", "block")
+    graphs = kind.groupBy("kind", "shard").applyInPandas(build, "kind long, shard long, parts long, data binary").select(
+        "kind", "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(-1).alias("block"), "data")
+    queries = kind.groupBy("kind", "block").applyInPandas(bundle, "kind long, shards long, block long, data binary").select(
+        "kind", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
+        F.expr(f"block div {BLOCKS_PER_TASK}").alias("part"), "block", "data")
+    task = ["kind", "shard", "part"]
+    found = graphs.union(queries).repartition(*task).sortWithinPartitions(*task, "block").mapInArrow(query, "a long, b long")
     both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     links = work.save(found.select(F.explode(both).alias("link")).select("link.*").distinct(), "links")
 
