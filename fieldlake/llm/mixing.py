@@ -37,8 +37,8 @@ from fieldlake.llm.storage import Workspace, set_names_aside
 BLOCK_CHARS = 1 << 16
 #: Sources with at least one in so many slots are scheduled together, in a cycle of so many slots.
 FREQUENT, CYCLE = 256, 8192
-#: Text that one task orders, in characters, about.
-TASK_CHARS = 1 << 24
+#: Text that is put in order at once, in characters, about.
+TASK_CHARS = 1 << 22
 _PLACES = ["mix_slot", "mix_release", "mix_deadline"]
 
 
@@ -101,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | dict[str | None, float], d
         F.lit(plan), "array<struct<s: string, i: long, r: long, d: long, at: long>>")).alias("p")).select("p.*"))
     share = F.from_json(F.lit(json.dumps(shares)), "map<string, long>")
 
-    # running text of a source: within buckets that fit a task first, then over the buckets
+    # running text of a source: within buckets first, then over the buckets
     draw = F.xxhash64(F.lit("mix"), "doc_id")
     placed = aside.withColumns({"key": key, "draw": draw, "chars": chars,
                                 "bucket": F.pmod(draw, F.lit(size // TASK_CHARS + 1))})
