@@ -39,10 +39,10 @@ def envelope_struct(df: DataFrame) -> Column:
     return F.struct(*[_finite(F.col(f.name), f.dataType).alias(f.name.lower()) for f in df.schema.fields])
 
 
-def to_envelope(df: DataFrame) -> DataFrame:
-    """One ``json_field`` row per input row."""
+def to_envelope(df: DataFrame, *more: Column) -> DataFrame:
+    """One ``json_field`` row per input row, with further columns if asked for."""
     check_unique_columns(df)
-    return df.select(F.to_json(envelope_struct(df), ENVELOPE_JSON_OPTIONS).alias(ENVELOPE_COLUMN))
+    return df.select(F.to_json(envelope_struct(df), ENVELOPE_JSON_OPTIONS).alias(ENVELOPE_COLUMN), *more)
 
 
 def from_envelope(envelopes: DataFrame, schema: T.StructType) -> DataFrame:

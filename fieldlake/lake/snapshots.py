@@ -76,31 +76,47 @@ class LandingRun:
     that reports can be computed from the very rows that the run lands.
     """
 
-    def __init__(self, spark: SparkSession, lake_root: str, extract_date: dt.date, database: str = DEFAULT_DATABASE):
+    def __init__(self, spark: SparkSession, lake_root: str, extract_date: dt.date | None = None,
+                 database: str = DEFAULT_DATABASE):
         self.spark, self.lake_root, self.extract_date = spark, lake_root.rstrip("/"), extract_date
-        self.database, self.run, self.tables = check_identifier(database), run_id(), []
+        self.database, self.run, self.written = check_identifier(database), run_id(), []
 
-    def write(self, envelopes: DataFrame, table: str) -> None:
-        """Write the full copy of one table to the run's own folder."""
-        check_targets([*self.tables, table])
+    def write(self, envelopes: DataFrame, table: str, extract_date: dt.date | None = None) -> None:
+        """Write the full copy of one table to the run's own folder, under the
+        run's date or another."""
+        date = extract_date or self.extract_date
+        check_targets([*[t for t, d in self.written if d == date], table])
         (envelopes.select(ENVELOPE_COLUMN).write.option("compression", "snappy")
-         .parquet(landing_path(self.lake_root, table, self.run, self.extract_date)))
-        self.tables.append(table)
-
-    def read(self, table: str) -> DataFrame:
+         .parquet(landing_path(self.lake_root, table, self.run, date)))
+        self.written.append((table, date))
+
+    def write_dates(self, envelopes: DataFrame, table: str, dates: Sequence[dt.date]) -> None:
+        """Write several dates of one table in one go; ``envelopes`` have an
+        ``extract_date``, and a date without rows lands empty."""
+        check_identifier(table)
+        (envelopes.where(F.col(PARTITION_COLUMN).isin(list(dates))).select(ENVELOPE_COLUMN, PARTITION_COLUMN)
+         .write.option("compression", "snappy").partitionBy(PARTITION_COLUMN)
+         .parquet(f"{self.lake_root}/{table}/run-{self.run}"))
+        empty = self.spark.createDataFrame([], f"{ENVELOPE_COLUMN} string")
+        for date in dates:          # adds no rows where there are some
+            empty.write.mode("append").parquet(landing_path(self.lake_root, table, self.run, date))
+        self.written += [(table, date) for date in dates]
+
+    def read(self, table: str, extract_date: dt.date | None = None) -> DataFrame:
         """The envelopes that this run wrote for ``table``."""
         return self.spark.read.schema(f"{ENVELOPE_COLUMN} string").parquet(
-            landing_path(self.lake_root, table, self.run, self.extract_date))
+            landing_path(self.lake_root, table, self.run, extract_date or self.extract_date))
 
     def publish(self) -> DataFrame:
         """Mark the run as complete and switch the tables' partitions to it:
-        ``dataset``, ``rows_landed`` and ``extract_date`` of each table."""
-        counts = [self.read(table).agg(F.count("*").alias("rows_landed")).select(
-            F.lit(table).alias("dataset"), "rows_landed", F.lit(self.extract_date).alias(PARTITION_COLUMN),
-            F.lit(self.run).alias("run")) for table in self.tables]
+        ``dataset``, ``rows_landed`` and ``extract_date`` of each table and date."""
+        counts = [self.read(table, date).agg(F.count("*").alias("rows_landed")).select(
+            F.lit(table).alias("dataset"), "rows_landed", F.lit(date).alias(PARTITION_COLUMN),
+            F.lit(self.run).alias("run")) for table, date in self.written]
         path = f"{self.lake_root}/{_LOG}/run-{self.run}"
         reduce(DataFrame.unionByName, counts).coalesce(1).write.parquet(path)
-        switch_partitions(self.spark, self.lake_root, self.tables, self.extract_date, self.database)
+        switch_partitions(self.spark, self.lake_root, sorted({t for t, _ in self.written}),
+                          sorted({d for _, d in self.written}), self.database)
         return self.spark.read.schema(_LOG_COLUMNS).parquet(path).drop("run")
 
 
@@ -114,14 +130,14 @@ def landings(spark: SparkSession, lake_root: str) -> DataFrame:
         return spark.createDataFrame([], _LOG_COLUMNS)       # nothing has landed yet
 
 
-def switch_partitions(spark: SparkSession, lake_root: str, tables: Sequence[str], extract_date: dt.date | None = None,
+def switch_partitions(spark: SparkSession, lake_root: str, tables: Sequence[str], dates: Sequence[dt.date] | None = None,
                       database: str = DEFAULT_DATABASE) -> None:
-    """Set the partitions of ``tables``, of one date or of all, to the newest
+    """Set the partitions of ``tables``, of some dates or of all, to the newest
     complete landing.  One row per table and date reaches the Spark driver, as
     many as the catalog lists."""
     log = landings(spark, lake_root).where(F.col("dataset").isin(list(tables)))
-    if extract_date is not None:
-        log = log.where(F.col(PARTITION_COLUMN) == extract_date)
+    if dates is not None:
+        log = log.where(F.col(PARTITION_COLUMN).isin(list(dates)))
     newest = log.groupBy("dataset", PARTITION_COLUMN).agg(F.max("run").alias("run")).collect()
     names = {table: create_table(spark, lake_root, table, database) for table in tables}
     for table, date, run in newest:

@@ -91,9 +91,9 @@ def bpjs_contribution_pivot(t: Tables, period) -> DataFrame:
     return contribution_pivot(t, period).select("payroll_data_item_id", "member_id", *PIVOT_COLUMNS)
 
 
-def _report(items: DataFrame, contributions: DataFrame) -> DataFrame:
+def _report(items: DataFrame, contributions: DataFrame, *keys: str) -> DataFrame:
     """Join payroll lines to their contribution group (same periode, line id
-    and member) and compute the report's 28 columns."""
+    and member) and compute the report's 28 columns, after the ``keys`` asked for."""
     c = contributions.withColumnRenamed("payroll_data_item_id", "id")
     rows = items.join(c, ["periode", "id", "member_id"], "left")
     col = F.col
@@ -106,7 +106,7 @@ def _report(items: DataFrame, contributions: DataFrame) -> DataFrame:
     pinjaman = col("addin_loan_deduction") + col("overpayment")
     total_potongan = pinjaman + kesehatan + jamsostek + col("addin_pph21_deduction") + col("addin_rupiah_mangkir")
     return rows.select(
-        "periode",
+        *keys, "periode",
         col("addin_department_name").alias("department"),
         col("work_location_name").alias("afdeling"),
         "employee_id",
@@ -160,6 +160,50 @@ def monthly_payroll_all_periods(t: Tables) -> DataFrame:
     return _report(live(t["payroll_item"]), contribution_pivot(t))
 
 
+def employee_annual_statement(t: Tables) -> DataFrame:
+    """Income, deductions, income tax and take-home pay of each employee and
+    year, over all live payroll lines of the monthly reports.  ``incomplete_lines``
+    counts lines without a total, which the sums leave out."""
+    lines = _report(live(t["payroll_item"]), contribution_pivot(t), "member_id")
+    missing = F.col("total_income").isNull() | F.col("total_potongan").isNull()
+    return lines.groupBy("member_id", F.substring("periode", 1, 4).alias("year")).agg(
+        F.countDistinct("periode").alias("months"),
+        *[F.sum(c).cast(MONEY).alias(c) for c in ("total_income", "total_potongan", "pph21", "thp")],
+        F.count_if(missing).alias("incomplete_lines"))
+
+
+MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+
+
+def payroll_restatements(t: Tables) -> DataFrame:
+    """Payroll lines that changed after their month was last reported.
+
+    A month is reported up to the end of the month after it.  The report as it was
+    then, from lines created by then and with later deletions undone, is compared
+    with the report of today, over all months at once: a line is ``added``,
+    ``removed`` or ``changed``."""
+    is_month = F.col("periode").rlike(MONTH)
+    # only months are parsed
+    first_day = F.to_date(F.concat(F.when(is_month, F.col("periode")), F.lit("-01")))
+    closed = F.add_months(first_day, 2).cast("timestamp_ntz")
+    items, lines = (t[name].where(is_month) for name in ("payroll_item", "bpjs_detail"))
+    undone = F.when(F.col("deleted_at") < closed, F.col("deleted_at")).alias("deleted_at")
+
+    def report(items: DataFrame, lines: DataFrame, state: str) -> DataFrame:
+        rows = _report(live(items), contribution_pivot({"bpjs_detail": lines}), "id", "member_id")
+        return rows.select("id", F.struct(*[c for c in rows.columns if c != "id"]).alias(state))
+
+    now = report(items, lines, "now")
+    then = report(items.where(F.col("created_at") < closed).withColumn("deleted_at", undone),
+                  lines.withColumn("deleted_at", undone), "reported")
+    both = now.join(then, "id", "full_outer").where(~F.col("now").eqNullSafe(F.col("reported")))
+    change = F.when(F.col("reported").isNull(), "added").when(F.col("now").isNull(), "removed").otherwise("changed")
+    return both.select("id", F.coalesce("now.periode", "reported.periode").alias("periode"),
+                       F.coalesce("now.member_id", "reported.member_id").alias("member_id"), change.alias("change"),
+                       *[F.col(f"{state}.{c}").alias(f"{c}_{state}") for c in ("total_income", "total_potongan", "thp")
+                         for state in ("reported", "now")])
+
+
 def live_payroll_previous_month(t: Tables, as_of) -> DataFrame:
     """Live payroll lines of the last complete month before ``as_of`` (a
     date or a date Column)."""
@@ -399,6 +443,10 @@ FROM payroll_item WHERE deleted_at IS NULL GROUP BY 1, 2"""
 # Period-parameterised jobs run for the latest period that has live payroll
 # lines, so a backfilled history always yields a report.
 
+def run_employee_annual_statement(spark: SparkSession, root: str) -> DataFrame:
+    return employee_annual_statement(read_tables(spark, root))
+
+
 def run_monthly_payroll_report(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
     return monthly_payroll_report(t, latest_period(t))
@@ -446,3 +494,32 @@ def run_late_payroll_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 def run_headcount_by_department(spark: SparkSession, root: str) -> DataFrame:
     return headcount_by_department(read_tables(spark, root))
+
+
+EMPLOYEE_ANNUAL_STATEMENT_SQL = f"""WITH r AS ({MONTHLY_PAYROLL_ALL_PERIODS_SQL.replace(
+    "SELECT periode, addin_department_name", "SELECT member_id, periode, addin_department_name")})
+SELECT member_id, periode[1:4] AS year, count(DISTINCT periode) AS months,
+  CAST(sum(total_income) AS DECIMAL(38,2)) AS total_income, CAST(sum(total_potongan) AS DECIMAL(38,2)) AS total_potongan,
+  CAST(sum(pph21) AS DECIMAL(38,2)) AS pph21, CAST(sum(thp) AS DECIMAL(38,2)) AS thp,
+  count(*) FILTER (WHERE total_income IS NULL OR total_potongan IS NULL) AS incomplete_lines
+FROM r GROUP BY 1, 2"""
+
+_KEYED_REPORT_SQL = MONTHLY_PAYROLL_ALL_PERIODS_SQL.replace(
+    "SELECT periode, addin_department_name", "SELECT id, member_id, periode, addin_department_name")
+_REPORTED_REPORT_SQL = _KEYED_REPORT_SQL.replace("FROM payroll_item p", "FROM items_then p").replace(
+    "FROM bpjs_detail", "FROM lines_then")
+_CLOSED_SQL = "CAST(CAST(periode || '-01' AS DATE) + INTERVAL 2 MONTH AS TIMESTAMP)"
+
+PAYROLL_RESTATEMENTS_SQL = f"""WITH items_then AS (
+  SELECT * REPLACE (CASE WHEN deleted_at < {_CLOSED_SQL} THEN deleted_at END AS deleted_at) FROM payroll_item
+  WHERE created_at < {_CLOSED_SQL}),
+lines_then AS (
+  SELECT * REPLACE (CASE WHEN deleted_at < {_CLOSED_SQL} THEN deleted_at END AS deleted_at) FROM bpjs_detail),
+n AS ({_KEYED_REPORT_SQL}), r AS ({_REPORTED_REPORT_SQL}),
+changed AS (SELECT id FROM ((SELECT * FROM n EXCEPT SELECT * FROM r) UNION ALL (SELECT * FROM r EXCEPT SELECT * FROM n)))
+SELECT id, coalesce(n.periode, r.periode) AS periode, coalesce(n.member_id, r.member_id) AS member_id,
+  CASE WHEN r.periode IS NULL THEN 'added' WHEN n.periode IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  r.total_income AS total_income_reported, n.total_income AS total_income_now,
+  r.total_potongan AS total_potongan_reported, n.total_potongan AS total_potongan_now,
+  r.thp AS thp_reported, n.thp AS thp_now
+FROM n FULL JOIN r USING (id) WHERE id IN (SELECT id FROM changed)"""

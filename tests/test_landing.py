@@ -197,3 +197,32 @@ def test_payroll_lands_the_previous_month_by_default(spark, small_root, scratch)
     landed = landing.land_payroll_report_monthly(spark, small_root, lake_dir=tempfile.mkdtemp(dir=scratch),
                                                  as_of=dt.date(2026, 6, 30))
     assert {r.extract_date for r in landed.select("extract_date").distinct().collect()} == {dt.date(2026, 5, 1)}
+
+
+def test_restated_months_land_again(spark, small_root, lake_dir):
+    from fieldlake.plans import payroll
+    t = read_tables(spark, small_root)
+    months = sorted(r.periode for r in t["payroll_item"].select("periode").distinct().collect())
+    restated = {r.periode for r in payroll.payroll_restatements(t).select("periode").distinct().collect()}
+    old = next(m for m in months if m in restated)
+    other = next((m for m in months if m not in restated), None)
+    marker = spark.createDataFrame([("as landed before",)], "text string")
+    for month in filter(None, (old, other)):
+        lake.land_snapshot(spark, marker, lake_dir, "monthly_payroll_report", dt.date.fromisoformat(month + "-01"))
+    found = landing.land_payroll_restatements(spark, small_root, lake_dir)
+    assert {r.periode for r in found.collect()} == restated
+    landed = _counts(spark, "lake.monthly_payroll_report")
+    assert set(landed) == {dt.date.fromisoformat(m + "-01") for m in restated | ({other} - {None})}
+    report = payroll.monthly_payroll_report(t, old)
+    now = lake.read_partition(spark, "lake.monthly_payroll_report", dt.date.fromisoformat(old + "-01")).select("json_field")
+    assert now.exceptAll(to_envelope(report)).isEmpty() and to_envelope(report).exceptAll(now).isEmpty()
+    if other:
+        assert landed[dt.date.fromisoformat(other + "-01")] == 1
+
+
+def test_dates_without_rows_land_empty(spark, lake_dir):
+    rows = spark.createDataFrame([("{}", D1), ("{}", D1)], "json_field string, extract_date date")
+    run = lake.LandingRun(spark, lake_dir)
+    run.write_dates(rows, "dates", [D1, D2])
+    assert {r.extract_date: r.rows_landed for r in run.publish().collect()} == {D1: 2, D2: 0}
+    assert _counts(spark, "lake.dates") == {D1: 2}

@@ -27,9 +27,11 @@ CASES = [
     (payroll.bpjs_reconciliation, payroll.BPJS_RECONCILIATION_SQL),
     (payroll.late_payroll_corrections, payroll.LATE_PAYROLL_CORRECTIONS_SQL),
     (payroll.headcount_by_department, payroll.HEADCOUNT_BY_DEPARTMENT_SQL),
+    (payroll.employee_annual_statement, payroll.EMPLOYEE_ANNUAL_STATEMENT_SQL),
+    (payroll.payroll_restatements, payroll.PAYROLL_RESTATEMENTS_SQL),
 ]
 IDS = ["monthly", "all_periods", "pivot", "previous_month", "thp", "department", "mom", "reissued",
-       "reconciliation", "late", "headcount"]
+       "reconciliation", "late", "headcount", "annual", "restatements"]
 
 
 @pytest.mark.parametrize("plan,sql", CASES, ids=IDS)
