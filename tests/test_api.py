@@ -202,3 +202,22 @@ def test_only_web_addresses_are_fetched(spark, tmp_path):
     requests = requests_from_responses(rows)
     got = fetch_requests(requests, str(tmp_path / "out")).collect()
     assert [r.request_id for r in got] == [1] and got[0].body is None and "only http" in got[0].error
+
+
+def test_weather_series_takes_the_newest_values(spark, odd_root):
+    t = read_tables(spark, odd_root)
+    asked = {r.request_id: r.requested_at for r in api.unique_responses(t).collect()}
+    best, responses = {}, {}
+    for r in api.station_readings_flat(t).collect():
+        if r.station is None or r.reading_time is None:
+            continue
+        key, rank = (r.station, r.reading_time), (asked[r.request_id], r.request_id, r.seq is not None, r.seq or 0)
+        responses.setdefault(key, set()).add(r.request_id)
+        if key not in best or rank > best[key][0]:
+            best[key] = rank, r.temp, r.rain
+    want, last = set(), {}
+    for station, time in sorted(best):
+        gap = int((time - last[station]).total_seconds() // 60) if station in last else None
+        want.add((station, time, *best[station, time][1:], len(responses[station, time]), gap))
+        last[station] = time
+    assert {tuple(r) for r in api.station_weather_series(t).collect()} == want and want
