@@ -40,7 +40,7 @@ BLOCKS_PER_TASK = 4
 #: Links of a node (twice as many on the lowest layer), and the beam while building.
 LINKS, BUILD_BEAM = 12, 48
 #: First beam of a query, and the share of true links that an audit must find.
-BEAM, RECALL = 24, 0.995
+BEAM, RECALL = 96, 0.995
 #: Queries of a block, and vectors of a shard, in an audit.
 _AUDITED, _OWN = 128, 512
 
@@ -186,7 +186,8 @@ class Graph:
             ids, sims = self.search(queries[left], beam)
             hit = (ids >= 0) & (sims >= near)
             known = np.isin(left, audit)
-            want = truth[np.searchsorted(audit, left[known])]
+            # a beam full of links is no failure of the others: its query gets a wider one below
+            want = np.minimum(truth[np.searchsorted(audit, left[known])], beam)
             passed = hit[known].sum() >= recall * want.sum()
             done = ~hit.all(1) & passed
             rows, columns = np.nonzero(hit & done[:, None])
