@@ -193,7 +193,7 @@ class Graph:
             rows, columns = np.nonzero(hit & done[:, None])
             found.append((left[rows], self.layers[-1][0][ids[rows, columns]]))
             left, beam = left[~done], beam * (2 if passed else 4)
-            if beam * len(left) > 1 << 20:
+            if 16 * beam > len(self.vectors):         # comparing with the whole shard costs less
                 break
         for at in range(0, len(left), 256):           # as wide as the shard
             rows, columns = np.nonzero(queries[left[at:at + 256]] @ self.vectors.T >= near)
