@@ -7,7 +7,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldlake.llm.passages import remove_repeats, unrepeated_documents
 
