@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,51 +200,50 @@ INTEGRITY_CHECKS = [
     ("work_process", "parent_id", "work_process", "id", "id"),
     ("cell_area", "cell_id", "land_layer", "id", "id"),
 ]
+_PARENTS = sorted({parent for _, _, parent, _, _ in INTEGRITY_CHECKS})
 
 
-def _references(t: Tables, keep_key: bool) -> DataFrame:
-    """Every non-NULL reference of every check as (table_name, column_name,
-    parent_table, value[, row_key]); each child table is scanned once, its
-    reference columns unpivoted into rows."""
+def _references(t: Tables, *keep: str) -> DataFrame:
+    """Every non-NULL reference as its check's number, its parent table's
+    number and ``value``, with the child's ``row_key`` if kept; each child table
+    is scanned once."""
     by_child: dict[str, list] = {}
-    for child, column, parent, _, key in INTEGRITY_CHECKS:
-        by_child.setdefault(child, []).append((column, parent, key))
-    parts = []
-    for child, refs in by_child.items():
-        key = refs[0][2]
-        cols = [F.col(c).cast("bigint").alias(f"_r{i}") for i, (c, _, _) in enumerate(refs)]
-        wide = t[child].select(F.col(key).alias("row_key"), *cols)
-        stacked = wide.unpivot(["row_key"], [f"_r{i}" for i in range(len(refs))], "_slot", "value")
-        slot_column = F.create_map(*[F.lit(x) for i, (c, _, _) in enumerate(refs) for x in (f"_r{i}", c)])
-        slot_parent = F.create_map(*[F.lit(x) for i, (_, p, _) in enumerate(refs) for x in (f"_r{i}", p)])
-        column_name = slot_column[F.col("_slot")]
-        parent_table = slot_parent[F.col("_slot")]
-        part = stacked.where(F.col("value").isNotNull()).select(
-            F.lit(child).alias("table_name"), column_name.alias("column_name"),
-            parent_table.alias("parent_table"), "value", *(["row_key"] if keep_key else []))
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for i, (child, column, parent, _, key) in enumerate(INTEGRITY_CHECKS):
+        ref = F.struct(F.lit(i).alias("check"), F.lit(_PARENTS.index(parent)).alias("parent"),
+                       F.col(column).cast("bigint").alias("value"))
+        by_child.setdefault((child, key), []).append(ref)
+    parts = [t[child].select(F.col(key).alias("row_key"), F.inline(F.array(*refs)))
+             .where(F.col("value").isNotNull()).select(*keep, "check", "parent", "value")
+             for (child, key), refs in by_child.items()]
+    return reduce(DataFrame.unionByName, parts)
+
 
+def _counted_references(t: Tables) -> DataFrame:
+    """One row per check and value: ``check``, ``value``, ``rows`` that hold it, and
+    ``found``, NULL if no parent row has it."""
+    keys = reduce(DataFrame.unionByName, [
+        t[parent].select(F.lit(_PARENTS.index(parent)).alias("parent"), F.col(column).cast("bigint").alias("value"))
+        for parent, column in sorted({(parent, column) for _, _, parent, column, _ in INTEGRITY_CHECKS})])
+    counted = _references(t).groupBy("check", "parent", "value").agg(F.count("*").alias("rows"))
+    # hash joins hold one side only, and sort neither
+    return counted.join(keys.distinct().withColumn("found", F.lit(True)).hint("shuffle_hash"), ["parent", "value"], "left")
 
-def _parent_keys(t: Tables) -> DataFrame:
-    """Distinct key values of every parent table, tagged with its name."""
-    parents = sorted({(parent, col) for _, _, parent, col, _ in INTEGRITY_CHECKS})
-    parts = [t[p].select(F.lit(p).alias("parent_table"), F.col(c).cast("bigint").alias("value")) for p, c in parents]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct().withColumn("_found", F.lit(True))
+
+def _check_names(t: Tables) -> DataFrame:
+    return t["work_order"].sparkSession.createDataFrame(
+        [(i, child, column) for i, (child, column, *_) in enumerate(INTEGRITY_CHECKS)],
+        "check int, table_name string, column_name string")
 
 
 def dangling_references(t: Tables) -> DataFrame:
     """Every child row whose non-NULL reference names no parent row:
-    ``table_name``, ``column_name``, ``row_key`` (the child's key), ``value``."""
-    refs = _references(t, keep_key=True)
-    return (refs.join(_parent_keys(t).drop("_found"), ["parent_table", "value"], "left_anti")
-            .select("table_name", "column_name", "row_key", "value"))
+    ``table_name``, ``column_name``, ``row_key`` (the child's key), ``value``.
+
+    The values are judged once each; the rows then only pass by the dangling
+    values, so a value that very many rows share takes no memory."""
+    values = _counted_references(t).where(F.col("found").isNull()).select("check", "value")
+    return (_references(t, "row_key").join(values.hint("shuffle_hash"), ["check", "value"])
+            .join(F.broadcast(_check_names(t)), "check").select("table_name", "column_name", "row_key", "value"))
 
 
 def reference_integrity_audit(t: Tables, quarantine_path: str | None = None,
@@ -251,26 +251,19 @@ def reference_integrity_audit(t: Tables, quarantine_path: str | None = None,
     """Checked and dangling row counts per reference.
 
     All checks run in one plan: each child table is scanned once with its
-    reference columns unpivoted, references are pre-aggregated per value
+    reference columns turned into rows, references are pre-aggregated per value
     (so a value used by millions of rows, such as one standing work order,
     becomes one row per task before the shuffle), and one join against the
-    tagged parent keys decides which values dangle.
+    parent keys decides which values dangle.
 
     With ``quarantine_path`` the dangling rows are written there (Parquet,
     a new folder).  With ``max_dangling_rows`` the run fails when more
     dangling rows than that are found.
     """
-    counted = (_references(t, keep_key=False)
-               .groupBy("table_name", "column_name", "parent_table", "value")
-               .agg(F.count(F.lit(1)).alias("_n")))
-    joined = counted.join(_parent_keys(t), ["parent_table", "value"], "left")
-    totals = (joined.groupBy("table_name", "column_name")
-              .agg(F.sum("_n").alias("checked_rows"),
-                   F.sum(F.when(F.col("_found").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("dangling_rows")))
-    spark = t["work_order"].sparkSession
-    checks = spark.createDataFrame([(c, col) for c, col, _, _, _ in INTEGRITY_CHECKS],
-                                   "table_name string, column_name string")
-    out = (checks.join(totals, ["table_name", "column_name"], "left")
+    totals = (_counted_references(t).groupBy("check")
+              .agg(F.sum("rows").alias("checked_rows"),
+                   F.sum(F.when(F.col("found").isNull(), F.col("rows"))).alias("dangling_rows")))
+    out = (_check_names(t).join(totals, "check", "left")
            .select("table_name", "column_name",
                    F.coalesce(F.col("checked_rows"), F.lit(0)).cast("bigint").alias("checked_rows"),
                    F.coalesce(F.col("dangling_rows"), F.lit(0)).cast("bigint").alias("dangling_rows")))

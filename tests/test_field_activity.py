@@ -97,3 +97,19 @@ def test_integrity_quarantine_and_threshold(spark, odd_root, scratch):
     assert spark.read.parquet(path).count() == total
     with pytest.raises(ValueError):
         fa.reference_integrity_audit(t, max_dangling_rows=total - 1)
+
+
+def test_dangling_rows_of_a_shared_value_are_not_sorted(spark, small_root):
+    source = read_tables(spark, small_root)
+    t = {name: source[name] for name in {check[0] for check in fa.INTEGRITY_CHECKS} | {check[2] for check in fa.INTEGRITY_CHECKS}}
+    t["wo_entry"] = spark.range(5000).select("id", F.lit(-1).cast("bigint").alias("work_order_id"))     # no such order
+    rows = fa.dangling_references(t)
+    found = rows.where("table_name = 'wo_entry'")
+    assert found.agg(F.count("*"), F.countDistinct("row_key"), F.min("value"), F.max("value")).first() == (5000, 5000, -1, -1)
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")            # plan as for large tables
+    try:
+        plan = fa.dangling_references(t)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
