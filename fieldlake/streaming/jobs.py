@@ -166,9 +166,11 @@ def stream_xml_landing(spark: SparkSession, root: str, out_dir: str | None = Non
     Requests are de-duplicated over the whole stream (state keyed by
     request_id), so a retried copy arriving later adds nothing.  Each
     micro-batch writes its converted rows and its quarantined bodies into
-    folders of its batch id."""
+    folders of its batch id.  Rows are dealt to tasks by day first, so that a
+    day gets one file, or a few if it is large, and not one from every task."""
     ck, out = _names(spark, "xml_landing", root, out_dir, ck_dir)
-    source = read_stream(spark, f"{root}/api_response.parquet").dropDuplicates(["request_id"])
+    source = (read_stream(spark, f"{root}/api_response.parquet")
+              .select("request_id", "requested_at", "status_code", "content_type", "body").dropDuplicates(["request_id"]))
     rows = (source.where(F.lower("content_type").contains("xml")
                          & (F.col("status_code") >= 200) & (F.col("status_code") <= 299))
             .select("request_id", daily_label(F.col("requested_at")).alias("extract_date"),
@@ -178,6 +180,7 @@ def stream_xml_landing(spark: SparkSession, root: str, out_dir: str | None = Non
         batch = batch.select("request_id", "extract_date", F.col("c.json").alias("json_field"),
                              F.col("c.error").alias("error")).persist()
         (batch.where(F.col("error").isNull()).select("request_id", "json_field", "extract_date")
+         .repartitionByRange("extract_date", "request_id")
          .write.mode("overwrite").partitionBy("extract_date").parquet(f"{out}/landed/{BATCH_COLUMN}={batch_id}"))
         (batch.where(F.col("error").isNotNull()).select("request_id", "error", "extract_date")
          .write.mode("overwrite").parquet(f"{out}/quarantine/{BATCH_COLUMN}={batch_id}"))

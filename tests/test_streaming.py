@@ -3,6 +3,7 @@ final tables must equal the batch answers over the whole table."""
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -84,6 +85,18 @@ def test_xml_landing_deduplicates_across_restarts(spark, odd_root, scratch):
     _same(result, want)
 
 
+def test_xml_landing_writes_few_files_per_day(spark, scratch):
+    root = tempfile.mkdtemp(dir=scratch)
+    out, ck = _dirs(scratch)
+    days, partitions = 10, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (spark.range(40 * days).select(                                         # made-up responses, 40 a day
+        F.col("id").alias("request_id"), F.expr(f"timestamp_ntz'2026-01-01 00:00:00' + make_interval(0, 0, 0, int(id % {days}))")
+        .alias("requested_at"), F.lit(200).alias("status_code"), F.lit("text/xml").alias("content_type"), F.lit("<a/>").alias("body"))
+     .write.parquet(f"{root}/api_response.parquet"))
+    assert jobs.stream_xml_landing(spark, root, out, ck).count() == 40 * days
+    assert len(glob.glob(f"{out}/landed/*/*/*.parquet")) <= days + partitions
+
+
 def test_payroll_live_lines_any_order(spark, odd_root, scratch):
     root, arrive = _split_source(odd_root, "payroll_item", 4, scratch, key=[("created_at", "descending")])
     out, ck = _dirs(scratch)
