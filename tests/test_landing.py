@@ -4,11 +4,13 @@ multi-dataset runs and report landing."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,20 @@ def test_lost_catalog_comes_back(spark, lake_dir):
     assert _counts(spark, name) == {D1: 2, D2: 4, dt.date(2026, 5, 3): 9}
 
 
+def test_landed_envelopes_are_stored_densely(spark, lake_dir):
+    name = lake.land_snapshot(spark, spark.range(5).select("id"), lake_dir, "dense", D1)
+    for file in spark.table(name).inputFiles():
+        assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_dated_rows_come_in_few_files(spark, lake_dir):
+    days = 10
+    rows = spark.range(400).repartition(8).select("id", F.date_add(F.lit(D1), (F.col("id") % days).cast("int")).alias("extract_date"))
+    lake.write_dated(rows, f"{lake_dir}/dated")
+    assert spark.read.parquet(f"{lake_dir}/dated").count() == 400
+    assert len(glob.glob(f"{lake_dir}/dated/*/*.parquet")) == days
+
+
 def test_datasets_appear_together(spark, lake_dir):
     good, bad = spark.range(3).select("id"), spark.range(3).select(F.raise_error(F.lit("stop here")).alias("id"))
     lake.land_many(spark, {"one": good, "two": good}, ["one", "two"], lake_dir, D1)
