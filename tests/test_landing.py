@@ -23,7 +23,11 @@ D1, D2 = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
 
 
 @pytest.fixture()
-def lake_dir(scratch):
+def lake_dir(spark, scratch):
+    if spark.catalog.databaseExists("lake"):                # tables of earlier tests lie in folders of their own
+        for table in spark.catalog.listTables("lake"):
+            if not table.isTemporary:
+                spark.sql(f"DROP TABLE lake.{table.name}")
     return tempfile.mkdtemp(prefix="lake-", dir=scratch)
 
 
@@ -71,6 +75,15 @@ def test_landed_envelopes_are_stored_densely(spark, lake_dir):
         assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_pairs_take_little_room(spark, lake_dir):
+    """Made-up report: every entry with every cell, each with a text of its own."""
+    cells = spark.range(300).select(F.concat_ws("-", *[F.sha2(F.concat("id", F.lit(f"/{i}")), 256) for i in range(8)]).alias("cell"))
+    pairs = spark.range(0, 100, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("entry")).crossJoin(F.broadcast(cells))
+    name = lake.land_snapshot(spark, pairs, lake_dir, "pairs", D1)
+    assert spark.table(name).select("json_field").exceptAll(to_envelope(pairs)).isEmpty() and _counts(spark, name) == {D1: 30_000}
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in spark.table(name).inputFiles()) < 30_000 * 20
+
+
 def test_dated_rows_come_in_few_files(spark, lake_dir):
     days = 10
     rows = spark.range(400).repartition(8).select("id", F.date_add(F.lit(D1), (F.col("id") % days).cast("int")).alias("extract_date"))

@@ -13,7 +13,7 @@ from fieldlake.operators.aggregates import conditional_sums, sorted_distinct_lis
 from fieldlake.operators.filters import apply_optional_filters
 from fieldlake.operators.hierarchy import path_to_ancestors
 from fieldlake.operators.plan_actual import attach_children
-from fieldlake.operators.spread import spread_join
+from fieldlake.operators.spread import spread_join, strips
 
 NODES = "id bigint, parent_id bigint, description string"
 
@@ -88,3 +88,10 @@ def test_spread_join_deals_a_standing_order_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_heavy_keys_repeat_few_rows(spark):
+    sizes = spark.createDataFrame([(230_000, 6_000), (6_000, 230_000), (300_000, 100), (1_000, 1_000)], "l long, r long")
+    for l, r, across, down in sizes.select("l", "r", strips("l", "r", 250_000), strips("r", "l", 250_000)).collect():
+        assert l * r / (across * down) <= 250_000
+        assert l * down + r * across <= max(l + r * 120, 2.1 * l * r / 500)       # rows that reach the tiles
