@@ -38,7 +38,8 @@ from fieldlake.llm.storage import Workspace
 TOP = 50
 #: Saturation of repeated terms in tenths, and how much length counts in percent.
 SATURATION, LENGTH = 20, 50
-#: Terms of one level differ in frequency by less than this factor.
+#: Terms of one level differ in frequency by less than this factor.  Levels count down from the share of all documents,
+#: so a collection that grows keeps its levels, and searches close as early as before.
 STEP = 8
 #: Places of the filter for terms of the queries; its size never changes.
 _PLACES = 1 << 24
@@ -106,7 +107,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = TOP, saturati
     held = counts.select("row", "doc_id", "n", F.explode("terms").alias("t")).select("row", "doc_id", "n", "t.*")
     weight = F.floor(1000 * F.log(F.lit(2.0 * documents + 2) / (2 * F.col("df") + 1)))
     terms = work.save(held.groupBy("term").agg(F.count("*").alias("df")).join(asked.select("term").distinct(), "term").select(
-        "term", weight.alias("weight"), F.floor(F.log(F.col("df")) / float(np.log(STEP))).cast("int").alias("level")), "terms")
+        "term", weight.alias("weight"), F.ceil(F.log(F.col("df") / documents) / float(np.log(STEP))).cast("int").alias("level")), "terms")
     postings = work.save(held.join(terms, "term").select(
         "row", "doc_id", "term", "level", _impact(documents, all_terms, saturation, length).alias("impact")), "postings")
     work.drop("counts")
@@ -121,12 +122,12 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = TOP, saturati
     for level in levels:
         creating = plan.where(F.col("level") == level).join(closed, "item_id", "left_anti").select("item_id", "term")
         new = postings.where(F.col("level") == level).join(creating, "term").select(*one, F.col("impact").alias("score"))
-        scores = work.save(scores.union(new).groupBy(*one).agg(F.sum("score").alias("score")), f"scores-{level}")
+        scores = work.save(scores.union(new).groupBy(*one).agg(F.sum("score").alias("score")), f"scores{level}")
         kth = scores.withColumn("rank", ranked).where(F.col("rank") == top).select("item_id", F.col("score").alias("kth"))
         rest = plan.groupBy("item_id").agg(F.sum(F.when(F.col("level") > level, F.col("most")).otherwise(0)).alias("rest"))
         state = work.save(rest.join(kth, "item_id", "left").select(
             "item_id", "rest", F.coalesce("kth", F.lit(0)).alias("kth"),
-            (F.coalesce(F.col("kth") > F.col("rest"), F.lit(False)) | F.lit(level == levels[-1])).alias("closes")), f"state-{level}")
+            (F.coalesce(F.col("kth") > F.col("rest"), F.lit(False)) | F.lit(level == levels[-1])).alias("closes")), f"state{level}")
         able = scores.join(state, "item_id").where("score + rest >= kth")
         survivors.append(able.where("closes").select(*one, "score", F.lit(level).alias("done")))
         closed = closed.union(state.where("closes").select("item_id"))
