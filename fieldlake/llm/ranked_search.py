@@ -13,6 +13,9 @@ k-th best score so far with the most that its remaining terms could add:
 So the long lists of common words are read for few documents each.  Bounds are
 the highest weight that a term really has in any document.
 
+The terms of a document stay together, and those of the queries come to them, so
+that what they add is summed into accumulators before any of it is shuffled.
+
 Defined results: rows that repeat a ``doc_id`` are ranked each on its own, and
 after equal scores and ids in any order; rows without ``doc_id`` come last among
 equal scores.  Rows of one ``item_id`` form one query, and rows without it none.
@@ -41,6 +44,8 @@ SATURATION, LENGTH = 20, 50
 #: Terms of one level differ in frequency by less than this factor.  Levels count down from the share of all documents,
 #: so a collection that grows keeps its levels, and searches close as early as before.
 STEP = 8
+#: Up to so many terms of all queries together are sent to every executor (about 40 MB); beyond, Spark chooses the joins.
+SENT = 500_000
 #: Places of the filter for terms of the queries; its size never changes.
 _PLACES = 1 << 24
 #: Everything but letters, digits and non-ASCII text separates terms.
@@ -100,6 +105,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = TOP, saturati
     work = Workspace(spark, "ranked-search")
     asked = work.save(_term_counts(queries.where("item_id IS NOT NULL"), "item_id").select(
         "item_id", F.explode("terms.term").alias("term")).distinct(), "asked")
+    sent = F.broadcast if asked.count() <= SENT else lambda df: df
     # the stored row number stays the same whoever reads it again
     counts = work.save(_term_counts(docs, "doc_id", _places_of(asked)).withColumn("row", F.monotonically_increasing_id()), "counts")
     documents, all_terms = counts.where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(1))).first()
@@ -108,7 +114,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = TOP, saturati
     weight = F.floor(1000 * F.log(F.lit(2.0 * documents + 2) / (2 * F.col("df") + 1)))
     terms = work.save(held.groupBy("term").agg(F.count("*").alias("df")).join(asked.select("term").distinct(), "term").select(
         "term", weight.alias("weight"), F.ceil(F.log(F.col("df") / documents) / float(np.log(STEP))).cast("int").alias("level")), "terms")
-    postings = work.save(held.join(terms, "term").select(
+    postings = work.save(held.join(sent(terms), "term").select(
         "row", "doc_id", "term", "level", _impact(documents, all_terms, saturation, length).alias("impact")), "postings")
     work.drop("counts")
     most = postings.groupBy("term", "level").agg(F.max("impact").alias("most"))
@@ -121,7 +127,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = TOP, saturati
     levels = [r["level"] for r in terms.select("level").distinct().orderBy("level").collect()]     # one per factor of STEP
     for level in levels:
         creating = plan.where(F.col("level") == level).join(closed, "item_id", "left_anti").select("item_id", "term")
-        new = postings.where(F.col("level") == level).join(creating, "term").select(*one, F.col("impact").alias("score"))
+        new = postings.where(F.col("level") == level).join(sent(creating), "term").select(*one, F.col("impact").alias("score"))
         scores = work.save(scores.union(new).groupBy(*one).agg(F.sum("score").alias("score")), f"scores{level}")
         kth = scores.withColumn("rank", ranked).where(F.col("rank") == top).select("item_id", F.col("score").alias("kth"))
         rest = plan.groupBy("item_id").agg(F.sum(F.when(F.col("level") > level, F.col("most")).otherwise(0)).alias("rest"))
@@ -136,8 +142,10 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = TOP, saturati
     if not survivors:
         return scores.select("item_id", F.lit(0).alias("rank"), "doc_id", "score")
     started = work.save(reduce(DataFrame.union, survivors), "survivors")
+    for level in levels:
+        work.drop(f"scores{level}")
     more = (started.drop("score", "doc_id").join(postings, "row").where("level > done")
-            .join(plan.select("item_id", "term"), ["item_id", "term"]).select(*one, F.col("impact").alias("score")))
+            .join(sent(plan.select("item_id", "term")), ["item_id", "term"]).select(*one, F.col("impact").alias("score")))
     final = started.drop("done").union(more).groupBy(*one).agg(F.sum("score").alias("score")).where("score > 0")
     return final.withColumn("rank", ranked).where(F.col("rank") <= top).select("item_id", "rank", "doc_id", "score")
 
